@@ -82,7 +82,10 @@ class Table:
         return self._change(rows, "static", change_id or uuid.uuid4().hex)
 
     def replace_days(self, rows: DataFrame, change_id: str | None = None) -> "Table":
-        """Replace the days that occur in ``rows``, which may be computed from this table."""
+        """Replace the days that occur in ``rows``, or all of a table that isn't split by day.
+
+        As with ``replace``, the rows may be computed from this very table.
+        """
         return self._change(rows, "dynamic", change_id or uuid.uuid4().hex)
 
     def recover(self) -> None:
@@ -142,8 +145,11 @@ class AppendLog:
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.parquet(f"{self._folder}/{load_id}", mode="overwrite")
+    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Store ``rows`` as this load, in place of an earlier try at it, and return them as stored."""
+        location = f"{self._folder}/{load_id}"
+        rows.write.parquet(location, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(location)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All loads. Without a schema, the columns are those that occur in any of them."""
