@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.definitions import sql_definition
 from tillroll.sources.raw import PRODUCT_COLUMNS, SALES_COLUMNS, STORE_COLUMNS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -47,9 +46,9 @@ def assert_same_rows(actual: list, expected: list, names: list[str] | None = Non
             assert not differing, f"{differing} in {got}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL definition called ``name``."""
-    expected = run_sql(sql_definition(name), data_dir)
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that DuckDB gives for the statement."""
+    expected = run_sql(statement, data_dir)
     types = [str(kind).lower() for kind in expected.types]
     wanted = list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(kind, kind) for kind in types]))
     assert result.dtypes == wanted, set(result.dtypes) ^ set(wanted)

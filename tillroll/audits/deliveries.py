@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import or_zero, sum_or_zero
 from tillroll.models.fact import SALE_KEY
 from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import SlicedOrder
+from tillroll.operators.ordering import GroupOrder
 from tillroll.operators.upsert import with_is_latest
 from tillroll.profiling.summaries import histogram_mean, histogram_value_count, measure_histogram
 from tillroll.sources.raw import SALES_COLUMNS, with_deliveries
@@ -114,10 +114,10 @@ def _ks_distances(histogram: DataFrame, history_rows: Column) -> DataFrame:
     lies at one of them or just below it. The history is thus walked once for all deliveries.
     """
     valued = histogram.where(F.isnotnull("value"))
-    rows = SlicedOrder(valued, ["column_name"], "value", ["is_delivery"]).with_running_totals(
+    rows = GroupOrder(valued, ["column_name"], "value", ["is_delivery"]).with_running_totals(
         valued, {"history": history_rows}
     )
-    own_order = SlicedOrder(valued.where("is_delivery"), ["batch_no", "column_name"], "value")
+    own_order = GroupOrder(valued.where("is_delivery"), ["batch_no", "column_name"], "value")
     rows = own_order.with_running_totals(rows.where("is_delivery"), {"own": F.col("row_count")})
 
     def gap(own: Column, history: Column) -> Column:

@@ -20,7 +20,14 @@ _WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^ *{_MANTISSA} *\z"
 _EXPONENT_NUMBER = rf"^ *{_MANTISSA}[eE][+-]?[0-9]+ *\z"
-_MONTH_DAY_YEAR = r"^(?:1[0-2]|0?[1-9])/(?:[12][0-9]|3[01]|0?[1-9])/[0-9]{2}\z"
+
+# The days that exist, as month/day/year: up to the 28th, the 29th and 30th, the 31st, leap days.
+_REAL_DAYS = [
+    "(?:1[0-2]|0?[1-9])/(?:1[0-9]|2[0-8]|0?[1-9])/[0-9]{2}",
+    "(?:1[0-2]|0?[13-9])/(?:29|30)/[0-9]{2}",
+    "(?:1[02]|0?[13578])/31/[0-9]{2}",
+    "0?2/29/(?:[02468][048]|[13579][26])",
+]
 
 
 def parse_quantity(text: Column) -> Column:
@@ -40,11 +47,18 @@ def parse_price(text: Column) -> Column:
 
 
 def parse_date(text: Column, century_pivot: int = CENTURY_PIVOT) -> Column:
-    """Untrimmed month/day/two-digit-year text as a date, if it names a real day."""
-    months_back = F.when(F.substring(text, -2, 2) >= f"{century_pivot:02d}", -1200).otherwise(0)
-    return F.when(
-        text.rlike(_MONTH_DAY_YEAR), F.add_months(F.try_to_date(text, "M/d/yy"), months_back)
-    )
+    """Untrimmed month/day/two-digit-year text as a date, if it names a real day.
+
+    ``to_date`` puts all two-digit years in the 2000s, and takes three times as long.
+    """
+    if not 1 <= century_pivot <= 100:
+        raise ValueError(f"century_pivot must be from 1 to 100, not {century_pivot}")
+    month, day, year = [
+        F.substring_index(F.substring_index(text, "/", nth), "/", -1).try_cast("int")
+        for nth in (1, 2, 3)
+    ]
+    full_year = 1900 + century_pivot + F.pmod(year - century_pivot, F.lit(100))
+    return F.when(text.rlike(rf"^(?:{'|'.join(_REAL_DAYS)})\z"), F.make_date(full_year, month, day))
 
 
 def line_amount(quantity: Column, price: Column) -> Column:

@@ -148,7 +148,7 @@ def sales_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     products = inputs.products()
     rows = mart_rows(fact_rows(inputs.sales(), products), inputs.stores(), products)
-    return mart_table(spark, scratch_folder(spark, "warehouse")).replace(rows).read()
+    return mart_table(spark, scratch_folder(spark, "warehouse")).replace(rows, gather_days=False).read()
 
 
 def sales_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

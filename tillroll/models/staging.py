@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import labels
 from tillroll.functions.parsing import line_amount, parse_date, parse_price, parse_quantity
-from tillroll.operators.ordering import SlicedOrder
+from tillroll.operators.ordering import GroupOrder
 from tillroll.sources.raw import STORE_COLUMNS
 from tillroll.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def stage_products(raw_products: DataFrame) -> DataFrame:
     products = materialize(
         clean_products(raw_products).withColumn("serial", F.monotonically_increasing_id())
     )
-    by_price = SlicedOrder(
+    by_price = GroupOrder(
         products,
         ["product_category"],
         "original_price",

@@ -1,19 +1,21 @@
-"""Exact ranks and running totals within groups that are too large for one task.
+"""Exact ranks and running totals within groups that may be too large for one task.
 
-A window partitioned by day or category sorts each whole group in a single task. Here the order is
-cut into slices of about equal size at sampled boundaries. Windows run inside each slice, and every
-slice is then told what the slices before it hold. The sample only balances the work: any
-boundaries give the same result.
+A window partitioned by day or category sorts each whole group in a single task. So the groups are
+measured first. If one holds more than a task's fair share, the order is cut into slices of about
+equal size at sampled boundaries. Windows then run inside each slice, and every slice is told what
+the slices before it hold. The sample only balances the work: any boundaries give the same result.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from tillroll.functions.measures import or_zero
 from tillroll.operators.joins import join_on
+from tillroll.settings import rows_per_task, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 # Bounds the boundaries held in the plan and the broadcast table of offsets.
@@ -23,7 +25,7 @@ _SAMPLED_PER_SLICE = 20
 _FIRST, _CURRENT, _LAST = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
 
-class SlicedOrder:
+class GroupOrder:
     """The rows of each group ordered by a number, then by ``ties`` ascending, nulls last.
 
     ``stored`` is scanned a few times, on the ordering columns only, so it should be materialized.
@@ -45,22 +47,30 @@ class SlicedOrder:
         self._ties = list(ties)
         self._descending = descending
         self._direction = F.desc_nulls_last if descending else F.asc_nulls_last
-        self._slice = self._slice_number()
+
+        sizes = stored.groupBy(*group_by).agg(F.count("*").alias("_rows"))
+        total, largest = sizes.agg(or_zero(F.sum("_rows")), or_zero(F.max("_rows"))).first()
+        spark = stored.sparkSession
+        fair_share = max(total / shuffle_partitions(spark), rows_per_task(spark))
+        self.is_sliced = not group_by or largest > fair_share
+        self._search_tree = self._sample_boundaries(total) if self.is_sliced else []
 
     def with_running_totals(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_in_group``.
 
         Weights must not be null. A weight of one numbers the rows.
         """
-        in_slice = self._window(with_ties=True)
-        offsets = self._slice_totals({f"_{name}": F.sum(w) for name, w in weights.items()})
+        in_order = self._window(with_ties=True)
         columns = {}
         for name, weight in weights.items():
-            so_far = F.sum(weight).over(in_slice.rowsBetween(_FIRST, _CURRENT))
-            whole = F.sum(weight).over(in_slice.rowsBetween(_FIRST, _LAST))
-            columns[f"{name}_so_far"] = or_zero(f"_{name}_before") + so_far
-            columns[f"{name}_in_group"] = F.coalesce(f"_{name}_all", whole)
-        return self._extend(rows, offsets, columns)
+            so_far = F.sum(weight).over(in_order.rowsBetween(_FIRST, _CURRENT))
+            whole = F.sum(weight).over(in_order.rowsBetween(_FIRST, _LAST))
+            columns[f"{name}_so_far"] = or_zero(self._offset(f"_{name}_before")) + so_far
+            columns[f"{name}_in_group"] = F.coalesce(self._offset(f"_{name}_all"), whole)
+        if not self.is_sliced:
+            return rows.withColumns(columns)
+        offsets = self._slice_totals({f"_{name}": F.sum(w) for name, w in weights.items()})
+        return self._extend_by_slice(rows, offsets, columns)
 
     def with_rank(self, rows: DataFrame, rank: str, percentile: str) -> DataFrame:
         """Add the row's number from 1, and the share of the group's other rows with a lower value.
@@ -69,42 +79,47 @@ class SlicedOrder:
         """
         if not self._descending:
             raise ValueError("ranks count from the highest value; pass descending=True")
+        by_value = self._window(with_ties=False)
+        whole = by_value.rowsBetween(_FIRST, _LAST)
+        size = F.coalesce(self._offset("_rows_all"), F.count("*").over(whole))
+        valued = F.coalesce(self._offset("_valued_all"), F.count(self._value).over(whole))
+        not_lower = or_zero(self._offset("_not_lower")) + F.count(self._value).over(by_value)
+        lower = valued - F.when(F.col(self._value).isNull(), 0).otherwise(not_lower)
+        number = F.row_number().over(self._window(with_ties=True)).cast("long")
+        columns = {
+            rank: or_zero(self._offset("_rows_before")) + number,
+            percentile: or_zero(F.try_divide(lower, size - 1)),
+        }
+        if not self.is_sliced:
+            return rows.withColumns(columns)
+
         offsets = self._slice_totals(
             {"_rows": F.count("*"), "_valued": F.count(self._value)},
             F.max(self._value).alias("_highest"),
         )
         # Slices that share one value are peers in this frame, so ties count across slices.
         down_to_peers = Window.partitionBy(*self._group_key()).orderBy(self._direction("_highest"))
-        offsets = offsets.withColumn(
-            "_not_lower_elsewhere", F.sum("_valued").over(down_to_peers) - F.col("_valued")
-        )
+        elsewhere = F.sum("_valued").over(down_to_peers) - F.col("_valued")
+        return self._extend_by_slice(rows, offsets.withColumn("_not_lower", elsewhere), columns)
 
-        by_value = self._window(with_ties=False)
-        whole_slice = by_value.rowsBetween(_FIRST, _LAST)
-        size = F.coalesce("_rows_all", F.count("*").over(whole_slice))
-        valued = F.coalesce("_valued_all", F.count(self._value).over(whole_slice))
-        not_lower = or_zero("_not_lower_elsewhere") + F.count(self._value).over(by_value)
-        lower = valued - F.when(F.col(self._value).isNull(), 0).otherwise(not_lower)
-        columns = {
-            rank: or_zero("_rows_before") + F.row_number().over(self._window(with_ties=True)),
-            percentile: or_zero(F.try_divide(lower, size - 1)),
-        }
-        return self._extend(rows, offsets, columns)
+    def _offset(self, name: str) -> Column:
+        """A figure about the group's other slices; null where the group is in one piece."""
+        return F.col(name) if self.is_sliced else F.lit(None).cast("long")
 
     def _group_key(self) -> list[Column | str]:
         return self._group_by or [F.col("_slice").isNull()]
 
     def _window(self, with_ties: bool) -> WindowSpec:
         ties = [F.asc_nulls_last(name) for name in self._ties] if with_ties else []
-        in_slice = Window.partitionBy("_slice", *self._group_by)
-        return in_slice.orderBy(self._direction(self._value), *ties)
+        parts = ["_slice", *self._group_by] if self.is_sliced else self._group_by
+        return Window.partitionBy(*parts).orderBy(self._direction(self._value), *ties)
 
     def _slice_totals(self, sums: Mapping[str, Column], *others: Column) -> DataFrame:
         """For the slices of groups that span several: each sum before the slice, and in all."""
         group = Window.partitionBy(*self._group_key()).orderBy("_slice")
         before, whole = group.rowsBetween(_FIRST, -1), group.rowsBetween(_FIRST, _LAST)
         return (
-            self._stored.withColumn("_slice", self._slice)
+            self._with_slice(self._stored)
             .groupBy("_slice", *self._group_by)
             .agg(*[total.alias(name) for name, total in sums.items()], *others)
             .select(
@@ -116,19 +131,19 @@ class SlicedOrder:
             .where("_slices > 1")
         )
 
-    def _extend(
+    def _extend_by_slice(
         self, rows: DataFrame, offsets: DataFrame, columns: Mapping[str, Column]
     ) -> DataFrame:
         keys = ["_slice", *self._group_by]
-        sliced = rows.withColumn("_slice", self._slice).repartition(*keys)
+        sliced = self._with_slice(rows).repartition(*keys)
         # Only a slice's first and last group can reach beyond it: two rows a slice at most.
         joined = join_on(sliced, F.broadcast(offsets), keys, "left", nulls_match=True)
         return joined.select(*rows.columns, *[new.alias(name) for name, new in columns.items()])
 
     def _sort_key(self) -> Column:
         """A struct whose natural order is the groups one after the other, each in this order."""
-        value = F.col(self._value)
-        leading = [*map(F.col, self._group_by), value.isNull(), -value if self._descending else value]
+        value = -F.col(self._value) if self._descending else F.col(self._value)
+        leading = [*map(F.col, self._group_by), value.isNull(), value]
         trailing = [part for name in self._ties for part in (F.isnull(name), F.col(name))]
         return F.struct(
             *[part.alias(f"lead{place}") for place, part in enumerate(leading)],
@@ -136,11 +151,12 @@ class SlicedOrder:
             *[part.alias(f"tie{place}") for place, part in enumerate(trailing)],
         )
 
-    def _slice_number(self) -> Column:
-        partitions = int(self._stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def _sample_boundaries(self, row_count: int) -> list[Column]:
+        """Evenly spaced sort keys as a binary search tree: one constant array for each level."""
+        partitions = shuffle_partitions(self._stored.sparkSession)
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-        fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(self._stored.count(), 1))
-        key = self._sort_key()
+        fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(row_count, 1))
+        sample = self._stored.select(self._sort_key().alias("key")).sample(fraction, seed=0)
 
         # A boundary may fall among equal values. Fences just before and after that value see to it
         # that a slice holds either whole values, or a part of one value and nothing else.
@@ -148,25 +164,20 @@ class SlicedOrder:
             return F.array(*[boundary.withField("fence", F.lit(side)) for side in (-1, 0, 1)])
 
         picked = F.filter(
-            F.sort_array(F.collect_list(key)), lambda _, place: place % _SAMPLED_PER_SLICE == 1
+            F.sort_array(F.collect_list("key")), lambda _, place: place % _SAMPLED_PER_SLICE == 1
         )
-        boundaries = F.flatten(F.transform(picked, fenced)) if self._ties else picked
-        sample = self._stored.sample(fraction, seed=0).select(boundaries.alias("boundaries"))
-        count, text = sample.select(F.size("boundaries"), F.to_json("boundaries")).first()
-        constant = F.sort_array(F.from_json(F.lit(text), sample.schema["boundaries"].dataType))
-        return _count_at_most(constant, count, key)
-
-
-def _count_at_most(ascending: Column, length: int, key: Column) -> Column:
-    """How many elements of a sorted array are at most ``key``, by binary search."""
-    strides = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
-
-    def search(wanted: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            reached = F.try_element_at(ascending, found + stride) <= wanted
-            return F.when(reached, found + stride).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Passing the key through a one-element array builds it once, not once for every stride.
-    return F.transform(F.array(key), search)[0]
+        if self._ties:
+            picked = F.sort_array(F.flatten(F.transform(picked, fenced)))
+        boundaries = sample.select(F.transform(picked, lambda key: F.to_json(key))).first()[0]
+        strides = [2**power for power in reversed(range(len(boundaries).bit_length()))]
+        levels = [",".join(boundaries[stride - 1 :: 2 * stride]) for stride in strides]
+        array_of_keys = ArrayType(sample.schema["key"].dataType)
+        return [F.from_json(F.lit(f"[{level}]"), array_of_keys) for level in levels]
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of boundaries at or before the row."""
+        rows = rows.withColumns({"_key": self._sort_key(), "_slice": F.lit(0)})
+        for level in self._search_tree:
+            goes_right = F.when(F.get(level, "_slice") <= F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + goes_right)
+        return rows.drop("_key")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from tillroll.operators.ordering import SlicedOrder
+from tillroll.operators.ordering import GroupOrder
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -49,7 +49,7 @@ def _counted(
     histogram: DataFrame, group_by: Sequence[str], value: str, ties: Sequence[str] = ()
 ) -> GroupedData:
     valued = histogram.where(F.isnotnull(value))
-    order = SlicedOrder(valued, group_by, value, ties)
+    order = GroupOrder(valued, group_by, value, ties)
     return order.with_running_totals(valued, {"rows": F.col("row_count")}).groupBy(*group_by)
 
 

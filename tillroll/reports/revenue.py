@@ -10,7 +10,7 @@ from tillroll.functions.measures import or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import ascii_upper, is_filled
 from tillroll.models.daily import totals
 from tillroll.models.dimensions import with_category, with_region
-from tillroll.operators.ordering import SlicedOrder
+from tillroll.operators.ordering import GroupOrder
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
 
@@ -66,7 +66,7 @@ def monthly_rollup(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
 def with_revenue_rank(totals_by_name: DataFrame, group_by: list[str], name: str) -> DataFrame:
     """Add ``revenue_rank``, ``revenue_so_far`` and ``revenue_in_group``; ties go by ``name``."""
     stored = materialize(totals_by_name)
-    order = SlicedOrder(stored, group_by, "total_revenue", [name], descending=True)
+    order = GroupOrder(stored, group_by, "total_revenue", [name], descending=True)
     ranked = order.with_running_totals(stored, {"rows": F.lit(1), "revenue": F.col("total_revenue")})
     return ranked.withColumnRenamed("rows_so_far", "revenue_rank").drop("rows_in_group")
 

@@ -77,8 +77,14 @@ class Table:
         applied = (self._journal / f"applied/{change_id}").exists()
         return not applied and self._first_change.read_text() != change_id
 
-    def replace(self, rows: DataFrame, change_id: str | None = None) -> "Table":
-        """Make ``rows`` the whole table, schema included."""
+    def replace(
+        self, rows: DataFrame, change_id: str | None = None, gather_days: bool = True
+    ) -> "Table":
+        """Make ``rows`` the whole table, schema included.
+
+        Turn ``gather_days`` off for rows that were last shuffled by day, to save another shuffle.
+        """
+        rows = self._gathered(rows) if gather_days else rows
         return self._change(rows, "static", change_id or uuid.uuid4().hex)
 
     def replace_days(self, rows: DataFrame, change_id: str | None = None) -> "Table":
@@ -86,7 +92,7 @@ class Table:
 
         As with ``replace``, the rows may be computed from this very table.
         """
-        return self._change(rows, "dynamic", change_id or uuid.uuid4().hex)
+        return self._change(self._gathered(rows), "dynamic", change_id or uuid.uuid4().hex)
 
     def recover(self) -> None:
         """Copy saved rows over the table, if there are any that it doesn't hold in full yet."""
@@ -103,9 +109,6 @@ class Table:
             raise FileExistsError(f"{self.location} holds files that this library did not write")
         if not self.needs(change_id):
             return self
-        if self.by_day:
-            # Few files for a quiet day, while adaptive execution splits a busy one over many tasks.
-            rows = rows.hint("rebalance", DAY)
         if not self.exists():
             self._first_change.write_text(change_id)
             self._overwrite(rows, "static")
@@ -123,6 +126,10 @@ class Table:
         saved.delete()
         return self
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Few files for a quiet day, while adaptive execution splits a busy one over many tasks."""
+        return rows.hint("rebalance", DAY) if self.by_day else rows
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         order = [DAY, *self.cluster_by] if self.by_day else self.cluster_by
         return rows.sortWithinPartitions(*order) if order else rows
