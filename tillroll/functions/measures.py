@@ -36,7 +36,8 @@ def mean_money(money: Column | str) -> Column:
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times ``part`` divided by ``whole``, for amounts or counts."""
-    return F.try_divide(cents(part) * 100, cents(whole))
+    # Adding zero turns the -0.0 that a negative whole can give into 0.0.
+    return F.try_divide(cents(part) * 100, cents(whole)) + 0.0
 
 
 def or_zero(value: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.models import comparisons, daily, dimensions
 from tillroll.models.fact import SALE_KEY, fact_rows, fact_table, merge_deliveries
 from tillroll.models.inputs import Inputs
-from tillroll.models.mart import mart_rows, mart_table, refresh_mart
+from tillroll.models.mart import mart_table, rebuild_mart, refresh_mart
 from tillroll.models.staging import RUN_TIME, offer_view, stage_products, stamped
 from tillroll.operators.joins import lookup
 from tillroll.operators.upsert import upsert, upsert_latest
@@ -147,8 +147,8 @@ def sales_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics mart, partitioned by day and clustered, and read it back."""
     inputs = Inputs(spark, data_dir)
     products = inputs.products()
-    rows = mart_rows(fact_rows(inputs.sales(), products), inputs.stores(), products)
-    return mart_table(spark, scratch_folder(spark, "warehouse")).replace(rows, gather_days=False).read()
+    mart = mart_table(spark, scratch_folder(spark, "warehouse"))
+    return rebuild_mart(mart, fact_rows(inputs.sales(), products), inputs.stores(), products).read()
 
 
 def sales_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def sales_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_folder(spark, "warehouse")
     fact, mart = fact_table(spark, warehouse), mart_table(spark, warehouse)
     fact.replace(_delivered_fact(as_first_delivery(inputs.sales()), products), "history")
-    mart.replace(mart_rows(fact.read(), stores, products), "history")
+    rebuild_mart(mart, fact.read(), stores, products)
 
     delivered = _delivered_fact(inputs.deliveries(), products)
     upsert_latest(fact, delivered, SALE_KEY, "batch_no", "deliveries")

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.settings import rows_per_task
 from tillroll.sources.scratch import materialize
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VALUES_PER_TASK = 50_000
-
 _RESULT = "rounds int, all_rows bigint, kept_rows bigint, mean double, low bigint, high bigint"
 # Squares of 18-digit values overflow Spark's decimals, so values are squared in two halves.
 _HALF = 10**9
@@ -42,12 +41,12 @@ def sigma_clip(histogram: DataFrame, group: str, sigmas: int = 3) -> DataFrame:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    large = materialize(sizes.where(F.col("size") > VALUES_PER_TASK).drop("size"))
+    is_large = F.col("size") > rows_per_task(histogram.sparkSession)
+    large = materialize(sizes.where(is_large).drop("size"))
     if large.isEmpty():
         return _clip_in_tasks(histogram, group, sigmas)
-    small = lookup(histogram, large.select(group), group, "anti")
-    parts = [_clip_in_tasks(small, group, sigmas), *_clip_in_passes(histogram, large, group, sigmas)]
-    return reduce(DataFrame.unionByName, parts)
+    small = _clip_in_tasks(lookup(histogram, large.select(group), group, "anti"), group, sigmas)
+    return reduce(DataFrame.unionByName, _clip_in_passes(histogram, large, group, sigmas), small)
 
 
 def _band(rows: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
@@ -120,7 +119,8 @@ def _clip_in_passes(
                 band(moments).alias("band"),
             )
         )
-        finished.append(state.where(at_rest).drop("band").withColumn("rounds", F.lit(len(finished))))
+        resting = state.where(at_rest).drop("band")
+        finished.append(resting.withColumn("rounds", F.lit(len(finished))))
         active = state.where(~at_rest).select(
             group,
             "all_rows",

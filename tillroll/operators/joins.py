@@ -1,21 +1,18 @@
 """Equi-joins from a large table, in which one key may hold a third of the rows, to a keyed one."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillroll.settings import broadcast_limit, rows_per_task, shuffle_partitions
 from tillroll.sources.scratch import materialize
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 250_000
 # How many sampled rows stand for one task's worth when hot keys are looked for.
-_SAMPLED_PER_TASK = 250
-# Bounds the broadcast list of hot keys. A key beyond it has under 1/100,000 of the rows, and is
-# joined like any other.
-_MAX_HOT_KEYS = 100_000
+_SAMPLED_PER_TASK = 100
+# A hot key is cut into pieces of a quarter of a shuffle partition, so that the pieces even out.
+_PIECES_PER_PARTITION = 4
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_VALUE = 16
@@ -84,16 +81,22 @@ def salted_join(
 
 
 def _hot_keys(key_hashes: DataFrame) -> DataFrame:
-    """The hashes of the busiest keys, with the number of tasks that each should be spread over."""
-    fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
-    tasks = F.ceil(F.count("*") / (fraction * ROWS_PER_TASK)).cast("int")
-    counted = key_hashes.sample(fraction, seed=0).groupBy("_key_hash").agg(tasks.alias("_spread"))
-    return materialize(counted.where("_spread > 1").orderBy(F.desc("_spread")).limit(_MAX_HOT_KEYS))
+    """The hashes of the keys that fill more than one piece, each with its number of pieces.
+
+    There can't be more such keys than pieces, which bounds the list by the shuffle's width.
+    """
+    spark = key_hashes.sparkSession
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
+    sample = materialize(key_hashes.sample(fraction, seed=0))
+    pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
+    piece = max(sample.count() / pieces, fraction * rows_per_task(spark))
+    spread = F.ceil(F.count("*") / piece).cast("int").alias("_spread")
+    return materialize(sample.groupBy("_key_hash").agg(spread).where("_spread > 1"))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the uncompressed rows stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(frame.sparkSession)
+    """Whether the uncompressed rows, as measured, stay within the broadcast limit."""
+    limit = broadcast_limit(frame.sparkSession)
     if limit <= 0:
         return False
     row_bytes = F.lit(_BYTES_PER_VALUE * (len(frame.columns) + 1)).cast("long")
@@ -101,9 +104,3 @@ def fits_broadcast(frame: DataFrame) -> bool:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (frame.select(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.settings import rows_per_task
+
 DEFAULT_FRACTION = 0.6
 DEFAULT_SEED = 42
 
-# A row with more identical copies than this has them drawn by several tasks.
-COPIES_PER_TASK = 100_000
-
 
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that looks random, and is fixed by the seed and the columns' values."""
@@ -22,18 +21,19 @@ def sample_rows(
 
     ``DataFrame.sample`` draws differently whenever files or cluster size change, and a hash of the
     values would take all copies of a repeated row or none. So copies are counted, numbered, and
-    drawn one by one.
+    drawn one by one, by several tasks if there are very many.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    per_task = rows_per_task(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = distinct.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(1))
+    few = distinct.where(copies <= per_task).withColumn("_first", F.lit(1))
     many = (
-        distinct.where(copies > COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
+        distinct.where(copies > per_task)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(per_task))))
         .repartition("_first", *rows.columns)
     )
-    numbers = F.sequence(first, F.least(first + (COPIES_PER_TASK - 1), copies))
+    numbers = F.sequence(first, F.least(first + (per_task - 1), copies))
     numbered = few.unionByName(many).withColumn("_copy", F.explode(numbers))
     return numbered.where(uniform(seed, *rows.columns, "_copy") < fraction).select(*rows.columns)

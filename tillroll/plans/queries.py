@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import parse_price, parse_quantity
 from tillroll.plans import profile
 from tillroll.plans.ingest import BATCH, REALTIME, Request, ingest, ingest_all
-from tillroll.plans.warehouse import build_warehouse, control_totals
+from tillroll.plans.warehouse import build_from_landed, build_warehouse, control_totals
 from tillroll.profiling.rules import AS_OF
 from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.landing import LandingTable
@@ -109,9 +109,7 @@ def files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     _, requests = _unpack(_calls(spark, data_dir), data_dir)
     warehouse = scratch_folder(spark, "warehouse")
     ingest_all(spark, warehouse, requests)
-    datasets = ("Sales_Data", "Product_Data", "Store_Data")
-    landed = [LandingTable(spark, warehouse, name).raw() for name in datasets]
-    mart = build_warehouse(*landed, warehouse).raise_on_failure().models["sales_metrics"]
+    mart = build_from_landed(spark, warehouse).raise_on_failure().models["sales_metrics"]
     totals = ("total_transactions", "total_units", "total_revenue")
     return mart.groupBy("transaction_date", "region").agg(*[F.sum(n).alias(n) for n in totals])
 

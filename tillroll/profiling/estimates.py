@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import transaction_month
 from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import AMOUNT_TYPE, is_filled
+from tillroll.models.staging import MEASURES
 from tillroll.operators.joins import lookup
 from tillroll.operators.quantiles import QUARTILES, exact_quantiles
-from tillroll.profiling.summaries import MEASURES, measure_histogram
+from tillroll.profiling.summaries import measure_histogram
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY, Table
 

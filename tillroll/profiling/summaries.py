@@ -15,11 +15,10 @@ from tillroll.functions.measures import (
     weighted_total,
 )
 from tillroll.functions.parsing import AMOUNT_TYPE, line_amount, parse_date
+from tillroll.models.staging import MEASURES
 from tillroll.operators.quantiles import QUARTILES, exact_quantiles
 from tillroll.sources.scratch import materialize
 
-MEASURES = ["quantity_sold", "price_per_unit", "total_amount"]
-
 _DISTINCT_COUNTS = {
     "total_customers": "customer_id",
     "total_products": "product_id",

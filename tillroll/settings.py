@@ -5,7 +5,12 @@ import re
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tillroll.rowsPerTask"
+BROADCAST_LIMIT = "spark.tillroll.broadcastLimit"
+
 _DEFAULT_ROWS_PER_TASK = 100_000
+_MAX_DEFAULT_BROADCAST = 128 * 1024**2
+# A hash table takes a few times the bytes of its rows, and one stage may probe several.
+_HEAP_PER_BROADCAST_BYTE = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -17,8 +22,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most uncompressed bytes that a join broadcasts; 0 if the session forbids broadcasts.
+
+    Spark's own threshold is meant for estimates from compressed files, and is far too low for a
+    measured size. So the default is a small part of the smallest heap.
+    """
+    if configured := spark.conf.get(BROADCAST_LIMIT, None):
+        return _bytes(configured)
+    if _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) <= 0:
+        return 0
+    roles = ["driver"] if is_local(spark) else ["driver", "executor"]
+    heap = min(_bytes(spark.conf.get(f"spark.{role}.memory", "1g"), "m") for role in roles)
+    return min(heap // _HEAP_PER_BROADCAST_BYTE, _MAX_DEFAULT_BROADCAST)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def _bytes(size: str, default_unit: str = "b") -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)

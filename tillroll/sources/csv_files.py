@@ -1,7 +1,7 @@
 """Read folders of CSV files in which every file has a header of its own.
 
 Files are read as lines, so a large one is split over many tasks like any text file. A frame of
-lines has ``file_id``, ``line_no`` and ``line_text``; the lowest ``line_no`` of a file is its header.
+lines has ``file_id``, ``line_no`` and ``line_text``; a file's lowest ``line_no`` is its header.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,7 @@ _UNNAMED = "unnamed"
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a file, or of all files under a folder."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(location)
-    # Line numbers depend on how a scan is cut into tasks, so they are drawn once.
-    return materialize(number_lines(_with_origin(text)))
+    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(location)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,14 +40,19 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give lines straight from a scan a ``line_no`` that sorts in file order."""
+    """Give lines straight from a scan a ``line_no`` that sorts in file order.
+
+    The numbers depend on how the scan is cut into tasks, which changes as executors come and go.
+    So they are drawn once and stored.
+    """
     line_no = F.struct("block", F.monotonically_increasing_id().alias("serial"))
-    return scanned.select("file_id", line_no.alias("line_no"), "line_text")
+    return materialize(scanned.select("file_id", line_no.alias("line_no"), "line_text"))
 
 
 def file_headers(lines: DataFrame, *carried: str) -> DataFrame:
     """One row a file: ``header_no``, ``header_text``, ``headings`` and the header's ``carried``."""
     first = F.min_by(F.struct("line_no", "line_text", *carried), "line_no").alias("header")
+    headings = F.transform(split_fields(F.col("header.line_text")), normalise_heading)
     return (
         lines.groupBy("file_id")
         .agg(first)
@@ -57,7 +60,7 @@ def file_headers(lines: DataFrame, *carried: str) -> DataFrame:
             "file_id",
             F.col("header.line_no").alias("header_no"),
             F.col("header.line_text").alias("header_text"),
-            F.transform(split_fields(F.col("header.line_text")), normalise_heading).alias("headings"),
+            headings.alias("headings"),
             *[f"header.{name}" for name in carried],
         )
     )

@@ -10,35 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.csv_files import file_headers
+from tillroll.settings import rows_per_task
 from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.streaming.runner import arriving_files
 
-# A longer file is written in parts, each under the file's header, so that no task gets it whole.
-LINES_PER_FILE = 250_000
-
 
 def unpack_exports(feed_lines: DataFrame, request_ids: Collection[int]) -> str:
-    """Write the archived files of these requests under a new folder, and return that folder."""
+    """Write the archived files of these requests under a new folder, and return that folder.
+
+    A file that is too long for one task is written in parts, each under the file's header.
+    """
     spark = feed_lines.sparkSession
     exports = f"{scratch_folder(spark, 'exports')}/exports"
-    headers = materialize(
-        file_headers(feed_lines, "request_id")
-        .where(F.col("request_id").isin(list(request_ids)))
-        .drop("headings")
-    )
-    part = F.floor((F.col("line_no") - F.col("header_no")) / LINES_PER_FILE)
-    lines = lookup(feed_lines.drop("request_id"), headers, "file_id", "inner").withColumn(
-        "file", F.concat_ws("-", "file_id", part)
+    files = feed_lines.groupBy("file_id").agg(
+        F.min_by("request_id", "line_no").alias("request_id"),
+        F.min("line_no").alias("header_no"),
+        F.ceil(F.count("*") / rows_per_task(spark)).alias("parts"),
     )
+    wanted = materialize(files.where(F.col("request_id").isin(list(request_ids))))
+    parts = F.when(
+        F.col("line_no") == F.col("header_no"), F.sequence(F.lit(0), F.col("parts") - 1)
+    ).otherwise(F.array(F.pmod(F.xxhash64("line_no"), "parts")))
     file_key = ["request_id", "file"]
-    data_lines = lines.where("line_no > header_no").select(*file_key, "line_no", "line_text")
     (
-        data_lines.union(lines.select(*file_key, "header_no", "header_text").distinct())
+        lookup(feed_lines.drop("request_id"), wanted, "file_id", "inner")
+        .withColumn("part", F.explode(parts))
+        .withColumn("file", F.concat_ws("-", "file_id", "part"))
         .repartition(*file_key)
         .sortWithinPartitions(*file_key, "line_no")
-        .drop("line_no")
+        .select(*file_key, "line_text")
         .write.partitionBy(*file_key)
         .text(exports, lineSep="\r\n")
     )

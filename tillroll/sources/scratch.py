@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.settings import is_local
 from tillroll.sources.filesystem import OwnedFolder
 
 _folders_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("folders", default=None)
@@ -23,7 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -54,12 +55,12 @@ def scratch_scope() -> Iterator[None]:
             folder.delete()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage; read them back in their session or in ``spark``.
 
     Unlike ``checkpoint()``, the copy is columnar, so later passes read only the columns they need.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark, 'rows')}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

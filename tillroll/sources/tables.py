@@ -13,6 +13,7 @@ from tillroll.sources.filesystem import OwnedFolder, SharedPath
 
 DAY = "transaction_date"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -62,12 +63,13 @@ class Table:
         return self._success.exists() or self._pending.exists()
 
     def read(self) -> DataFrame:
-        if self._pending.exists():
-            raise RuntimeError(f"{self.location} is half written; rerun its job or call recover()")
-        # Without files, or with the null day alone, Spark could not infer the schema.
-        schema = StructType.fromJson(json.loads(self._schema.read_text()))
-        stored = self.spark.read.schema(schema).parquet(self.location)
-        return stored.select(*schema.names) if self.by_day else stored
+        return self._read([self.location])
+
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of ``days``, where None is the null day. Other days aren't even listed."""
+        wanted = {f"{DAY}={day or _NULL_PARTITION}" for day in days}
+        stored = sorted(wanted.intersection(self._folder.names()))
+        return self._read([f"{self.location}/{name}" for name in stored])
 
     def needs(self, change_id: str) -> bool:
         """Finish any interrupted change, then tell whether ``change_id`` is still to be made."""
@@ -104,6 +106,16 @@ class Table:
         self._overwrite(saved, change["scope"])
         self._pending.move_to(self._journal / f"applied/{change['id']}")
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if self._pending.exists():
+            raise RuntimeError(f"{self.location} is half written; rerun its job or call recover()")
+        if not self._success.exists():
+            raise FileNotFoundError(f"no table has been written to {self.location}")
+        # Without files, or with the null day alone, Spark could not infer the schema.
+        schema = StructType.fromJson(json.loads(self._schema.read_text()))
+        stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        return stored.select(*schema.names) if self.by_day else stored
+
     def _change(self, rows: DataFrame, scope: str, change_id: str) -> "Table":
         if not self._first_change.exists() and self._folder.names():
             raise FileExistsError(f"{self.location} holds files that this library did not write")
@@ -153,7 +165,7 @@ class AppendLog:
         return self._folder.exists()
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store ``rows`` as this load, in place of an earlier try at it, and return them as stored."""
+        """Store ``rows`` as this load, in place of any earlier try, and return them as stored."""
         location = f"{self._folder}/{load_id}"
         rows.write.parquet(location, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(location)

@@ -11,7 +11,7 @@ from tillroll.models.staging import stage_sales
 from tillroll.operators.upsert import accumulate
 from tillroll.profiling import anomalies, rules
 from tillroll.sources.raw import SALES_COLUMNS
-from tillroll.sources.scratch import materialize, scratch_scope
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.tables import AppendLog, Table
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.runner import first_arrivals
@@ -71,7 +71,7 @@ class RuleCounts(StreamJob):
             .agg(F.array(*states).alias("states"))
             .select("transaction_id", F.inline("states"))
         )
-        changes = materialize(rules.count_violations(weighted, F.col("weight")))
+        changes = self.settle(rules.count_violations(weighted, F.col("weight")))
         accumulate(self.counts, changes, ["rule_name"], load_id)
 
     def read(self) -> DataFrame:

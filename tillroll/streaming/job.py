@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.scratch import materialize
 from tillroll.streaming.runner import run_stream
 
 
@@ -31,6 +32,14 @@ class StreamJob(ABC):
         """The streaming part of the job, including any state."""
         return arriving
 
+    def settle(self, changes: DataFrame) -> DataFrame:
+        """Compute what a stateful batch changes, once, and go on in the job's own session.
+
+        Every action on the batch would update state again. And the stream's copy of the session has
+        adaptive execution off, without which each task would write a file for every day.
+        """
+        return materialize(changes, self.spark)
+
     @abstractmethod
     def store(self, batch: DataFrame, load_id: str) -> None:
         """Store one prepared batch. Given the same batch and id again, change nothing."""

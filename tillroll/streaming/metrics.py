@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.models.daily import STORE_PRODUCT_DAY, VOLUME_TOTALS, mean_price, totals
 from tillroll.models.dimensions import with_region
-from tillroll.models.staging import stage_sales
+from tillroll.models.staging import MEASURES, stage_sales
 from tillroll.operators.upsert import accumulate
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY, Table
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.runner import first_arrivals
@@ -30,7 +29,7 @@ class StoreProductDays(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         sales = stage_sales(arriving)
         visits = sales.select(*STORE_PRODUCT_DAY, "customer_id").dropna(subset="customer_id")
-        amounts = sales.select(*STORE_PRODUCT_DAY, "quantity_sold", "price_per_unit", "total_amount")
+        amounts = sales.select(*STORE_PRODUCT_DAY, *MEASURES)
         # A row is either a sale, without its customer, or a new customer, without amounts.
         return amounts.unionByName(first_arrivals(visits), allowMissingColumns=True)
 
@@ -43,7 +42,7 @@ class StoreProductDays(StreamJob):
             F.min("price_per_unit").alias("min_selling_price"),
         )
         extremes = {"max_selling_price": F.max, "min_selling_price": F.min}
-        accumulate(self.table, materialize(changes), STORE_PRODUCT_DAY, load_id, extremes)
+        accumulate(self.table, self.settle(changes), STORE_PRODUCT_DAY, load_id, extremes)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -81,7 +80,7 @@ class RollingRegionRevenue(StreamJob):
     def store(self, batch: DataFrame, load_id: str) -> None:
         last_days = F.explode(F.sequence(DAY, F.date_add(DAY, self.days - 1)))
         windows = (
-            with_region(materialize(batch), self.stores)
+            with_region(self.settle(batch), self.stores)
             .withColumn("last_day", last_days)
             .groupBy("region", "last_day")
             .agg(*[F.sum(name).alias(name) for name in self._TOTALS])

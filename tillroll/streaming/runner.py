@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.settings import is_local
 from tillroll.sources.scratch import scratch_scope
 
 # No sale is ever too late, so state has no watermark and outgrows the heap. It is kept on disk.
@@ -51,13 +52,21 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    with _defaults(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.start(checkpointLocation=checkpoint)
     if not every:
         query.awaitTermination()
     return query
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a state store, and Spark's default of 200 swamps one machine."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them as it starts."""
