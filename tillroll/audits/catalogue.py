@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero, sum_or_zero
 from tillroll.functions.parsing import ascii_upper, fold_id, is_filled
+from tillroll.models.history import one_row_per_product
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
 
 def catalogue_changes(old: DataFrame, new: DataFrame, sales: DataFrame) -> DataFrame:
-    """The products that a reload adds, removes or changes, with the sales rows that each reaches."""
+    """The products that a reload adds, removes or changes, with the sales that each reaches."""
+
+    def side(products: DataFrame, name: str) -> DataFrame:
+        return one_row_per_product(products).select("product_id", F.struct("*").alias(name))
+
     changed = (
-        _one_row_each(old, "old")
-        .join(_one_row_each(new, "new"), "product_id", "full")
+        side(old, "old")
+        .join(side(new, "new"), "product_id", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
     )
     change_type = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
@@ -30,15 +35,6 @@ def catalogue_changes(old: DataFrame, new: DataFrame, sales: DataFrame) -> DataF
     )
 
 
-def _one_row_each(products: DataFrame, name: str) -> DataFrame:
-    """For each id its dearest row, ties going by name, category and supplier, as a struct."""
-    order = [-F.col("original_price"), *map(F.col, ["product_name", "product_category", "supplier_id"])]
-    row = F.struct(
-        *[part for value in order for part in (value.isNull(), value)], "original_price", "price_tier"
-    )
-    return products.dropna(subset="product_id").groupBy("product_id").agg(F.min(row).alias(name))
-
-
 def alias_groups(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Every catalogue id with the group of ids that stand for the same product, and its sales.
 

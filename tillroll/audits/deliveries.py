@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero, sum_or_zero
 from tillroll.models.fact import SALE_KEY
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_on, lookup
 from tillroll.operators.ordering import GroupOrder
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.upsert import with_is_latest
 from tillroll.profiling.summaries import histogram_mean, histogram_value_count, measure_histogram
 from tillroll.sources.raw import SALES_COLUMNS, with_deliveries
@@ -14,6 +15,7 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
 
 LATE_AFTER_DAYS = 7
+LAG_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99, "max_days": 1.0}
 
 
 def delivery_changes(history: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -72,6 +74,28 @@ def _key_fates(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     return sets.select("batch_no", fate.otherwise("changed_keys").alias("fate"))
 
 
+def arrival_lags(deliveries: DataFrame) -> DataFrame:
+    """For each store, how many days its sales take to arrive: how long its figures stay open.
+
+    Sales without a date, or dated after their arrival, have no lag and are counted apart.
+    """
+    days = F.datediff("received_on", DAY)
+    histogram = materialize(
+        deliveries.groupBy("store_id", F.when(days >= 0, days).alias("lag")).agg(
+            F.count("*").alias("row_count"), F.sum("total_amount").alias("revenue")
+        )
+    )
+    is_late = F.col("lag") > LATE_AFTER_DAYS
+    totals = histogram.groupBy("store_id").agg(
+        F.sum("row_count").alias("total_rows"),
+        sum_or_zero("row_count", F.isnull("lag")).alias("misdated_rows"),
+        sum_or_zero("row_count", is_late).alias("late_rows"),
+        sum_or_zero("revenue", is_late).alias("late_revenue"),
+    )
+    lags = exact_quantiles(histogram, ["store_id"], "lag", LAG_QUANTILES)
+    return join_on(totals, lags, ["store_id"], "left", nulls_match=True)
+
+
 def profile_drift(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each delivery's null share, mean and distribution of every measure against the history's."""
     is_history = F.isnull("batch_no")

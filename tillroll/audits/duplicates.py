@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import or_zero, weighted_total
 from tillroll.functions.parsing import is_filled
 from tillroll.operators.joins import lookup
+from tillroll.operators.ordering import nulls_last
 from tillroll.sources.raw import SALES_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
 
 
 def review_duplicates(sales: DataFrame) -> DataFrame:
-    """Sort repeated ids into re-sends, conflicting versions and ids that are used on several days."""
+    """Sort repeated ids into re-sends, conflicting versions and ids used on several days."""
     # Few ids repeat. Finding them first keeps the other sales' values out of the shuffle.
     counted = sales.where(is_filled("transaction_id")).groupBy("transaction_id").count()
     repeated = materialize(counted.where("count > 1").drop("count"))
@@ -41,10 +42,8 @@ def keep_latest(received: DataFrame) -> DataFrame:
     reduces an id's rows before the shuffle.
     """
     others = [name for name in SALES_COLUMNS if name not in ("transaction_id", DAY)]
-    order = [-F.col("batch_no").cast("long"), -F.unix_date(DAY), *map(F.col, others)]
-    sort_key = F.struct(
-        *[part for value in order for part in (value.isNull(), value)], DAY, "batch_no"
-    )
+    order = [-F.col("batch_no").cast("long"), -F.unix_date(DAY), *others]
+    sort_key = F.struct(*nulls_last(order), DAY, "batch_no")
     return (
         received.where(is_filled("transaction_id"))
         .groupBy("transaction_id")

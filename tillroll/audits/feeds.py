@@ -58,13 +58,13 @@ def detect_schemas(feed_lines: DataFrame) -> DataFrame:
     # Under a repeated heading, a field counts only if its line ends before the next repeat.
     counts = F.isnull("repeated_at") | (F.col("repeated_at") >= F.col("width"))
     kind = F.max(F.when(counts, F.col("kind")))
-    detected = F.when(kind == WHOLE, "bigint").when(kind == FRACTIONAL, "double").otherwise("string")
+    detected = F.when(kind == WHOLE, "bigint").when(kind == FRACTIONAL, "double")
     return (
         headings.join(fields, ["file_id", "place"], "left")
         .groupBy("request_id", "column_name")
         .agg(
             (F.min("place") + 1).alias("first_position"),
             sum_or_zero("filled", counts).alias("filled_count"),
-            detected.alias("detected_type"),
+            detected.otherwise("string").alias("detected_type"),
         )
     )

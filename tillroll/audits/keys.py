@@ -33,9 +33,9 @@ def orphan_keys(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
         F.max(DAY).alias("last_date"),
     )
     listed = _as_keys(products, "product").union(_as_keys(stores, "store")).distinct()
-    return used.join(listed.withColumn("listed", F.lit(True)), _KEY, "left").where(
-        F.isnull("listed")
-    ).drop("listed")
+    # Spark would push an anti join below the aggregation, onto every single sale.
+    marked = used.join(listed.withColumn("listed", F.lit(True)), _KEY, "left")
+    return marked.where(F.isnull("listed")).drop("listed")
 
 
 def unsound_keys(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -117,4 +117,4 @@ def reconcile_layers(sales: DataFrame, products: DataFrame, stores: DataFrame) -
         *[F.sum(F.col("transactions") * w).alias(f"{n}_transactions") for n, w in weights.items()],
         *[weighted_total("revenue", w).alias(f"{n}_revenue") for n, w in weights.items()],
     )
-    return days.withColumn("is_balanced", F.col("staged_transactions") == F.col("mart_transactions"))
+    return days.withColumn("is_balanced", days.staged_transactions == days.mart_transactions)

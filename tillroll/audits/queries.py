@@ -1,9 +1,11 @@
 """The audits as queries over a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.audits import catalogue, deliveries, duplicates, feeds, keys
-from tillroll.models.inputs import Inputs
+from tillroll.audits import catalogue, deliveries, duplicates, feeds, keys, tills
+from tillroll.models.inputs import SEASON_END, SEASON_START, Inputs
 from tillroll.sources.raw import read_raw, with_deliveries
 
 
@@ -64,6 +66,11 @@ def delivery_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.profile_drift(inputs.sales(), inputs.deliveries())
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each store's sales arrive, and how much revenue comes in late."""
+    return deliveries.arrival_lags(Inputs(spark, data_dir).deliveries())
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store days that new, late and corrected sales restate."""
     inputs = Inputs(spark, data_dir)
@@ -80,3 +87,16 @@ def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue ids grouped by the product they stand for, with each group's sales."""
     inputs = Inputs(spark, data_dir)
     return catalogue.alias_groups(inputs.products(), inputs.sales())
+
+
+def store_volume_check(
+    spark: SparkSession, data_dir: str, first_day: date = SEASON_START, last_day: date = SEASON_END
+) -> DataFrame:
+    """Every store's day against its expected transactions, to find lost and doubled exports."""
+    inputs = Inputs(spark, data_dir)
+    return tills.check_store_volumes(inputs.sales(), inputs.stores(), first_day, last_day)
+
+
+def price_keying_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose price lost its decimal point, and the revenue that each overstates."""
+    return tills.lost_decimal_points(Inputs(spark, data_dir).sales())

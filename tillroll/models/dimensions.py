@@ -1,5 +1,7 @@
 """The product, store and customer dimensions, each with its lifetime sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,12 @@ def customer_dimension(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_calendar(stores: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every listed ``store_id`` once on every ``calendar_date`` of a period."""
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    return stores.select("store_id").dropna().distinct().withColumn("calendar_date", days)
+
+
 def with_region(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add one ``region`` to each row: the smallest that its store is listed under."""
     return lookup(rows, stores.groupBy("store_id").agg(F.min("region").alias("region")), "store_id")

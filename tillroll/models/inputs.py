@@ -1,12 +1,16 @@
 """The raw tables of a data folder, as delivered or cleaned."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.sources.raw import read_raw
 
+# The trading season that queries over a period cover unless they are given another.
+SEASON_START, SEASON_END = date(2023, 10, 1), date(2024, 4, 30)
+
 
 @dataclass(frozen=True)
 class Inputs:

@@ -6,7 +6,7 @@ Queries that store a table build it in a scratch warehouse and return what they
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models import comparisons, daily, dimensions
+from tillroll.models import comparisons, daily, dimensions, history
 from tillroll.models.fact import SALE_KEY, fact_rows, fact_table, merge_deliveries
 from tillroll.models.inputs import Inputs
 from tillroll.models.mart import mart_table, rebuild_mart, refresh_mart
@@ -80,6 +80,15 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.product_table(spark, scratch_folder(spark, "warehouse")).replace(rows).read()
 
 
+def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the landed catalogue and its next export, keeping every version of each product."""
+    inputs = Inputs(spark, data_dir)
+    table = history.product_history_table(spark, scratch_folder(spark, "warehouse"))
+    for export_no, products in enumerate([inputs.products(), inputs.next_products()], start=1):
+        history.record_export(table, products, export_no)
+    return table.read()
+
+
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the store dimension: every staged store with lifetime transactions and revenue."""
     inputs = Inputs(spark, data_dir)

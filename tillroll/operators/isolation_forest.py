@@ -44,8 +44,9 @@ class IsolationForest:
     seed: int = 42
 
     def points(self, rows: DataFrame, group: str) -> DataFrame:
-        """The distinct features of each group, with ``row_count`` and the group's ``group_rows``."""
-        points = materialize(rows.groupBy(group, *self.features).agg(F.count("*").alias("row_count")))
+        """Each group's distinct features, with their ``row_count`` and its ``group_rows``."""
+        counted = rows.groupBy(group, *self.features).agg(F.count("*").alias("row_count"))
+        points = materialize(counted)
         sizes = points.groupBy(group).agg(
             F.sum("row_count").alias("group_rows"),
             F.ceil(F.count("*") / POINTS_PER_SHARD).alias("shards"),
@@ -53,7 +54,7 @@ class IsolationForest:
         return lookup(points, materialize(sizes), group, nulls_match=True)
 
     def fit(self, points: DataFrame, group: str) -> DataFrame:
-        """One forest for each group. It depends on the group's rows only, however they are split."""
+        """One forest for each group. It depends on the group's rows, not on their layout."""
         # Rounding each point's due up or down at random gives every row the same chance.
         pool_rows = self.trees * self.rows_per_tree * _POOL_FACTOR
         due = F.col("row_count") * F.least(F.lit(1.0), pool_rows / F.col("group_rows"))
@@ -158,7 +159,10 @@ def _grow(pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> list[n
 
 
 def _scores(
-    points: np.ndarray, split_features: np.ndarray, split_values: np.ndarray, leaf_depths: np.ndarray
+    points: np.ndarray,
+    split_features: np.ndarray,
+    split_values: np.ndarray,
+    leaf_depths: np.ndarray,
 ) -> np.ndarray:
     """Two to the power of minus the mean relative depth at which each point ends up."""
     trees = len(leaf_depths) - len(split_values)
@@ -168,8 +172,8 @@ def _scores(
         first_value = np.arange(0, step.size, step.shape[1])[:, None]
         node = np.tile(np.arange(trees), (len(step), 1))
         while node[0, 0] < len(split_values):
-            goes_right = step.take(first_value + split_features.take(node)) > split_values.take(node)
-            node = 2 * node + trees + goes_right
+            tested = step.take(first_value + split_features.take(node))
+            node = 2 * node + trees + (tested > split_values.take(node))
         leaves = leaf_depths.take(node - len(split_values))
         mean_depths[start : start + len(step)] = leaves.mean(axis=1)
     return np.exp2(-mean_depths)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
-from tillroll.functions.measures import or_zero
+from tillroll.functions.measures import as_column, or_zero
 from tillroll.operators.joins import join_on
 from tillroll.settings import rows_per_task, shuffle_partitions
 
@@ -25,6 +25,11 @@ _SAMPLED_PER_SLICE = 20
 _FIRST, _CURRENT, _LAST = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
 
+def nulls_last(values: Sequence[Column | str]) -> list[Column]:
+    """The fields of a struct that sorts by these values ascending, with nulls last."""
+    return [part for value in map(as_column, values) for part in (value.isNull(), value)]
+
+
 class GroupOrder:
     """The rows of each group ordered by a number, then by ``ties`` ascending, nulls last.
 
@@ -143,8 +148,8 @@ class GroupOrder:
     def _sort_key(self) -> Column:
         """A struct whose natural order is the groups one after the other, each in this order."""
         value = -F.col(self._value) if self._descending else F.col(self._value)
-        leading = [*map(F.col, self._group_by), value.isNull(), value]
-        trailing = [part for name in self._ties for part in (F.isnull(name), F.col(name))]
+        leading = [*map(F.col, self._group_by), *nulls_last([value])]
+        trailing = nulls_last(self._ties)
         return F.struct(
             *[part.alias(f"lead{place}") for place, part in enumerate(leading)],
             F.lit(0).alias("fence"),

@@ -18,7 +18,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def exact_quantiles(
     histogram: DataFrame, group_by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """For each group with values, the smallest one that has each fraction of them at or below it."""
+    """For each group with values, the smallest one with each fraction of them at or below it."""
     return _counted(histogram, group_by, value).agg(
         *[
             _reaching(value, F.col("rows_in_group") * _exactly(fraction)).alias(name)

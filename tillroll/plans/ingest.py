@@ -83,4 +83,5 @@ def _serve(spark: SparkSession, warehouse: str, request: Request) -> Outcome:
     if request.dataset_name not in DATASETS:
         return Outcome(request.request_id, None, status, rows_loaded, None)
     table = LandingTable(spark, warehouse, request.dataset_name)
-    return Outcome(request.request_id, table.dataset.table, status, rows_loaded, table.raw().count())
+    table_rows = table.raw().count()
+    return Outcome(request.request_id, table.dataset.table, status, rows_loaded, table_rows)

@@ -52,7 +52,7 @@ def write_profile(raw_sales: DataFrame, folder: str, as_of: date | None = None)
 def sample_export(
     spark: SparkSession, source: str, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A random part of the sales in CSV files, as raw rows, to profile them before they are loaded."""
+    """A random part of the sales in CSV files, as raw rows, to profile them before a load."""
     export = CsvExport(read_lines(spark, source), SALES_COLUMNS)
     values = [export.filled_field(name).alias(name) for name in SALES_COLUMNS]
     return materialize(sample_rows(export.filled_records().select(*values), fraction, seed))

@@ -89,7 +89,7 @@ def ingest_sales_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_stores_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-kept store list, loaded from its first export with blank and mistyped keys intact."""
+    """The hand-kept store list from its first export, with blank and mistyped keys intact."""
     first = _calls(spark, data_dir).where(_asks_for("Store_Data")).orderBy("request_id").limit(1)
     exports, _ = _unpack(first, data_dir)
     stores = LandingTable(spark, scratch_folder(spark, "warehouse"), "Store_Data")

@@ -2,7 +2,8 @@
 -- uses: served_requests
 SELECT
     target_table, mode,
-    map_from_entries([e FOR e IN map_entries(record) IF mode = 'realtime' OR e.value <> '']) AS record
+    map_from_entries([e FOR e IN map_entries(record) IF mode = 'realtime' OR e.value <> ''])
+        AS record
 FROM csv_records
 JOIN (
     SELECT request_id, target_table FROM served_requests

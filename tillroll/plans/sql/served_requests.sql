@@ -8,7 +8,9 @@ FROM (
     SELECT
         request_id,
         coalesce(ingestion_mode, 'batch') AS mode,
-        MAP {'Sales_Data': 'sales', 'Store_Data': 'stores', 'Product_Data': 'products'}[dataset_name]
+        MAP {
+            'Sales_Data': 'sales', 'Store_Data': 'stores', 'Product_Data': 'products'
+        }[dataset_name]
             AS target_table,
         CASE
             WHEN mode NOT IN ('batch', 'realtime') THEN 'bad_mode'

@@ -34,7 +34,7 @@ def with_features(raw_sales: DataFrame) -> DataFrame:
 def score_points(
     raw_sales: DataFrame, forest: IsolationForest = FOREST, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """Each distinct quantity and price with its row count, score and label: a scatter plot's data."""
+    """Each distinct quantity and price with its row count, score and label, ready to plot."""
     return _labelled_points(_as_one_group(raw_sales), _CHAIN, forest, contamination).drop(_CHAIN)
 
 
@@ -67,7 +67,7 @@ def flagged(scored: DataFrame) -> DataFrame:
 def train_model(
     raw_sales: DataFrame, forest: IsolationForest = FOREST, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """The chain's forest and its ``threshold`` as one row to store; no row if there are no sales."""
+    """The chain's forest and its ``threshold`` as one row to store; no row without sales."""
     points = forest.points(_as_one_group(raw_sales), _CHAIN)
     fitted = materialize(forest.fit(points, _CHAIN))
     scored = materialize(forest.score(points, fitted, _CHAIN))

@@ -56,7 +56,9 @@ def frequent_keys(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
             f"approx_top_k({name}, {math.ceil(2 / cut)}, {_TRACKED_KEYS})"
             f" filter (where {name} is not null)"
         )
-        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n"), top.alias("top"))
+        return F.struct(
+            F.lit(name).alias("column_name"), F.count(name).alias("n"), top.alias("top")
+        )
 
     return (
         sales.agg(F.array(*map(frequent, KEY_COLUMNS)).alias("columns"))
@@ -77,11 +79,11 @@ def quartiles_by_store(sales: DataFrame) -> DataFrame:
     def sketched(name: str) -> Column:
         estimates = F.percentile_approx(
             F.col(name).cast("double"), list(QUARTILES.values()), _QUANTILE_ACCURACY
-        )
+        ).cast(f"array<{AMOUNT_TYPE}>")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            *[estimates[i].cast(AMOUNT_TYPE).alias(quartile) for i, quartile in enumerate(QUARTILES)],
+            *[estimates[place].alias(quartile) for place, quartile in enumerate(QUARTILES)],
         )
 
     scope = ["scope", "store_id"]
@@ -123,7 +125,7 @@ def daily_customer_sketches(sales: DataFrame) -> DataFrame:
 
 
 def customer_reach(sketches: DataFrame) -> DataFrame:
-    """Each store's distinct customers in every month and to date, from the daily summaries alone."""
+    """Each store's distinct customers in every month and to date, from daily summaries alone."""
     monthly = sketches.groupBy("store_id", transaction_month()).agg(
         F.sum("total_transactions").alias("total_transactions"),
         F.hll_union_agg("customers").alias("customers"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.inputs import Inputs
 from tillroll.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_rows
-from tillroll.profiling import anomalies, estimates, rules, summaries
+from tillroll.profiling import anomalies, columns, estimates, rules, summaries
 from tillroll.profiling.rules import AS_OF
 from tillroll.sources.raw import read_raw
 from tillroll.sources.scratch import scratch_folder
@@ -37,6 +37,16 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarise_measures(Inputs(spark, data_dir).sales())
 
 
+def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, padded, distinct and commonest values of each id and of the payment method."""
+    return columns.summarise_categories(_raw_sales(spark, data_dir))
+
+
+def value_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats that each column of the landed sales comes in, and which can't be read."""
+    return columns.value_patterns(_raw_sales(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity, price and amount correlate over all landed sales."""
     return summaries.correlate_measures(Inputs(spark, data_dir).sales())
@@ -77,7 +87,7 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily customer sketches, and estimate each store's monthly and total reach from them."""
+    """Store daily customer sketches, and estimate each store's monthly and total reach."""
     sketches = estimates.customer_sketch_table(spark, scratch_folder(spark, "warehouse"))
     sketches.replace(estimates.daily_customer_sketches(Inputs(spark, data_dir).sales()))
     return estimates.customer_reach(sketches.read())

@@ -116,7 +116,8 @@ def with_rule_flags(raw_sales: DataFrame, as_of: date) -> DataFrame:
 
 def _name_if_broken() -> list[Column]:
     """One column for each rule, in the alphabetical order of their names."""
-    return [F.when(F.col(rule), RULE_NAMES[rule]) for rule in sorted(RULE_NAMES, key=RULE_NAMES.get)]
+    by_name = sorted(RULE_NAMES, key=RULE_NAMES.get)
+    return [F.when(F.col(rule), RULE_NAMES[rule]) for rule in by_name]
 
 
 def violations(raw_sales: DataFrame, as_of: date) -> DataFrame:

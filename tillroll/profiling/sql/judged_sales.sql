@@ -7,8 +7,8 @@ SELECT
         CASE WHEN count(delivered.transaction_id) OVER same_id > 1 THEN 'Duplicate Records' END,
         CASE WHEN s.transaction_date > DATE '2024-06-01' THEN 'Future Dates' END,
         CASE WHEN least(s.quantity_sold, s.price_per_unit) <= 0 THEN 'Invalid Amounts' END,
-        CASE WHEN count(delivered.transaction_id) FILTER (s.transaction_date IS NULL) OVER same_id > 0
-            THEN 'Invalid Dates' END,
+        CASE WHEN count(delivered.transaction_id) FILTER (s.transaction_date IS NULL)
+            OVER same_id > 0 THEN 'Invalid Dates' END,
         CASE WHEN s.price_per_unit IS NULL THEN 'Invalid Price per Unit' END,
         CASE WHEN s.quantity_sold IS NULL THEN 'Invalid Quantity Sold' END
     ], lambda rule: rule IS NOT NULL) AS broken

@@ -11,7 +11,8 @@ SELECT
     CAST(min(value) FILTER (reached >= 0.25) AS DOUBLE) AS p25,
     CAST(min(value) FILTER (reached >= 0.5) AS DOUBLE) AS p50,
     CAST(min(value) FILTER (reached >= 0.75) AS DOUBLE) AS p75,
-    CASE WHEN min_value < max_value THEN avg(centred ** 3) / avg(centred ** 2) ** 1.5 END AS skewness,
+    CASE WHEN min_value < max_value
+        THEN avg(centred ** 3) / avg(centred ** 2) ** 1.5 END AS skewness,
     CASE WHEN min_value < max_value THEN avg(centred ** 4) / avg(centred ** 2) ** 2 - 3 END
         AS kurtosis
 FROM (SELECT unnest(['quantity_sold', 'price_per_unit', 'total_amount']) AS column_name)

@@ -70,7 +70,7 @@ def histogram_mean() -> Column:
 
 
 def summarise_measures(sales: DataFrame) -> DataFrame:
-    """Counts, mean, spread, range, exact quartiles, skewness and excess kurtosis of each measure."""
+    """Each measure's counts, mean, spread, range, exact quartiles, skewness and excess kurtosis."""
     histogram = materialize(measure_histogram(sales))
     quartiles = exact_quantiles(histogram, ["column_name"], "value", QUARTILES)
     # An entry for no rows keeps each measure in the summary when there are no sales at all.

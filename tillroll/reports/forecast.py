@@ -38,7 +38,8 @@ def forecast_demand(
     own_weekday = Window.partitionBy("product_category", F.dayofweek(DAY))
 
     days = days.withColumn("chain_mean", F.avg(seen).over(chain_weekday))
-    chain_factor = F.try_divide("chain_mean", F.avg(in_training(F.col("chain_mean"))).over(category))
+    ordinary_day = F.avg(in_training(F.col("chain_mean"))).over(category)
+    chain_factor = F.try_divide("chain_mean", ordinary_day)
     days = days.withColumns(
         {
             "chain_factor": F.coalesce(chain_factor, F.lit(1.0)),
@@ -50,7 +51,8 @@ def forecast_demand(
         return or_zero(F.sum(count).over(own_weekday)) + CHAIN_PATTERN_WEIGHT
 
     expected = in_training(F.col("own_mean") * F.col("chain_factor"))
-    days = days.withColumn("factor", F.col("chain_factor") * with_prior(seen) / with_prior(expected))
+    own_departure = with_prior(seen) / with_prior(expected)
+    days = days.withColumn("factor", F.col("chain_factor") * own_departure)
 
     def recent(value: Column) -> Column:
         return F.sum(in_training(value * F.pow(0.5, age / HALF_LIFE_DAYS))).over(category)
@@ -67,13 +69,13 @@ def forecast_demand(
 
 def _daily_counts(sales: DataFrame, first_day: date, final_day: date) -> DataFrame:
     """The transactions of each category on every day of the period, idle days included."""
-    counted = (
-        sales.where(F.col(DAY).between(first_day, final_day)).groupBy("product_category", DAY).count()
-    )
+    in_period = sales.where(F.col(DAY).between(first_day, final_day))
+    counted = in_period.groupBy("product_category", DAY).count()
     by_day = F.map_from_entries(F.collect_list(F.struct(DAY, "count"))).alias("by_day")
     return (
         counted.groupBy("product_category")
         .agg(by_day)
         .withColumn(DAY, F.explode(F.sequence(F.lit(first_day), F.lit(final_day))))
-        .select("product_category", DAY, or_zero(F.try_element_at("by_day", DAY)).alias("transactions"))
+        .withColumn("transactions", or_zero(F.try_element_at("by_day", DAY)))
+        .drop("by_day")
     )

@@ -27,7 +27,7 @@ def rank_salespeople(sales: DataFrame) -> DataFrame:
 
 
 def rank_managers(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each manager's lifetime sales over their stores, each store once however often it is listed."""
+    """Each manager's lifetime sales over their stores, each once however often it is listed."""
     managed = stores.dropna(subset="manager_id")
     managers = managed.groupBy("manager_id").agg(
         F.min("manager_name").alias("manager_name"),

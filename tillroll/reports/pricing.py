@@ -1,4 +1,4 @@
-"""Selling prices: their spread for each product, their distance from list, and how demand reacts."""
+"""Selling prices: their spread by product, their distance from list, and how demand reacts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tillroll.sources.scratch import materialize
 
 
 def price_profiles(sales: DataFrame) -> DataFrame:
-    """Each product's price quartiles, its outliers by Tukey's fences, and price against quantity."""
+    """Each product's price quartiles, outliers by Tukey's fences, and price against quantity."""
     key = ["product_id"]
     price = F.col("price_per_unit")
     histogram = materialize(sales.groupBy(*key, price).agg(F.count("*").alias("row_count")))
@@ -69,7 +69,7 @@ def normal_price_bands(sales: DataFrame, sigmas: int = 3) -> DataFrame:
 
 
 def _against_list(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales beside each catalogue row of their product, where quantity and prices are above zero."""
+    """Sales beside each catalogue row of their product, if quantity and prices are above zero."""
     listed = products.where("original_price > 0").select(
         "product_id", "product_category", "original_price", "price_tier"
     )
@@ -78,13 +78,14 @@ def _against_list(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def tier_discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """By category and price tier: sales below, at and above list, what that costs, and the median."""
+    """By category and price tier: sales below, at and above list, their cost, and the median."""
     group = ["product_category", "price_tier"]
     difference = F.col("price_per_unit") - F.col("original_price")
+    gain = weighted_total(difference, "quantity_sold")
     histogram = materialize(
         _against_list(sales, products)
         .groupBy(*group, percent(difference, "original_price").alias("pct"))
-        .agg(F.count("*").alias("row_count"), weighted_total(difference, "quantity_sold").alias("gain"))
+        .agg(F.count("*").alias("row_count"), gain.alias("gain"))
     )
     pct = F.col("pct")
     summary = histogram.groupBy(*group).agg(

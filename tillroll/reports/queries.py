@@ -5,13 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.fact import fact_rows, fact_table
-from tillroll.models.inputs import Inputs
-from tillroll.reports import forecast, people, pricing, revenue
+from tillroll.models.inputs import SEASON_END, SEASON_START, Inputs
+from tillroll.reports import forecast, growth, people, pricing, revenue
 from tillroll.sources.scratch import scratch_folder
 
-# The trading season that the stock reports cover.
-SEASON_START, SEASON_END = date(2023, 10, 1), date(2024, 4, 30)
-
 
 def fct_sales_date_range_read(
     spark: SparkSession,
@@ -56,6 +53,17 @@ def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFra
     return revenue.revenue_concentration(Inputs(spark, data_dir).sales())
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price and range of products."""
+    inputs = Inputs(spark, data_dir)
+    return growth.revenue_bridge(inputs.sales(), inputs.products())
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in the months after."""
+    return growth.cohort_retention(Inputs(spark, data_dir).sales())
+
+
 def salesperson_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salespeople of each store, ranked by monthly revenue."""
     return people.rank_salespeople(Inputs(spark, data_dir).sales())

@@ -9,7 +9,7 @@ from tillroll.functions.labels import BANK_TRANSFER, CASH, transaction_month
 from tillroll.functions.measures import or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import ascii_upper, is_filled
 from tillroll.models.daily import totals
-from tillroll.models.dimensions import with_category, with_region
+from tillroll.models.dimensions import store_calendar, with_category, with_region
 from tillroll.operators.ordering import GroupOrder
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
@@ -67,7 +67,8 @@ def with_revenue_rank(totals_by_name: DataFrame, group_by: list[str], name: str)
     """Add ``revenue_rank``, ``revenue_so_far`` and ``revenue_in_group``; ties go by ``name``."""
     stored = materialize(totals_by_name)
     order = GroupOrder(stored, group_by, "total_revenue", [name], descending=True)
-    ranked = order.with_running_totals(stored, {"rows": F.lit(1), "revenue": F.col("total_revenue")})
+    weights = {"rows": F.lit(1), "revenue": F.col("total_revenue")}
+    ranked = order.with_running_totals(stored, weights)
     return ranked.withColumnRenamed("rows_so_far", "revenue_rank").drop("rows_in_group")
 
 
@@ -89,15 +90,14 @@ def top_products(sales: DataFrame, stores: DataFrame, top: int = 10) -> DataFram
     previous_rank = F.when(sold_last_month, F.lag("revenue_rank").over(months))
     return (
         with_revenue_rank(by_product, ["region", MONTH], "product_id")
-        .select(
-            *by_product.columns, "revenue_rank", revenue_share(), previous_rank.alias("previous_rank")
-        )
+        .select(*by_product.columns, "revenue_rank", revenue_share())
+        .withColumn("previous_rank", previous_rank)
         .where(F.col("revenue_rank") <= top)
     )
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
-    """Each store's monthly revenue by payment flag, and what the flags miss through case or padding."""
+    """Each store's monthly revenue by payment flag, and what case or padding hides from them."""
     by_method = sales.groupBy(
         "store_id", transaction_month(), "payment_method", "is_cash", "is_bank_transfer"
     ).agg(F.sum("total_amount").alias("revenue"))
@@ -119,21 +119,19 @@ def payment_mix(sales: DataFrame) -> DataFrame:
 def calendar_trend(
     sales: DataFrame, stores: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Each listed store's revenue on every day of a period, with changes over true calendar days."""
+    """Each listed store's revenue on every day of a period, with changes over calendar days."""
     lead_in = min(first_day - timedelta(days=7), first_day.replace(day=1))
     revenue = (
         sales.where(F.col(DAY).between(lead_in, last_day))
         .groupBy("store_id", F.col(DAY).alias("calendar_date"))
         .agg(F.sum("total_amount").alias("revenue"))
     )
-    days = F.explode(F.sequence(F.lit(lead_in), F.lit(last_day)))
-    calendar = stores.select("store_id").dropna().distinct().withColumn("calendar_date", days)
-
     daily = or_zero("revenue")
     by_day = Window.partitionBy("store_id").orderBy("calendar_date")
     in_month = by_day.partitionBy("store_id", F.trunc("calendar_date", "month"))
     return (
-        calendar.join(revenue, ["store_id", "calendar_date"], "left")
+        store_calendar(stores, lead_in, last_day)
+        .join(revenue, ["store_id", "calendar_date"], "left")
         .select(
             "store_id",
             "calendar_date",

@@ -20,7 +20,7 @@ from tillroll.streaming.runner import first_arrivals
 class DistinctSales(StreamJob):
     """Cleaned sales without the copies that at-least-once delivery makes.
 
-    Corrected versions of a sale stay. So do all rows without an id, which can't be told from copies.
+    Corrected versions of a sale stay. So do rows without an id, which can't be told from copies.
     """
 
     name = "distinct_sales"
