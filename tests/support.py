@@ -2,12 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.raw import PRODUCT_COLUMNS, SALES_COLUMNS, STORE_COLUMNS
 
@@ -62,8 +62,20 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def text_rows(spark: SparkSession, columns: list[str], rows: list[dict]) -> DataFrame:
     """An all-text frame, null wherever a row names no value."""
-    schema = ", ".join(f"{name} string" for name in columns)
-    return spark.createDataFrame([[row.get(name) for name in columns] for row in rows], schema)
+    schema = pa.schema([(name, pa.string()) for name in columns])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def raw_sales(spark: SparkSession, *rows: dict) -> DataFrame:
+    return text_rows(spark, SALES_COLUMNS, list(rows))
+
+
+def raw_products(spark: SparkSession, *rows: dict) -> DataFrame:
+    return text_rows(spark, PRODUCT_COLUMNS, list(rows))
+
+
+def raw_stores(spark: SparkSession, *rows: dict) -> DataFrame:
+    return text_rows(spark, STORE_COLUMNS, list(rows))
 
 
 def sale(transaction_id: str | None = "T1", **changes: str | None) -> dict:
@@ -87,12 +99,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage gives."""
+    sizes = bag(frame.select(F.spark_partition_id()))
+    return max(sizes.values()) / sizes.total()
+
+
+def data_files(location: str | Path) -> set[Path]:
+    return set(Path(location).rglob("*.parquet"))
+
+
+def write_csv(file: Path, *lines: str, line_end: str = "\n") -> str:
+    """Write the lines to ``file`` and return its folder."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(line + line_end for line in lines).encode())
+    return str(file.parent)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed at a bad moment."""

@@ -63,7 +63,9 @@ def salted_join(
     aggregation on the key, which is the usual case here. The salt comes from the row's input
     partition: that parts identical copies, and is the same when a lost task is run again.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal keys of different types would hash differently, so both sides use their common type.
+    common = rows.select(*keys).union(other.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     hot = _hot_keys(rows.select(key_hash.alias("_key_hash")))
     if hot.isEmpty():
         return join_on(rows, other, keys, how, nulls_match)

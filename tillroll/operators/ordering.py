@@ -57,8 +57,9 @@ class GroupOrder:
         total, largest = sizes.agg(or_zero(F.sum("_rows")), or_zero(F.max("_rows"))).first()
         spark = stored.sparkSession
         fair_share = max(total / shuffle_partitions(spark), rows_per_task(spark))
-        self.is_sliced = not group_by or largest > fair_share
-        self._search_tree = self._sample_boundaries(total) if self.is_sliced else []
+        needs_slices = not group_by or largest > fair_share
+        self._search_tree = self._sample_boundaries(total) if needs_slices else []
+        self.is_sliced = bool(self._search_tree)
 
     def with_running_totals(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_in_group``.

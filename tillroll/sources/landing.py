@@ -98,6 +98,7 @@ class LandingTable:
         Every data line becomes a row of text, an empty line a row of nulls. Each file is landed
         exactly once, however often this is stopped or called.
         """
+        self._loaded.claim()
         self._loaded.recover()
         added = []
 

@@ -71,6 +71,14 @@ class Table:
         stored = sorted(wanted.intersection(self._folder.names()))
         return self._read([f"{self.location}/{name}" for name in stored])
 
+    def claim(self) -> None:
+        """Mark the folder as this table's. One that holds other files is never written over."""
+        if self._first_change.exists():
+            return
+        if self._folder.names():
+            raise FileExistsError(f"{self.location} holds files that this library did not write")
+        self._first_change.write_text("")
+
     def needs(self, change_id: str) -> bool:
         """Finish any interrupted change, then tell whether ``change_id`` is still to be made."""
         self.recover()
@@ -117,8 +125,7 @@ class Table:
         return stored.select(*schema.names) if self.by_day else stored
 
     def _change(self, rows: DataFrame, scope: str, change_id: str) -> "Table":
-        if not self._first_change.exists() and self._folder.names():
-            raise FileExistsError(f"{self.location} holds files that this library did not write")
+        self.claim()
         if not self.needs(change_id):
             return self
         if not self.exists():
