@@ -1,11 +1,14 @@
 """Landing CSV exports by batch overwrite and by streaming append."""
 
 import gzip
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stop, bag, write_csv
 from tillroll.plans.ingest import Request, UnknownMode, ingest, ingest_all
+from tillroll.sources.csv_files import CsvExport
 from tillroll.sources.landing import LandingTable, RaggedExport, UnknownDataset
 from tillroll.sources.tables import AppendLog
 
@@ -45,6 +48,16 @@ def test_a_batch_load_replaces_earlier_appends_and_loads(landed, tmp_path):
     assert dict(landed.read().dtypes)["quantity_sold"] == "string"
 
 
+def test_a_first_load_that_fails_while_writing_keeps_the_appended_rows(
+    landed, tmp_path, monkeypatch
+):
+    landed.append(write_csv(tmp_path / "live/a.csv", HEADER, "T1,1,1"))
+    monkeypatch.setattr(CsvExport, "filled_field", lambda *_: F.raise_error("disk full"))
+    with pytest.raises(Exception, match="disk full"):
+        landed.load(write_csv(tmp_path / "full/a.csv", HEADER, "T2,1,1"))
+    assert ids(landed) == ["T1"]
+
+
 def test_a_ragged_line_refuses_the_whole_export(landed, tmp_path):
     landed.load(write_csv(tmp_path / "good/a.csv", HEADER, "T1,1,1"))
     write_csv(tmp_path / "bad/a.csv", HEADER, "T2,1,1")
@@ -106,6 +119,14 @@ def test_an_append_that_stops_lands_each_file_once(landed, tmp_path, monkeypatch
     assert ids(landed) == ["T1", "T2"]
 
 
+def test_a_file_that_was_written_long_ago_is_landed_when_it_arrives(landed, tmp_path):
+    inbox = write_csv(tmp_path / "in/new.csv", HEADER, "T1,1,1")
+    landed.append(inbox)
+    write_csv(tmp_path / "in/old.csv", HEADER, "T2,1,1")
+    os.utime(tmp_path / "in/old.csv", (10**9, 10**9))
+    assert landed.append(inbox) == 1
+
+
 def test_bad_calls_are_refused_before_anything_is_written(spark, warehouse, tmp_path):
     source = write_csv(tmp_path / "in/a.csv", HEADER, "T1,1,1")
     with pytest.raises(UnknownDataset):

@@ -37,6 +37,16 @@ def test_each_day_has_one_sorted_file_and_the_null_day_is_kept(spark, table):
     assert pq.ParquetFile(monday).read()["id"].to_pylist() == [None, "a", "b"]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_scattered_rows_do_not_give_a_file_for_every_task_and_day(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    day = F.date_add(F.lit(MONDAY), F.expr("int(id % 5)"))
+    rows = session.range(400, numPartitions=8).withColumn(DAY, day)
+    table = Table(session, f"{tmp_path}/sales", by_day=True).replace(rows)
+    assert len(data_files(table.location)) == 5
+
+
 def test_reading_some_days_touches_no_other_files(table):
     some = table.read_days([TUESDAY, None, date(2030, 1, 1)])
     assert len(some.inputFiles()) == 2

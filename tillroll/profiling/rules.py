@@ -100,7 +100,7 @@ def rule_counts(raw_sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_rule_flags(raw_sales: DataFrame, as_of: date) -> DataFrame:
-    """Add a true or false for each rule, under the flag names of ``RULE_NAMES``."""
+    """Add a flag for each rule in ``RULE_NAMES``, and ``null_date`` for the row's own date."""
     id_rules = _id_rules()
     suspects = (
         tally_by_id(mark_faults(raw_sales, as_of))
@@ -108,9 +108,11 @@ def with_rule_flags(raw_sales: DataFrame, as_of: date) -> DataFrame:
         .where(F.greatest(*id_rules))
     )
     faults = _faults(as_of)
-    return lookup(raw_sales, materialize(suspects), "transaction_id").withColumns(
+    # Flagged before the join, each value is parsed once however many filters follow.
+    own = {rule: faults[fault] for rule, fault in _OWN_FAULTS.items()}
+    flagged = raw_sales.withColumns(own | {"null_date": faults["null_date"]})
+    return lookup(flagged, materialize(suspects), "transaction_id").withColumns(
         {rule: F.col(rule).eqNullSafe(True) for rule in id_rules}
-        | {rule: faults[fault] for rule, fault in _OWN_FAULTS.items()}
     )
 
 
@@ -139,7 +141,7 @@ def quarantine(raw_sales: DataFrame, folder: str, as_of: date) -> tuple[DataFram
     with scratch_scope():
         judged = (
             with_rule_flags(raw_sales, as_of)
-            .withColumn("invalid_dates", F.col("invalid_dates") | _faults(as_of)["null_date"])
+            .withColumn("invalid_dates", F.col("invalid_dates") | F.col("null_date"))
             .select(*raw_sales.columns, F.concat_ws(";", *_name_if_broken()).alias("broken_rules"))
         )
         is_sound = F.col("broken_rules") == ""

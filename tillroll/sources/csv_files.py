@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_fields import normalise_heading, split_fields
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
+from tillroll.streaming.runner import file_stream
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _UNNAMED = "unnamed"
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a file, or of all files under a folder."""
-    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(location)))
+    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    return number_lines(_with_origin(text))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that appear under a folder. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_empty(self) -> bool:
+        return not self.exists() or len(self._files.listStatus(self._path)) == 0
+
     def names(self) -> list[str]:
         """The names in this folder in sorted order; none if there is no such folder."""
         if not self.exists():

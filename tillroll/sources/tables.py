@@ -34,8 +34,8 @@ class Table:
 
     Spark's overwrite drops old files before all new ones are in place. So rows that replace others
     are first saved in ``<table>.journal``, and copied over the table from there; if the copy stops
-    midway, the next writer repeats it. A table's first rows have nothing to endanger and are
-    written directly.
+    midway, the next writer repeats it. An empty folder has nothing to endanger and is written
+    directly.
 
     A change may carry an id. The journal remembers it, which lets a restarted job skip what it
     has already done.
@@ -75,7 +75,7 @@ class Table:
         """Mark the folder as this table's. One that holds other files is never written over."""
         if self._first_change.exists():
             return
-        if self._folder.names():
+        if not self._folder.is_empty():
             raise FileExistsError(f"{self.location} holds files that this library did not write")
         self._first_change.write_text("")
 
@@ -130,7 +130,9 @@ class Table:
             return self
         if not self.exists():
             self._first_change.write_text(change_id)
-            self._overwrite(rows, "static")
+            scope = "static"
+        if self._folder.is_empty():
+            self._overwrite(rows, scope)
             return self
 
         name = f"saved-{uuid.uuid4().hex}"
@@ -146,8 +148,12 @@ class Table:
         return self
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Few files for a quiet day, while adaptive execution splits a busy one over many tasks."""
-        return rows.hint("rebalance", DAY) if self.by_day else rows
+        """Few files for a quiet day, while a busy one is split over many tasks."""
+        if not self.by_day:
+            return rows
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", DAY)
+        return rows.repartitionByRange(DAY, *self.cluster_by)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         order = [DAY, *self.cluster_by] if self.by_day else self.cluster_by

@@ -36,7 +36,7 @@ class StreamJob(ABC):
         """Compute what a stateful batch changes, once, and go on in the job's own session.
 
         Every action on the batch would update state again. And the stream's copy of the session has
-        adaptive execution off, without which each task would write a file for every day.
+        adaptive execution off, which the writes that follow use to size their files.
         """
         return materialize(changes, self.spark)
 

@@ -6,7 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.settings import is_local
 from tillroll.sources.scratch import scratch_scope
@@ -22,14 +22,20 @@ _STATE_SETTINGS = {
 _starting = Lock()
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file under a folder, however deep it lies and however old.
+
+    By default Spark skips, without a word, a file that is a week older than the newest it has seen.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def arriving_files(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The stream of Parquet files that appear under ``inbox``, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(inbox)
 
 
 def run_stream(
