@@ -3,7 +3,6 @@
 import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 from pathlib import Path
 
 import pytest
@@ -11,18 +10,13 @@ from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql, physical_plan
 from tillroll.definitions import sql_definition
+from tillroll.registry import QUERIES
 
-MODULES = [
-    import_module(f"tillroll.{package}.queries")
-    for package in ("plans", "models", "streaming", "profiling", "audits", "reports")
-]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+STATED = {
+    name
+    for name, query in QUERIES.items()
+    if (Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql").exists()
 }
-STATED = {file.stem for module in MODULES for file in Path(module.__file__).parent.glob("sql/*")}
 
 # The session and the tables of each case, as fixture names.
 CASES = {

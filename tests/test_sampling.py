@@ -3,12 +3,15 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, raw_sales, sale
-from tillroll.operators.sampling import sample_rows
+from tests.support import bag, physical_plan, raw_sales, sale
+from tillroll.operators.sampling import sample_rows, sample_stored_rows
 from tillroll.profiling.queries import sales_sample
 from tillroll.sources.raw import read_raw
+from tillroll.sources.scratch import materialize
 
 
 def test_every_value_of_every_column_gets_its_share(spark, small_dir):
@@ -21,9 +24,19 @@ def test_every_value_of_every_column_gets_its_share(spark, small_dir):
             assert abs(drawn[value] - 0.6 * count) <= 1 + 3.5 * math.sqrt(count)
 
 
-def test_copies_of_one_row_are_drawn_one_by_one(any_session):
-    copies = raw_sales(any_session, *[sale(None)] * 2_000)
-    assert sample_rows(copies, 0.25).count() == pytest.approx(500, abs=80)
+@pytest.mark.parametrize("sample", [sample_rows, sample_stored_rows])
+def test_copies_of_one_row_are_drawn_one_by_one(any_session, sample):
+    copies = materialize(raw_sales(any_session, *[sale(None)] * 2_000))
+    assert sample(copies, 0.25).count() == pytest.approx(500, abs=80)
+
+
+def test_a_stored_table_is_sampled_alike_however_it_is_split_and_without_a_shuffle(spark, tmp_path):
+    pq.write_table(pa.table({"value": list(range(50)) * 40}), tmp_path / "t.parquet", 100)
+    finely = spark.newSession()
+    finely.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    whole, split = [sample_stored_rows(read_raw(s, str(tmp_path), "t")) for s in (spark, finely)]
+    assert bag(whole) == bag(split)
+    assert "Exchange" not in physical_plan(split)
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, strained, awkward_dir):
@@ -35,6 +48,7 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, strained, a
 
 
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.01, math.nan])
-def test_a_fraction_outside_zero_to_one_is_refused(spark, fraction):
+@pytest.mark.parametrize("sample", [sample_rows, sample_stored_rows])
+def test_a_fraction_outside_zero_to_one_is_refused(spark, sample, fraction):
     with pytest.raises(ValueError, match="fraction"):
-        sample_rows(spark.range(1), fraction)
+        sample(spark.range(1), fraction)

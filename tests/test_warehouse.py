@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     Stop,
+    assert_matches_sql,
     bag,
     product,
     raw_products,
@@ -79,6 +80,12 @@ def test_commands_lead_from_csv_files_to_tables_that_sql_can_read(spark, tmp_pat
     assert list(bag(answer)) == [("Western", 30)]
 
 
+def test_the_query_command_stores_its_result(spark, awkward_dir, tmp_path):
+    main(["query", "dim_stores", awkward_dir, "--output", f"{tmp_path}/result"])
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(stored, sql_definition("dim_stores"), awkward_dir)
+
+
 def test_a_refused_export_ends_the_command_with_an_error(spark, tmp_path):
     source = write_csv(tmp_path / "in/a.csv", "store_id,region", "S1")
     with pytest.raises(SystemExit, match="nothing was loaded"):

@@ -1,4 +1,4 @@
-"""The batch jobs as commands, for ``spark-submit`` or ``python -m tillroll``."""
+"""The jobs as commands, for ``spark-submit`` or ``python -m tillroll``."""
 
 import argparse
 import logging
@@ -6,16 +6,19 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillroll.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED
 from tillroll.plans import profile
 from tillroll.plans.ingest import BATCH, REALTIME, ingest
 from tillroll.plans.warehouse import build_from_landed, control_totals
+from tillroll.registry import QUERIES
 from tillroll.session import cluster_session
-from tillroll.sources.landing import DATASETS, LandingTable, RaggedExport
+from tillroll.sources.landing import DATASETS, LandingTable
+from tillroll.sources.tables import Table
 
-_SHOWN_ROWS = 100
+_SHOWN_ROWS, _SHOWN_CHARACTERS = 100, 60
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -42,6 +45,14 @@ def _profile(spark: SparkSession, given: argparse.Namespace) -> None:
     profile.key_figures(report).show(_SHOWN_ROWS, truncate=False)
 
 
+def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+    result = QUERIES[given.name](spark, given.data_dir)
+    if given.output:
+        Table(spark, given.output).replace(result)
+    else:
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail sales analytics on Spark")
     commands = parser.add_subparsers(required=True)
@@ -70,6 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command.add_argument("--as-of", type=date.fromisoformat, help="later dates count as future")
     command.set_defaults(job=_profile)
+
+    command = commands.add_parser("query", help="run a query on a folder of raw tables")
+    command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    command.add_argument("data_dir")
+    command.add_argument("--output", help="store the result here instead of showing its first rows")
+    command.set_defaults(job=_query)
     return parser
 
 
@@ -79,8 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         given.job(cluster_session(), given)
-    except RaggedExport as refusal:
-        sys.exit(f"nothing was loaded: {refusal}")
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
+        sys.exit(f"tillroll: {refusal}")
 
 
 if __name__ == "__main__":

@@ -1,4 +1,8 @@
-"""Random samples that depend on the rows and the seed alone, and not on how the input is split."""
+"""Random samples that are the same on every run, on any cluster and after any retry.
+
+``DataFrame.sample`` draws differently whenever the input is cut into other tasks, and a hash of the
+values alone would take all copies of a repeated row or none.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +18,27 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def sample_stored_rows(
+    stored: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Keep each row of a Parquet table with chance ``fraction``, in one pass without a shuffle.
+
+    Copies of a row are told apart by their place in the files.
+    """
+    _check(fraction)
+    draw = uniform(seed, *stored.columns, "_metadata.file_name", "_metadata.row_index")
+    return stored.where(draw < fraction)
+
+
 def sample_rows(
     rows: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Keep each row with chance ``fraction``, without replacement.
+    """Keep each row of any DataFrame with chance ``fraction``, whatever order the rows come in.
 
-    ``DataFrame.sample`` draws differently whenever files or cluster size change, and a hash of the
-    values would take all copies of a repeated row or none. So copies are counted, numbered, and
-    drawn one by one, by several tasks if there are very many.
+    Copies of a row are counted, numbered and drawn one by one, by several tasks if there are very
+    many. That takes a shuffle, so prefer ``sample_stored_rows`` for a stored table.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    _check(fraction)
     per_task = rows_per_task(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -37,3 +51,8 @@ def sample_rows(
     numbers = F.sequence(first, F.least(first + (per_task - 1), copies))
     numbered = few.unionByName(many).withColumn("_copy", F.explode(numbers))
     return numbered.where(uniform(seed, *rows.columns, "_copy") < fraction).select(*rows.columns)
+
+
+def _check(fraction: float) -> None:
+    if not 0 < fraction <= 1:
+        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")

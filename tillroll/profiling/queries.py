@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.inputs import Inputs
-from tillroll.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_rows
+from tillroll.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, sample_stored_rows
 from tillroll.profiling import anomalies, columns, estimates, rules, summaries
 from tillroll.profiling.rules import AS_OF
 from tillroll.sources.raw import read_raw
@@ -24,7 +24,7 @@ def sales_sample(
     spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable random sample of the landed sales, as delivered."""
-    return sample_rows(_raw_sales(spark, data_dir), fraction, seed)
+    return sample_stored_rows(_raw_sales(spark, data_dir), fraction, seed)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

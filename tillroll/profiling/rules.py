@@ -1,6 +1,6 @@
 """The six data-quality rules for raw sales.
 
-Four rules judge a row by its own values. Two judge it by all rows with the same transaction id, as
+Four rules look at a row's own values. Two look at all rows with the same transaction id, as
 delivered: a null id equals nothing, not even itself.
 """
 
@@ -15,7 +15,7 @@ from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import Table
 
-# The day that the stock queries judge dates against, so that their results can be repeated.
+# Queries count dates after this day as future unless given another, so that reruns agree.
 AS_OF = date(2024, 6, 1)
 
 # Each rule's flag column, with the name that reports give it.
@@ -139,7 +139,7 @@ def quarantine(raw_sales: DataFrame, folder: str, as_of: date) -> tuple[DataFram
     accepted = Table(spark, f"{folder}/sales_accepted")
     quarantined = Table(spark, f"{folder}/sales_quarantine")
     with scratch_scope():
-        judged = (
+        checked = (
             with_rule_flags(raw_sales, as_of)
             .withColumn("invalid_dates", F.col("invalid_dates") | F.col("null_date"))
             .select(*raw_sales.columns, F.concat_ws(";", *_name_if_broken()).alias("broken_rules"))
@@ -147,8 +147,8 @@ def quarantine(raw_sales: DataFrame, folder: str, as_of: date) -> tuple[DataFram
         is_sound = F.col("broken_rules") == ""
         together(
             spark,
-            lambda: accepted.replace(judged.where(is_sound).drop("broken_rules")),
-            lambda: quarantined.replace(judged.where(~is_sound)),
+            lambda: accepted.replace(checked.where(is_sound).drop("broken_rules")),
+            lambda: quarantined.replace(checked.where(~is_sound)),
         )
     return accepted.read(), quarantined.read()
 

@@ -1,2 +1,2 @@
--- uses: judged_sales
-SELECT unnest(broken) AS rule_name, * EXCLUDE (is_undated, broken) FROM judged_sales
+-- uses: checked_sales
+SELECT unnest(broken) AS rule_name, * EXCLUDE (is_undated, broken) FROM checked_sales

@@ -1,4 +1,4 @@
--- uses: judged_sales
+-- uses: checked_sales
 SELECT
     trim(store_id, ' ') AS store_id,
     count(*) AS total_rows,
@@ -10,5 +10,5 @@ SELECT
     count(*) FILTER ('Duplicate Records' IN broken) AS duplicate_records,
     count(*) FILTER (len(broken) > 0) AS bad_rows,
     bad_rows / total_rows AS bad_share
-FROM judged_sales
+FROM checked_sales
 GROUP BY trim(store_id, ' ')

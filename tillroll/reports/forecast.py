@@ -23,7 +23,7 @@ def forecast_demand(
 
     A prediction is the category's recent level times its factor for that weekday. Small categories
     have too few sales to show a weekly pattern, so theirs is drawn towards that of the chain. The
-    actual count and the mean of the last training week come along, to judge the forecast by.
+    actual count and the mean of the last training week come along for comparison.
     """
     final_day = last_day + timedelta(days=horizon)
     days = _daily_counts(with_category(sales, products), first_day, final_day)

@@ -73,7 +73,7 @@ class LandingTable:
             numeric = [name for name in export.columns if self.dataset.may_be_numeric(name)]
             row_count, ragged, example, *shapes = _inspect(export, numeric)
             if ragged:
-                raise RaggedExport(f"{source} has {ragged} ragged lines, one of them in {example}")
+                raise RaggedExport(f"nothing was loaded: {ragged} ragged lines, one in {example}")
             types = {name: self._stored_type(name, shape) for name, shape in zip(numeric, shapes)}
             typed = [
                 export.filled_field(name).cast(types.get(name, "string")).alias(name)
