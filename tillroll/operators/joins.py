@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillroll.functions.measures import or_zero
 from tillroll.settings import broadcast_limit, rows_per_task, shuffle_partitions
 from tillroll.sources.scratch import materialize
 
@@ -67,7 +68,7 @@ def salted_join(
     common = rows.select(*keys).union(other.select(*keys)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     hot = _hot_keys(rows.select(key_hash.alias("_key_hash")))
-    if hot.isEmpty():
+    if hot is None:
         return join_on(rows, other, keys, how, nulls_match)
 
     def with_spread(side: DataFrame) -> DataFrame:
@@ -82,18 +83,21 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame:
-    """The hashes of the keys that fill more than one piece, each with its number of pieces.
+def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
+    """The hashes of the keys that fill more than one piece, if any, each with its number of pieces.
 
     There can't be more such keys than pieces, which bounds the list by the shuffle's width.
     """
     spark = key_hashes.sparkSession
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
-    sample = materialize(key_hashes.sample(fraction, seed=0))
+    sampled = materialize(key_hashes.sample(fraction, seed=0).groupBy("_key_hash").count())
+    total, busiest = sampled.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
     pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
-    piece = max(sample.count() / pieces, fraction * rows_per_task(spark))
-    spread = F.ceil(F.count("*") / piece).cast("int").alias("_spread")
-    return materialize(sample.groupBy("_key_hash").agg(spread).where("_spread > 1"))
+    piece = max(total / pieces, fraction * rows_per_task(spark))
+    if busiest <= piece:
+        return None
+    spread = F.ceil(F.col("count") / piece).cast("int").alias("_spread")
+    return sampled.select("_key_hash", spread).where("_spread > 1")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
