@@ -1,6 +1,7 @@
 """The warehouse models on a few rows whose figures can be worked out by hand."""
 
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def test_price_change_is_exactly_zero_at_list_price_without_sales_and_for_a_free
     }
 
 
+def test_huge_prices_that_cancel_do_not_swallow_a_small_one(spark):
+    prices = ["9999999999999999.99", "0.03", "-9999999999999999.99"]
+    rows = [sale(price_per_unit=price, quantity_sold="2147483647") for price in prices]
+    day = daily.sales_by_store_product_day(stage_sales(raw_sales(spark, *rows))).first()
+    assert (day.avg_selling_price, day.total_revenue) == (0.01, Decimal("64424509.41"))
+
+
 def test_history_closes_changed_and_dropped_products_and_reopens_returning_ones(spark, tmp_path):
     table = history.product_history_table(spark, str(tmp_path))
     exports = {

@@ -1,8 +1,7 @@
-"""Arithmetic on money. Totals stay decimal; means and shares are doubles formed from whole cents.
+"""Arithmetic on money. Sums are exact decimals, and become doubles only to be divided.
 
-A double holds whole cents exactly up to about 90 trillion in currency. Sums of cents therefore
-don't depend on row order, and equal ratios give the very same double, at a fraction of the cost of
-wide decimals. A zero divisor gives null throughout.
+Means and shares therefore don't depend on row order. They are formed from whole cents, so that
+equal ratios give the very same double. A zero divisor gives null throughout.
 """
 
 from pyspark.sql import Column
@@ -24,14 +23,14 @@ def cents(money: Column | str) -> Column:
     return F.rint(as_column(money).cast("double") * 100)
 
 
-def mean_from_cents(total_cents: Column | str, count: Column | str) -> Column:
-    """The mean amount, given a total in cents and the number of values in it."""
-    return F.try_divide(total_cents, as_column(count) * 100)
+def mean_from_total(total: Column | str, count: Column | str) -> Column:
+    """The mean amount, given a total and the number of values in it."""
+    return F.try_divide(cents(total), as_column(count) * 100)
 
 
 def mean_money(money: Column | str) -> Column:
     """Aggregate: the unrounded mean. Spark's ``avg`` of a decimal keeps six places only."""
-    return mean_from_cents(F.sum(cents(money)), F.count(money))
+    return mean_from_total(F.sum(money), F.count(money))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

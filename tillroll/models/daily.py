@@ -9,16 +9,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import cents, mean_from_cents, percent, without_noise
+from tillroll.functions.measures import mean_from_total, percent, without_noise
 from tillroll.operators.joins import join_on
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
 
 STORE_PRODUCT_DAY = [DAY, "store_id", "product_id"]
 
-VOLUME_TOTALS = ["total_units", "total_revenue", "price_cents", "price_count"]
+VOLUME_TOTALS = ["total_units", "total_revenue", "price_sum", "price_count"]
 TILL_TOTALS = ["total_transactions", "amount_count", "bank_transfer_revenue", "cash_revenue"]
-DEVIATION_TOTALS = ["deviation_cents", "deviation_count", "deviation_pct", "deviation_pct_count"]
+DEVIATION_TOTALS = ["deviation_sum", "deviation_count", "deviation_pct", "deviation_pct_count"]
 
 
 def totals(names: Iterable[str]) -> list[Column]:
@@ -30,13 +30,13 @@ def totals(names: Iterable[str]) -> list[Column]:
     known = {
         "total_units": F.sum("quantity_sold"),
         "total_revenue": F.sum("total_amount"),
-        "price_cents": F.sum(cents("price_per_unit")),
+        "price_sum": F.sum("price_per_unit"),
         "price_count": F.count("price_per_unit"),
         "total_transactions": F.count("*"),
         "amount_count": F.count("total_amount"),
         "bank_transfer_revenue": paid_by("is_bank_transfer"),
         "cash_revenue": paid_by("is_cash"),
-        "deviation_cents": F.sum(cents("price_difference")),
+        "deviation_sum": F.sum("price_difference"),
         "deviation_count": F.count("price_difference"),
         "deviation_pct": F.sum("price_difference_pct"),
         "deviation_pct_count": F.count("price_difference_pct"),
@@ -46,22 +46,18 @@ def totals(names: Iterable[str]) -> list[Column]:
 
 def mean_price(prefix: str = "") -> Column:
     """The unweighted mean price, from ``VOLUME_TOTALS`` whose names start with ``prefix``."""
-    return mean_from_cents(f"{prefix}price_cents", f"{prefix}price_count")
+    return mean_from_total(f"{prefix}price_sum", f"{prefix}price_count")
 
 
 def mean_amount() -> Column:
-    return mean_from_cents(cents("total_revenue"), "amount_count")
+    return mean_from_total("total_revenue", "amount_count")
 
 
 def mean_deviations(prefix: str = "") -> dict[str, Column]:
     """The mean distance from list price, from ``DEVIATION_TOTALS`` with this ``prefix``."""
+    mean = mean_from_total(f"{prefix}deviation_sum", f"{prefix}deviation_count")
     mean_pct = F.try_divide(f"{prefix}deviation_pct", f"{prefix}deviation_pct_count")
-    return {
-        "avg_price_deviation": mean_from_cents(
-            f"{prefix}deviation_cents", f"{prefix}deviation_count"
-        ),
-        "avg_price_deviation_pct": without_noise(mean_pct),
-    }
+    return {"avg_price_deviation": mean, "avg_price_deviation_pct": without_noise(mean_pct)}
 
 
 def with_day_shares(rows: DataFrame, parts: DataFrame, units: str, revenue: str) -> DataFrame:

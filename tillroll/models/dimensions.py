@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import cents, mean_from_cents, or_zero, percent, sum_or_zero
+from tillroll.functions.measures import mean_from_total, or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import is_filled
 from tillroll.operators.joins import lookup, salted_join
 from tillroll.sources.tables import Table
@@ -32,7 +32,7 @@ def product_dimension(products: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum("price_per_unit").alias("price_sum"),
         F.count("price_per_unit").alias("price_count"),
     )
-    mean_price = mean_from_cents(cents("price_sum"), "price_count")
+    mean_price = mean_from_total("price_sum", "price_count")
     # Comparing totals instead of a rounded mean keeps "sold exactly at list price" exact.
     at_list_price = F.col("original_price") * F.col("price_count")
     excess = F.col("price_sum") - at_list_price

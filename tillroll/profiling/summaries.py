@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import (
     cents,
     correlation,
-    mean_from_cents,
+    mean_from_total,
     or_zero,
     sum_or_zero,
     varies,
@@ -66,7 +66,7 @@ def histogram_value_count() -> Column:
 
 def histogram_mean() -> Column:
     """Aggregate over a histogram: the mean, from an exact total."""
-    return mean_from_cents(cents(weighted_total("value", "row_count")), histogram_value_count())
+    return mean_from_total(weighted_total("value", "row_count"), histogram_value_count())
 
 
 def summarise_measures(sales: DataFrame) -> DataFrame:

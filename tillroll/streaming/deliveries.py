@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import cents, mean_from_cents, sum_or_zero
+from tillroll.functions.measures import sum_or_zero
 from tillroll.functions.parsing import parse_date
+from tillroll.models.daily import mean_price
 from tillroll.models.fact import SALE_KEY, fact_rows, fact_table
 from tillroll.models.staging import RUN_TIME, stage_sales, stamped
 from tillroll.operators.joins import lookup
@@ -98,11 +99,10 @@ class ProductLifetimeTotals(DeliveryJob):
         return lookup(entries, materialize(latest), SALE_KEY).withColumn("sign", sign)
 
     def read(self) -> DataFrame:
-        mean_price = mean_from_cents(cents("price_sum"), "price_count")
         return (
             self.totals.read()
             .where("total_transactions > 0")
-            .withColumn("avg_selling_price", mean_price)
+            .withColumn("avg_selling_price", mean_price())
             .drop("price_sum", "price_count")
         )
 
