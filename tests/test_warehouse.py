@@ -1,7 +1,7 @@
 """The entry points that build the warehouse and profile the sales, from Python and as commands."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -48,17 +48,24 @@ def test_a_failed_model_skips_only_those_that_read_it(raw, tmp_path):
 
 
 def test_a_stopped_run_is_finished_without_doubling_sales_that_have_no_key(
-    raw, tmp_path, monkeypatch
+    spark, raw, tmp_path, monkeypatch
 ):
-    run_time = datetime(2024, 6, 1)
     with monkeypatch.context() as patch:
         patch.setattr(warehouse, "rebuild_mart", stop)
-        assert "fct_sales" in warehouse.build_warehouse(*raw, str(tmp_path), run_time).models
+        assert "fct_sales" in warehouse.build_warehouse(*raw, str(tmp_path)).models
 
-    build = warehouse.build_warehouse(*raw, str(tmp_path), run_time).raise_on_failure()
+    sales, *lists = raw
+    grown = sales.union(raw_sales(spark, sale("T2")))
+    build = warehouse.build_warehouse(grown, *lists, str(tmp_path)).raise_on_failure()
     totals = {row[0]: row[1:] for row in warehouse.control_totals(build).collect()}
-    assert totals["fct_sales"] == (2, 2, 20)
-    assert totals["sales_metrics"] == (1, 2, 20)
+    assert totals["fct_sales"] == (3, 3, 30)
+    assert totals["sales_metrics"] == (1, 3, 30)
+
+
+def test_a_run_after_a_finished_one_replaces_sales_by_key_alone(raw, tmp_path):
+    warehouse.build_warehouse(*raw, str(tmp_path)).raise_on_failure()
+    second = warehouse.build_warehouse(*raw, str(tmp_path)).raise_on_failure()
+    assert bag(second.models["fct_sales"], "transaction_id") == {("T1",): 1, (None,): 2}
 
 
 def test_commands_lead_from_csv_files_to_tables_that_sql_can_read(spark, tmp_path, capsys):

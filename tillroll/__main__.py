@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -33,9 +33,7 @@ def _seed(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, given: argparse.Namespace) -> None:
-    run_time = given.run_time or datetime.now().astimezone()
-    print(f"if this run stops, finish it with --run-time {run_time.isoformat()}", flush=True)
-    build = build_from_landed(spark, given.warehouse, run_time).raise_on_failure()
+    build = build_from_landed(spark, given.warehouse).raise_on_failure()
     control_totals(build).show(truncate=False)
 
 
@@ -71,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("build", help="build all models from the landed tables")
     command.add_argument("warehouse")
-    command.add_argument("--run-time", type=datetime.fromisoformat, help="names a run to finish")
     command.set_defaults(job=_build)
 
     command = commands.add_parser("profile", help="profile a sample of CSV sales exports")

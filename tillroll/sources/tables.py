@@ -79,10 +79,10 @@ class Table:
             raise FileExistsError(f"{self.location} holds files that this library did not write")
         self._first_change.write_text("")
 
-    def needs(self, change_id: str) -> bool:
+    def needs(self, change_id: str | None) -> bool:
         """Finish any interrupted change, then tell whether ``change_id`` is still to be made."""
         self.recover()
-        if not self.exists():
+        if change_id is None or not self.exists():
             return True
         applied = (self._journal / f"applied/{change_id}").exists()
         return not applied and self._first_change.read_text() != change_id
@@ -95,14 +95,14 @@ class Table:
         Turn ``gather_days`` off for rows that were last shuffled by day, to save another shuffle.
         """
         rows = self._gathered(rows) if gather_days else rows
-        return self._change(rows, "static", change_id or uuid.uuid4().hex)
+        return self._change(rows, "static", change_id)
 
     def replace_days(self, rows: DataFrame, change_id: str | None = None) -> "Table":
         """Replace the days that occur in ``rows``, or all of a table that isn't split by day.
 
         As with ``replace``, the rows may be computed from this very table.
         """
-        return self._change(self._gathered(rows), "dynamic", change_id or uuid.uuid4().hex)
+        return self._change(self._gathered(rows), "dynamic", change_id)
 
     def recover(self) -> None:
         """Copy saved rows over the table, if there are any that it doesn't hold in full yet."""
@@ -124,10 +124,11 @@ class Table:
         stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
         return stored.select(*schema.names) if self.by_day else stored
 
-    def _change(self, rows: DataFrame, scope: str, change_id: str) -> "Table":
+    def _change(self, rows: DataFrame, scope: str, change_id: str | None) -> "Table":
         self.claim()
         if not self.needs(change_id):
             return self
+        change_id = change_id or uuid.uuid4().hex
         if not self.exists():
             self._first_change.write_text(change_id)
             scope = "static"
