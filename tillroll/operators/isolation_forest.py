@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from tillroll.operators.joins import lookup
 from tillroll.operators.sampling import uniform
+from tillroll.settings import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
@@ -71,7 +73,7 @@ class IsolationForest:
             return forest
 
         schema = f"{pool.select(group, 'shards').schema.toNullable().toDDL()}, {_TREE_SCHEMA}"
-        return pool.where("drawn > 0").groupBy(group).applyInArrow(grow, schema)
+        return _spread_out(pool.where("drawn > 0"), group).applyInArrow(grow, schema)
 
     def score(self, points: DataFrame, forests: DataFrame, group: str) -> DataFrame:
         """The points that the forests were fitted on, each with its ``anomaly_score``."""
@@ -84,12 +86,7 @@ class IsolationForest:
             scores = _scores(_matrix(shard_points["vector"]), *_trees(forest))
             return shard_points.select(kept).append_column("anomaly_score", pa.array(scores))
 
-        # Scoring is heavy on few bytes, so the shuffle must not be merged down by its size.
-        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = [
-            side.repartition(tasks, group, "shard").groupBy(group, "shard")
-            for side in (sharded, copied)
-        ]
+        left, right = [_spread_out(side, group, "shard") for side in (sharded, copied)]
         schema = f"{points.select(*kept).schema.toNullable().toDDL()}, anomaly_score double"
         return left.cogroup(right).applyInArrow(score_shard, schema)
 
@@ -116,6 +113,11 @@ class IsolationForest:
         return F.array(*[F.col(name).cast("double") for name in self.features]).alias("vector")
 
 
+def _spread_out(rows: DataFrame, *keys: str) -> GroupedData:
+    """Forests are much work on few bytes, so their shuffles must not be merged down by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return whole.flatten().to_numpy().reshape(len(whole), -1)
