@@ -58,6 +58,17 @@ def test_a_first_load_that_fails_while_writing_keeps_the_appended_rows(
     assert ids(landed) == ["T1"]
 
 
+def test_a_first_append_that_fails_while_writing_leaves_the_table_readable(
+    landed, tmp_path, monkeypatch
+):
+    landed.load(write_csv(tmp_path / "full/a.csv", HEADER, "T1,1,1"))
+    before = bag(landed.read())
+    monkeypatch.setattr(CsvExport, "field", lambda *_: F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        landed.append(write_csv(tmp_path / "live/a.csv", HEADER, "T2,1,1"))
+    assert bag(landed.read()) == before
+
+
 def test_a_ragged_line_refuses_the_whole_export(landed, tmp_path):
     landed.load(write_csv(tmp_path / "good/a.csv", HEADER, "T1,1,1"))
     write_csv(tmp_path / "bad/a.csv", HEADER, "T2,1,1")

@@ -47,6 +47,15 @@ def test_scattered_rows_do_not_give_a_file_for_every_task_and_day(spark, tmp_pat
     assert len(data_files(table.location)) == 5
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    day = F.when(F.col("id") % 100 == 0, TUESDAY).otherwise(MONDAY)
+    rows = session.range(50_000, numPartitions=8).withColumn(DAY, day)
+    table = Table(session, f"{tmp_path}/sales", by_day=True).replace(rows)
+    assert len(data_files(f"{table.location}/{DAY}={MONDAY}")) >= 4
+
+
 def test_reading_some_days_touches_no_other_files(table):
     some = table.read_days([TUESDAY, None, date(2030, 1, 1)])
     assert len(some.inputFiles()) == 2

@@ -17,7 +17,6 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Listing a few hundred local day folders is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -176,12 +176,13 @@ class AppendLog:
         self._folder = SharedPath(spark, location)
 
     def exists(self) -> bool:
-        return self._folder.exists()
+        """Whether any load was stored to its end. One that failed leaves only an empty folder."""
+        return any((self._folder / f"{load}/_SUCCESS").exists() for load in self._folder.names())
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Store ``rows`` as this load, in place of any earlier try, and return them as stored."""
         location = f"{self._folder}/{load_id}"
-        rows.write.parquet(location, mode="overwrite")
+        rows.write.options(**_WRITE_SUCCESS_FILE).parquet(location, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
