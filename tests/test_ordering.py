@@ -1,14 +1,18 @@
 """Sliced ranks, running totals and quantiles equal those over whole groups."""
 
+from bisect import bisect_right
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tests.support import assert_same_rows, bag, largest_partition_share
+from tests.support import assert_same_rows, bag, largest_partition_share, physical_plan
 from tillroll.operators.ordering import GroupOrder
 from tillroll.operators.packing import pack_others, unpack
 from tillroll.operators.quantiles import exact_quantiles, interpolated_quantile
+from tillroll.operators.ranges import Ranges
 from tillroll.settings import ROWS_PER_TASK
 from tillroll.sources.scratch import materialize
 
@@ -62,6 +66,17 @@ def test_a_dominant_group_is_spread_over_tasks(spark, value):
     assert largest_partition_share(order.with_rank(rows, "rank", "percentile")) < 0.15
 
 
+@pytest.mark.parametrize("count", [1, 127, 128, 129, 128**2, 20_000])
+def test_rows_find_their_range_among_any_number_of_boundaries(spark, count):
+    boundaries = [3 * (place // 2) for place in range(count)]
+    ranges = Ranges(spark, list(map(str, boundaries)), LongType())
+    found = ranges.with_number(spark.range(-2, 2 * count + 2), F.col("id"), "number")
+    assert dict(found.collect()) == {
+        key: bisect_right(boundaries, key) for key in range(-2, 2 * count + 2)
+    }
+    assert len(physical_plan(found)) < 50_000
+
+
 def test_quantiles_equal_numpy_on_the_expanded_values(any_session):
     histogram = materialize(
         any_session.range(200).selectExpr(

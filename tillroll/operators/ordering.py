@@ -10,15 +10,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from tillroll.functions.measures import as_column, or_zero
 from tillroll.operators.joins import join_on
+from tillroll.operators.ranges import Ranges
 from tillroll.settings import rows_per_task, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
-# Bounds the boundaries held in the plan and the broadcast table of offsets.
+# Bounds the sample, and the broadcast tables of boundaries and offsets.
 _MAX_SLICES = 50_000
 _SAMPLED_PER_SLICE = 20
 
@@ -58,8 +58,8 @@ class GroupOrder:
         spark = stored.sparkSession
         fair_share = max(total / shuffle_partitions(spark), rows_per_task(spark))
         needs_slices = not group_by or largest > fair_share
-        self._search_tree = self._sample_boundaries(total) if needs_slices else []
-        self.is_sliced = bool(self._search_tree)
+        self._slices = self._sample_slices(total) if needs_slices else None
+        self.is_sliced = self._slices is not None
 
     def with_running_totals(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_in_group``.
@@ -157,10 +157,10 @@ class GroupOrder:
             *[part.alias(f"tie{place}") for place, part in enumerate(trailing)],
         )
 
-    def _sample_boundaries(self, row_count: int) -> list[Column]:
-        """Evenly spaced sort keys as a binary search tree: one constant array for each level."""
-        partitions = shuffle_partitions(self._stored.sparkSession)
-        slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    def _sample_slices(self, row_count: int) -> Ranges | None:
+        """Ranges of the sort key with about equally many rows; None if there are too few to cut."""
+        spark = self._stored.sparkSession
+        slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
         fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(row_count, 1))
         sample = self._stored.select(self._sort_key().alias("key")).sample(fraction, seed=0)
 
@@ -175,15 +175,7 @@ class GroupOrder:
         if self._ties:
             picked = F.sort_array(F.flatten(F.transform(picked, fenced)))
         boundaries = sample.select(F.transform(picked, lambda key: F.to_json(key))).first()[0]
-        strides = [2**power for power in reversed(range(len(boundaries).bit_length()))]
-        levels = [",".join(boundaries[stride - 1 :: 2 * stride]) for stride in strides]
-        array_of_keys = ArrayType(sample.schema["key"].dataType)
-        return [F.from_json(F.lit(f"[{level}]"), array_of_keys) for level in levels]
+        return Ranges(spark, boundaries, sample.schema["key"].dataType) if boundaries else None
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of boundaries at or before the row."""
-        rows = rows.withColumns({"_key": self._sort_key(), "_slice": F.lit(0)})
-        for level in self._search_tree:
-            goes_right = F.when(F.get(level, "_slice") <= F.col("_key"), 1).otherwise(0)
-            rows = rows.withColumn("_slice", 2 * F.col("_slice") + goes_right)
-        return rows.drop("_key")
+        return self._slices.with_number(rows, self._sort_key(), "_slice")
