@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -61,8 +61,9 @@ def salted_join(
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Adaptive execution splits skewed joins too, but not when a side comes straight from an
-    aggregation on the key, which is the usual case here. The salt comes from the row's input
-    partition: that parts identical copies, and is the same when a lost task is run again.
+    aggregation on the key, which is the usual case here. The salt mixes a hash of the row, which
+    parts a key that an earlier shuffle gathered, with the row's input partition, which parts
+    identical copies. Both are the same when a lost task is run again.
     """
     # Equal keys of different types would hash differently, so both sides use their common type.
     common = rows.select(*keys).union(other.select(*keys)).schema
@@ -75,7 +76,12 @@ def salted_join(
         return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left").drop("_key_hash")
 
     spread = F.coalesce("_spread", F.lit(1))
-    salted = with_spread(rows).withColumn("_salt", F.spark_partition_id() % spread)
+    salt = F.pmod(F.xxhash64(*_hashable_columns(rows), "_partition"), spread).cast("int")
+    salted = (
+        with_spread(rows.withColumn("_partition", F.spark_partition_id()))
+        .withColumn("_salt", F.when(spread > 1, salt).otherwise(0))
+        .drop("_partition")
+    )
     copied = with_spread(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     joined = join_on(
         salted.drop("_spread"), copied.drop("_spread"), [*keys, "_salt"], how, nulls_match
@@ -83,6 +89,14 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [
+        rows[place]
+        for place, (_, kind) in enumerate(rows.dtypes)
+        if "map<" not in kind and "variant" not in kind
+    ]
+
+
 def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
     """The hashes of the keys that fill more than one piece, if any, each with its number of pieces.
 
@@ -105,8 +119,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     limit = broadcast_limit(frame.sparkSession)
     if limit <= 0:
         return False
-    row_bytes = F.lit(_BYTES_PER_VALUE * (len(frame.columns) + 1)).cast("long")
+    return (frame.select(F.sum(row_bytes(frame))).first()[0] or 0) <= limit
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """About how many bytes a row of ``frame`` takes in memory."""
+    size = F.lit(_BYTES_PER_VALUE * (len(frame.columns) + 1)).cast("long")
     for field in frame.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (frame.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
