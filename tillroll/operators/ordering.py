@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillroll.functions.measures import as_column, or_zero
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import join_on, row_bytes
 from tillroll.operators.ranges import Ranges
 from tillroll.settings import rows_per_task, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
-# Bounds the sample, and the broadcast tables of boundaries and offsets.
+# These bound the sample, and the broadcast tables of boundaries and offsets, in rows and in bytes.
 _MAX_SLICES = 50_000
+_MAX_SAMPLE_BYTES = 128 * 1024**2
 _SAMPLED_PER_SLICE = 20
 
 _FIRST, _CURRENT, _LAST = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
@@ -36,6 +37,9 @@ class GroupOrder:
     ``stored`` is scanned a few times, on the ordering columns only, so it should be materialized.
     The methods take the rows to extend, which are ``stored`` itself or ``stored`` with further
     columns. That lets several orders be applied one after the other.
+
+    ``load`` is for rows that differ widely in size, such as documents. It gives each row's positive
+    whole weight. The order is then always cut, into slices of about equal weight.
     """
 
     def __init__(
@@ -45,6 +49,7 @@ class GroupOrder:
         value: str,
         ties: Sequence[str] = (),
         descending: bool = False,
+        load: Column | None = None,
     ):
         self._stored = stored
         self._group_by = list(group_by)
@@ -53,14 +58,16 @@ class GroupOrder:
         self._descending = descending
         self._direction = F.desc_nulls_last if descending else F.asc_nulls_last
 
-        sizes = stored.groupBy(*group_by).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(or_zero(F.sum("_rows")), or_zero(F.max("_rows"))).first()
-        spark = stored.sparkSession
-        fair_share = max(total / shuffle_partitions(spark), rows_per_task(spark))
-        needs_slices = not group_by or largest > fair_share
-        self._slices = self._sample_slices(total) if needs_slices else None
+        needs_slices = load is not None or not group_by or self._has_large_group()
+        self._slices = self._sample_slices(load) if needs_slices else None
         self.is_sliced = self._slices is not None
 
+    def with_slice(self, rows: DataFrame, name: str = "_slice") -> DataFrame:
+        """Add the number of the row's slice. Numbers rise along the order."""
+        if not self.is_sliced:
+            return rows.withColumn(name, F.lit(0))
+        return self._slices.with_number(rows, self._sort_key(), name)
+
     def with_running_totals(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_in_group``.
 
@@ -108,6 +115,12 @@ class GroupOrder:
         elsewhere = F.sum("_valued").over(down_to_peers) - F.col("_valued")
         return self._extend_by_slice(rows, offsets.withColumn("_not_lower", elsewhere), columns)
 
+    def _has_large_group(self) -> bool:
+        sizes = self._stored.groupBy(*self._group_by).agg(F.count("*").alias("_rows"))
+        total, largest = sizes.agg(or_zero(F.sum("_rows")), or_zero(F.max("_rows"))).first()
+        spark = self._stored.sparkSession
+        return largest > max(total / shuffle_partitions(spark), rows_per_task(spark))
+
     def _offset(self, name: str) -> Column:
         """A figure about the group's other slices; null where the group is in one piece."""
         return F.col(name) if self.is_sliced else F.lit(None).cast("long")
@@ -125,7 +138,7 @@ class GroupOrder:
         group = Window.partitionBy(*self._group_key()).orderBy("_slice")
         before, whole = group.rowsBetween(_FIRST, -1), group.rowsBetween(_FIRST, _LAST)
         return (
-            self._with_slice(self._stored)
+            self.with_slice(self._stored)
             .groupBy("_slice", *self._group_by)
             .agg(*[total.alias(name) for name, total in sums.items()], *others)
             .select(
@@ -141,7 +154,7 @@ class GroupOrder:
         self, rows: DataFrame, offsets: DataFrame, columns: Mapping[str, Column]
     ) -> DataFrame:
         keys = ["_slice", *self._group_by]
-        sliced = self._with_slice(rows).repartition(*keys)
+        sliced = self.with_slice(rows).repartition(*keys)
         # Only a slice's first and last group can reach beyond it: two rows a slice at most.
         joined = join_on(sliced, F.broadcast(offsets), keys, "left", nulls_match=True)
         return joined.select(*rows.columns, *[new.alias(name) for name, new in columns.items()])
@@ -157,25 +170,30 @@ class GroupOrder:
             *[part.alias(f"tie{place}") for place, part in enumerate(trailing)],
         )
 
-    def _sample_slices(self, row_count: int) -> Ranges | None:
-        """Ranges of the sort key with about equally many rows; None if there are too few to cut."""
+    def _sample_slices(self, load: Column | None) -> Ranges | None:
+        """Ranges of the sort key with about equal load; None if there are too few rows to cut."""
         spark = self._stored.sparkSession
+        load = F.lit(1) if load is None else load
+        key_bytes = row_bytes(self._stored.select(*self._group_by, self._value, *self._ties))
+        total, weighted_bytes = self._stored.agg(
+            F.sum(load), F.sum(load.cast("double") * key_bytes)
+        ).first()
+        if not total:
+            return None
         slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
-        fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(row_count, 1))
-        sample = self._stored.select(self._sort_key().alias("key")).sample(fraction, seed=0)
+        wanted = min(slices * _SAMPLED_PER_SLICE, _MAX_SAMPLE_BYTES * total / weighted_bytes)
+        drawn = self._stored.where(F.rand(seed=0) < load * (wanted / total))
+        sample = drawn.select(self._sort_key().alias("key"))
 
-        # A boundary may fall among equal values. Fences just before and after that value see to it
-        # that a slice holds either whole values, or a part of one value and nothing else.
+        # A boundary may fall among equal values. For ranks, fences just before and after that value
+        # see to it that a slice holds either whole values, or a part of one value and nothing else.
         def fenced(boundary: Column) -> Column:
             return F.array(*[boundary.withField("fence", F.lit(side)) for side in (-1, 0, 1)])
 
         picked = F.filter(
             F.sort_array(F.collect_list("key")), lambda _, place: place % _SAMPLED_PER_SLICE == 1
         )
-        if self._ties:
+        if self._ties and self._descending:
             picked = F.sort_array(F.flatten(F.transform(picked, fenced)))
         boundaries = sample.select(F.transform(picked, lambda key: F.to_json(key))).first()[0]
         return Ranges(spark, boundaries, sample.schema["key"].dataType) if boundaries else None
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        return self._slices.with_number(rows, self._sort_key(), "_slice")
