@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The location in full, with its file system and from the root."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

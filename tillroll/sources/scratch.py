@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.settings import is_local
 from tillroll.sources.filesystem import OwnedFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("folders", default=None)
 
 
@@ -55,6 +57,21 @@ def scratch_scope() -> Iterator[None]:
             folder.delete()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it has ended.
+
+    Otherwise they stay until a garbage collection, and a job of many stored steps needs disk for
+    all of them at once.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; read them back in their session or in ``spark``.
 
