@@ -82,6 +82,17 @@ def test_deliveries_in_reverse_give_the_same_fact_and_each_reject_once(
     assert job.rejects.read().count() == keyless.count() > 0
 
 
+def test_a_correction_reads_only_its_own_days_of_the_ledger(spark, tmp_path):
+    job = ProductLifetimeTotals(spark, str(tmp_path))
+    job.load_history(raw_sales(spark, sale(), sale("T2", transaction_date="1/6/24"), sale(None)))
+    (other_day,) = data_files(f"{job.location}.ledger/transaction_date=2024-01-06")
+    other_day.write_text("deliberately corrupted for this test")
+    correction = raw_sales(spark, sale(price_per_unit="7")).selectExpr("*", "1 AS batch_no")
+    correction.write.parquet(f"{tmp_path}/inbox")
+    job.run(arriving_files(spark, f"{tmp_path}/inbox", DELIVERY_SCHEMA))
+    assert list(bag(job.read(), "total_transactions", "total_revenue")) == [(3, 27)]
+
+
 def test_a_stateful_batch_writes_one_file_for_each_quiet_day(spark, awkward_dir, tmp_path):
     job = StoreProductDays(spark, str(tmp_path))
     job.run(arriving_files(spark, f"{awkward_dir}/raw_sales.parquet", SALES_SCHEMA))

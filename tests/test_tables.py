@@ -1,6 +1,7 @@
 """Stored tables: their layout, merges by key, and what a stop in the middle leaves behind."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, bag, data_files
 from tillroll.operators.upsert import accumulate, upsert, upsert_latest
+from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.scratch import materialize, scratch_folder, scratch_root, scratch_scope
 from tillroll.sources.tables import DAY, AppendLog, Table
 
@@ -78,18 +80,20 @@ def test_upsert_replaces_by_full_key_once_and_leaves_other_days_alone(spark, tab
     assert tuesday <= data_files(table.location)
 
 
-@pytest.mark.parametrize("days_written", [False, True])
+@pytest.mark.parametrize("moves", range(5))
 def test_a_merge_that_stops_while_replacing_days_is_finished_by_the_rerun(
-    spark, table, monkeypatch, days_written
+    spark, table, monkeypatch, moves
 ):
-    overwrite = Table._overwrite
+    move, moved = SharedPath.move_entries, count()
 
-    def stop_midway(self, rows, scope):
-        overwrite(self, rows if days_written else rows.where("id = 'b'"), scope)
-        raise Stop
+    def stop_midway(self, names, target):
+        for name in names:
+            move(self, [name], target)
+            if next(moved) > moves:
+                raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_overwrite", stop_midway)
+        patch.setattr(SharedPath, "move_entries", stop_midway)
         upsert(table, frame(spark, DELIVERY), KEY, "delivery-1")
     with pytest.raises(RuntimeError, match="half written"):
         table.read()
@@ -98,6 +102,15 @@ def test_a_merge_that_stops_while_replacing_days_is_finished_by_the_rerun(
     assert bag(table.read()) == bag(frame(spark, MERGED))
 
 
+def test_a_merge_writes_its_rows_once_and_keeps_the_files_it_replaces(spark, table, monkeypatch):
+    before = {file.name for file in data_files(f"{table.location}/{DAY}={MONDAY}")}
+    writes = Mock(side_effect=table._write)
+    monkeypatch.setattr(table, "_write", writes)
+    upsert(table, frame(spark, DELIVERY[:1]), KEY)
+    assert writes.call_count == 1
+    assert {file.name for file in data_files(f"{table.location}.journal")} == before
+
+
 def test_rows_that_fail_to_compute_leave_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("version", F.raise_error("broken input").cast("long"))
     with pytest.raises(Exception, match="broken input"):

@@ -1,5 +1,8 @@
 """The few file operations that Spark's Python API lacks, on any file system Hadoop can reach."""
 
+import time
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +45,13 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def move_entries(self, names: Iterable[str], target: "SharedPath") -> None:
+        """Move some of this folder's files and folders into the folder ``target``."""
+        target.make_folder()
+        for name in names:
+            if not self._files.rename(self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}")):
+                raise OSError(f"could not move {name} from {self} to {target}")
+
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, True)
         try:
@@ -67,6 +77,13 @@ class OwnedFolder(SharedPath):
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def receive(self, file: SharedPath, name: str) -> None:
+        """Move a file here as if it had just been written, over an earlier one of this name."""
+        target = self / name
+        self._files.delete(target._path, False)
+        file.move_to(target)
+        self._files.setTimes(target._path, time.time_ns() // 10**6, -1)
+
     def keep_after_exit(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
 

@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Collection, Iterator, Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +29,25 @@ def on_days(days: Collection[date | None]) -> Column:
     return dated | F.col(DAY).isNull() if None in days else dated
 
 
+def _day_folders(folder: SharedPath, days: Collection[date | None]) -> list[str]:
+    wanted = {f"{DAY}={day or _NULL_PARTITION}" for day in days}
+    return [f"{folder}/{name}" for name in sorted(wanted.intersection(folder.names()))]
+
+
+def _gathered_by_day(rows: DataFrame, then_by: Sequence[str]) -> DataFrame:
+    """Few files for a quiet day, while a busy one is split over many tasks."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", DAY)
+    return rows.repartitionByRange(DAY, *then_by)
+
+
 class Table:
     """A Parquet folder with one writer at a time, optionally partitioned by day and clustered.
 
     Spark's overwrite drops old files before all new ones are in place. So rows that replace others
-    are first saved in ``<table>.journal``, and copied over the table from there; if the copy stops
-    midway, the next writer repeats it. An empty folder has nothing to endanger and is written
-    directly.
+    are written once, in ``<table>.journal``, and swapped in by renaming; if the swap stops midway,
+    the next writer finishes it. The files that they replace are kept in the journal's ``replaced``
+    folder. An empty folder has nothing to endanger and is written directly.
 
     A change may carry an id. The journal remembers it, which lets a restarted job skip what it
     has already done.
@@ -67,9 +79,7 @@ class Table:
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of ``days``, where None is the null day. Other days aren't even listed."""
-        wanted = {f"{DAY}={day or _NULL_PARTITION}" for day in days}
-        stored = sorted(wanted.intersection(self._folder.names()))
-        return self._read([f"{self.location}/{name}" for name in stored])
+        return self._read(_day_folders(self._folder, days))
 
     def claim(self) -> None:
         """Mark the folder as this table's. One that holds other files is never written over."""
@@ -95,23 +105,25 @@ class Table:
         Turn ``gather_days`` off for rows that were last shuffled by day, to save another shuffle.
         """
         rows = self._gathered(rows) if gather_days else rows
-        return self._change(rows, "static", change_id)
+        return self._change(rows, change_id, whole=True)
 
     def replace_days(self, rows: DataFrame, change_id: str | None = None) -> "Table":
         """Replace the days that occur in ``rows``, or all of a table that isn't split by day.
 
         As with ``replace``, the rows may be computed from this very table.
         """
-        return self._change(self._gathered(rows), "dynamic", change_id)
+        return self._change(self._gathered(rows), change_id, whole=not self.by_day)
 
     def recover(self) -> None:
-        """Copy saved rows over the table, if there are any that it doesn't hold in full yet."""
+        """Swap saved rows into the table, if there are any that it doesn't hold in full yet."""
         if not self._pending.exists():
             return
         change = json.loads(self._pending.read_text())
-        schema = StructType.fromJson(change["schema"])
-        saved = self.spark.read.schema(schema).parquet(f"{self._journal}/{change['saved']}/rows")
-        self._overwrite(saved, change["scope"])
+        saved = self._journal / f"saved-{change['stamp']}/rows"
+        replaced = self._journal / f"replaced/{change['stamp']}"
+        self._folder.move_entries(sorted(set(change["replaces"]) - set(replaced.names())), replaced)
+        saved.move_entries(saved.names(), self._folder)
+        self._schema.write_text(change["schema"])
         self._pending.move_to(self._journal / f"applied/{change['id']}")
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -124,23 +136,26 @@ class Table:
         stored = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
         return stored.select(*schema.names) if self.by_day else stored
 
-    def _change(self, rows: DataFrame, scope: str, change_id: str | None) -> "Table":
+    def _change(self, rows: DataFrame, change_id: str | None, whole: bool) -> "Table":
         self.claim()
         if not self.needs(change_id):
             return self
         change_id = change_id or uuid.uuid4().hex
         if not self.exists():
             self._first_change.write_text(change_id)
-            scope = "static"
+            whole = True
         if self._folder.is_empty():
-            self._overwrite(rows, scope)
+            self._schema.write_text(rows.schema.json())
+            self._write(rows, self._folder)
             return self
 
-        name = f"saved-{uuid.uuid4().hex}"
-        saved = OwnedFolder(self.spark, f"{self._journal}/{name}")
-        self._clustered(rows).write.parquet(f"{saved}/rows")
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        saved = OwnedFolder(self.spark, f"{self._journal}/saved-{stamp}")
+        self._write(rows, saved / "rows")
+        new = set((saved / "rows").names())
+        old = [name for name in self._folder.names() if whole or name in new]
         note = saved / "change.json"
-        change = {"id": change_id, "scope": scope, "saved": name, "schema": rows.schema.jsonValue()}
+        change = {"id": change_id, "stamp": stamp, "replaces": old, "schema": rows.schema.json()}
         note.write_text(json.dumps(change))
         saved.keep_after_exit()
         note.move_to(self._pending)
@@ -149,23 +164,15 @@ class Table:
         return self
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Few files for a quiet day, while a busy one is split over many tasks."""
-        if not self.by_day:
-            return rows
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            return rows.hint("rebalance", DAY)
-        return rows.repartitionByRange(DAY, *self.cluster_by)
+        return _gathered_by_day(rows, self.cluster_by) if self.by_day else rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         order = [DAY, *self.cluster_by] if self.by_day else self.cluster_by
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._schema.write_text(rows.schema.json())
-        writer = self._clustered(rows).write.options(
-            partitionOverwriteMode=scope, **_WRITE_SUCCESS_FILE
-        )
-        writer.parquet(self.location, mode="overwrite", partitionBy=DAY if self.by_day else None)
+    def _write(self, rows: DataFrame, empty_folder: SharedPath) -> None:
+        writer = self._clustered(rows).write.options(**_WRITE_SUCCESS_FILE)
+        writer.parquet(str(empty_folder), mode="append", partitionBy=DAY if self.by_day else None)
 
 
 class AppendLog:
@@ -176,8 +183,12 @@ class AppendLog:
         self._folder = SharedPath(spark, location)
 
     def exists(self) -> bool:
-        """Whether any load was stored to its end. One that failed leaves only an empty folder."""
-        return any((self._folder / f"{load}/_SUCCESS").exists() for load in self._folder.names())
+        return any(self.finished_loads())
+
+    def finished_loads(self) -> Iterator[str]:
+        """The loads that were stored to their end. One that failed leaves only an empty folder."""
+        loads = self._folder.names()
+        return (load for load in loads if (self._folder / f"{load}/_SUCCESS").exists())
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Store ``rows`` as this load, in place of any earlier try, and return them as stored."""
@@ -190,3 +201,25 @@ class AppendLog:
         reader = self.spark.read.option("recursiveFileLookup", True)
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
         return reader.parquet(f"{self._folder}/*")
+
+
+class DayLog:
+    """Like ``AppendLog``, but with each day's loads in a folder of that day."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._folder = SharedPath(spark, location)
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def append(self, rows: DataFrame, load_id: str, spread_by: Sequence[str]) -> None:
+        """Store ``rows`` in place of any earlier try. A busy day may be split by ``spread_by``."""
+        load = _gathered_by_day(rows, spread_by).withColumn("load", F.lit(load_id))
+        writer = load.write.option("partitionOverwriteMode", "dynamic").partitionBy(DAY, "load")
+        writer.parquet(str(self._folder), mode="overwrite")
+
+    def read_days(self, days: Collection[date | None], schema: StructType) -> DataFrame:
+        """All loads of ``days``. Other days aren't even listed."""
+        reader = self.spark.read.schema(schema).option("basePath", str(self._folder))
+        return reader.parquet(*_day_folders(self._folder, days)).select(*schema.names)

@@ -12,7 +12,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.upsert import accumulate, upsert_latest
 from tillroll.sources.raw import SALES_COLUMNS, as_first_delivery
 from tillroll.sources.scratch import materialize, scratch_scope
-from tillroll.sources.tables import DAY, AppendLog, Table, days_of, on_days
+from tillroll.sources.tables import DAY, AppendLog, DayLog, Table, days_of
 from tillroll.streaming.job import StreamJob
 
 
@@ -55,8 +55,9 @@ class CurrentFact(DeliveryJob):
 class ProductLifetimeTotals(DeliveryJob):
     """Each product's totals over the current sales, taking back those that corrections replace.
 
-    An append-only ledger keeps what every sale contributed. A batch looks up the entries with its
-    keys, and changes the totals by the difference that it makes to them.
+    An append-only ledger, split by day, keeps what every sale with a full key contributed; nothing
+    can replace the others. A batch looks up its keys in the days that it touches, and changes the
+    totals by the difference that it makes to them.
     """
 
     name = "product_lifetime_totals"
@@ -64,7 +65,7 @@ class ProductLifetimeTotals(DeliveryJob):
     def __init__(self, spark: SparkSession, warehouse: str):
         super().__init__(spark, warehouse)
         self.totals = Table(spark, self.location, cluster_by=["product_id"])
-        self.ledger = AppendLog(spark, f"{self.location}.ledger")
+        self.ledger = DayLog(spark, f"{self.location}.ledger")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return stage_sales(arriving, "batch_no").select(
@@ -75,15 +76,14 @@ class ProductLifetimeTotals(DeliveryJob):
         # Totals go first, so that the ledger never holds a batch whose difference is still open.
         if self.totals.needs(load_id):
             accumulate(self.totals, _by_product(self._signed(batch)), ["product_id"], load_id)
-        # Sorted by day, so that a lookup skips the row groups of other days.
-        self.ledger.append(batch.sortWithinPartitions(DAY), load_id)
+        self.ledger.append(batch.dropna(subset=SALE_KEY), load_id, ["transaction_id"])
 
     def _signed(self, batch: DataFrame) -> DataFrame:
         """Sales with a ``sign``: 1 if they begin to count with this batch, -1 if they cease to."""
         entries = batch.withColumn("is_new", F.lit(True))
         if self.ledger.exists():
             keys = materialize(batch.select(*SALE_KEY).distinct())
-            on_these_days = self.ledger.read(batch.schema).where(on_days(days_of(keys)))
+            on_these_days = self.ledger.read_days(days_of(keys), batch.schema)
             earlier = lookup(on_these_days, keys, SALE_KEY, "semi")
             entries = materialize(entries.union(earlier.withColumn("is_new", F.lit(False))))
 
