@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, bag, write_csv
 from tillroll.plans.ingest import Request, UnknownMode, ingest, ingest_all
+from tillroll.registry import QUERIES
 from tillroll.sources.csv_files import CsvExport
 from tillroll.sources.landing import LandingTable, RaggedExport, UnknownDataset
 from tillroll.sources.tables import AppendLog
@@ -150,7 +151,58 @@ def test_bad_calls_are_refused_before_anything_is_written(spark, warehouse, tmp_
 def test_later_requests_are_served_after_a_missing_export(spark, warehouse, tmp_path):
     source = write_csv(tmp_path / "in/a.csv", HEADER, "T1,1,1")
     requests = [Request(2, "Sales_Data", source), Request(1, "Sales_Data", f"{tmp_path}/nowhere")]
-    assert ingest_all(spark, warehouse, requests) == [
-        (1, "sales", "failed", 0, 0),
-        (2, "sales", "loaded", 1, 1),
-    ]
+    failed, loaded = ingest_all(spark, warehouse, requests)
+    assert failed[:-1] == (1, "sales", "failed", 0, 0) and "nowhere" in str(failed.cause)
+    assert loaded == (2, "sales", "loaded", 1, 1, None)
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_sales_batch_overwrite", "ingest_products_batch_overwrite", "files_to_warehouse"]
+)
+def test_a_failed_write_fails_the_query(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(CsvExport, "filled_field", lambda *_: F.raise_error("disk full"))
+    with pytest.raises(ExceptionGroup, match="were not landed") as raised:
+        QUERIES[name](spark, awkward_dir)
+    assert all("disk full" in str(cause) for cause in raised.value.exceptions)
+
+
+@pytest.mark.parametrize("source", ["in box", "in box/sales 1.csv"])
+def test_a_rewritten_file_is_landed_again_and_an_untouched_one_is_not(landed, tmp_path, source):
+    file, source = tmp_path / "in box/sales 1.csv", f"{tmp_path}/{source}"
+    for lines in ([], ["T1,1,1"], ["T2,1,1"], ["T2,1,1"]):
+        write_csv(file, HEADER, *lines)
+        assert landed.append(source) == len(lines)
+    assert landed.append(source) == 0
+    assert ids(landed) == ["T1", "T2", "T2"]
+
+
+def test_a_stopped_load_of_a_rewritten_file_is_made_once_by_the_next_call(
+    landed, tmp_path, monkeypatch
+):
+    write_csv(tmp_path / "in/untouched.csv", HEADER, "T0,1,1")
+    landed.append(inbox := write_csv(tmp_path / "in/a.csv", HEADER, "T1,1,1"))
+    write_csv(tmp_path / "in/a.csv", HEADER, "T2,1,1")
+    append = AppendLog.append
+
+    def stop_after_the_rows(*arguments):
+        append(*arguments)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(AppendLog, "append", stop_after_the_rows)
+        landed.append(inbox)
+    write_csv(tmp_path / "in/b.csv", HEADER, "T3,1,1")
+    assert [landed.append(inbox), landed.append(inbox)] == [2, 0]
+    assert ids(landed) == ["T0", "T1", "T2", "T3"]
+
+
+def test_files_without_a_header_add_few_columns_and_lose_no_field(landed, tmp_path):
+    for n in range(40):
+        write_csv(tmp_path / f"in/{n}.csv", f"a{n},b{n},{'c' * 200},z{n},z{n}", f"A{n},B{n},C,Y,Z{n}")
+    landed.load(f"{tmp_path}/in")
+    landed.append(f"{tmp_path}/in")
+    rows = landed.read().collect()
+    assert len(rows) == 80 and len(rows[0]) < 90
+    for row in rows:
+        fields = [value for value in row if isinstance(value, str)] + [*row.other_fields.values()]
+        assert sorted(field[0] for field in fields) == ["A", "B", "C", "Z"]

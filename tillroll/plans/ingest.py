@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -30,13 +31,17 @@ class Request(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """``status`` is ``loaded``, ``failed``, ``unknown_dataset`` or ``bad_mode``."""
+    """``status`` is ``loaded``, ``failed``, ``unknown_dataset`` or ``bad_mode``.
+
+    A failed request has the error as its ``cause``.
+    """
 
     request_id: int
     target_table: str | None
     status: str
     rows_loaded: int
     table_rows: int | None
+    cause: Exception | None = None
 
 
 def ingest(
@@ -45,7 +50,7 @@ def ingest(
     """Land the CSV export at ``source`` and return the number of rows written.
 
     Batch mode, the default, replaces the dataset's table. Realtime mode appends the files that are
-    new. A refused or failed call raises, and leaves the table as it was.
+    new or rewritten. A refused or failed call raises, and leaves the table as it was.
     """
     if mode not in (BATCH, REALTIME, None):
         raise UnknownMode(f"{mode!r} is neither {BATCH} nor {REALTIME}")
@@ -66,22 +71,34 @@ def ingest_all(spark: SparkSession, warehouse: str, requests: Iterable[Request])
         return [_serve(spark, warehouse, request) for request in queue]
 
     served = together(spark, *[partial(serve, queue) for queue in queues.values()])
-    return sorted(outcome for outcomes in served for outcome in outcomes)
+    return sorted(chain(*served), key=lambda outcome: outcome.request_id)
+
+
+def raise_job_failures(outcomes: Iterable[Outcome]) -> None:
+    """Raise if a request failed for any reason but a ragged line, which is the export's fault."""
+    broken = [
+        outcome
+        for outcome in outcomes
+        if outcome.cause is not None and not isinstance(outcome.cause, RaggedExport)
+    ]
+    if broken:
+        summary = f"requests {[outcome.request_id for outcome in broken]} were not landed"
+        raise ExceptionGroup(summary, [outcome.cause for outcome in broken])
 
 
 def _serve(spark: SparkSession, warehouse: str, request: Request) -> Outcome:
-    status, rows_loaded = "loaded", 0
+    status, rows_loaded, cause = "loaded", 0, None
     try:
         rows_loaded = ingest(spark, warehouse, request.dataset_name, request.source, request.mode)
     except (UnknownMode, UnknownDataset) as refusal:
         status = "bad_mode" if isinstance(refusal, UnknownMode) else "unknown_dataset"
         _log.warning("request %s was refused: %s", request.request_id, refusal)
     except (RaggedExport, PySparkException, Py4JJavaError) as failure:
-        status = "failed"
+        status, cause = "failed", failure
         _log.error("request %s failed: %s", request.request_id, failure)
 
     if request.dataset_name not in DATASETS:
         return Outcome(request.request_id, None, status, rows_loaded, None)
     table = LandingTable(spark, warehouse, request.dataset_name)
     table_rows = table.raw().count()
-    return Outcome(request.request_id, table.dataset.table, status, rows_loaded, table_rows)
+    return Outcome(request.request_id, table.dataset.table, status, rows_loaded, table_rows, cause)

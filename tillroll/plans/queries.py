@@ -6,20 +6,33 @@ Ingestion is driven by ``ingest_requests``, the log of calls, and ``feed_lines``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.audits.freshness import fact_freshness
+from tillroll.concurrency import together
+from tillroll.functions.measures import TOTAL_TYPE
 from tillroll.functions.parsing import parse_price, parse_quantity
+from tillroll.models.staging import stage_sales
 from tillroll.plans import profile
-from tillroll.plans.ingest import BATCH, REALTIME, Request, ingest, ingest_all
-from tillroll.plans.warehouse import build_from_landed, build_warehouse, control_totals
+from tillroll.plans.ingest import BATCH, REALTIME, Request, ingest, ingest_all, raise_job_failures
+from tillroll.plans.warehouse import (
+    build_from_landed,
+    build_warehouse,
+    control_totals,
+    open_warehouse,
+)
 from tillroll.profiling.rules import AS_OF
-from tillroll.sources.filesystem import SharedPath
+from tillroll.session import fresh_session
+from tillroll.sources.filesystem import OwnedFolder, SharedPath
 from tillroll.sources.landing import LandingTable
 from tillroll.sources.raw import read_raw
-from tillroll.sources.replay import export_folder, unpack_exports
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.replay import deliver_under_fixed_names, export_folder, unpack_exports
+from tillroll.sources.scratch import materialize, scratch_folder
 
 _OUTCOME_SCHEMA = (
     "request_id bigint, target_table string, status string, rows_loaded bigint, table_rows bigint"
 )
+_GROWTH_SCHEMA = (
+    f"request_id bigint, rows_loaded bigint, table_rows bigint, table_revenue {TOTAL_TYPE}"
+)
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +58,7 @@ def _unpack(calls: DataFrame, data_dir: str) -> tuple[str, list[Request]]:
 def _batch_loaded(spark: SparkSession, data_dir: str, dataset_name: str) -> DataFrame:
     _, requests = _unpack(_calls(spark, data_dir).where(_asks_for(dataset_name, BATCH)), data_dir)
     warehouse = scratch_folder(spark, "warehouse")
-    ingest_all(spark, warehouse, requests)
+    raise_job_failures(ingest_all(spark, warehouse, requests))
     return LandingTable(spark, warehouse, dataset_name).raw()
 
 
@@ -53,7 +66,7 @@ def ingest_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every logged ingestion call, and report what became of each."""
     _, requests = _unpack(_calls(spark, data_dir), data_dir)
     outcomes = ingest_all(spark, scratch_folder(spark, "warehouse"), requests)
-    return spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
+    return spark.createDataFrame([outcome[:-1] for outcome in outcomes], _OUTCOME_SCHEMA)
 
 
 def ingest_sales_batch_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +101,25 @@ def ingest_sales_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return LandingTable(spark, warehouse, "Sales_Data").raw()
 
 
+def ingest_rewritten_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the landed sales grow as each realtime export overwrites the files of the one before.
+
+    Ingestion is called twice for every export, and the second call finds nothing to do.
+    """
+    calls = _calls(spark, data_dir).where(_asks_for("Sales_Data", REALTIME))
+    _, requests = _unpack(calls, data_dir)
+    inbox = OwnedFolder(spark, f"{scratch_folder(spark, 'inbox')}/sales")
+    warehouse = scratch_folder(spark, "warehouse")
+    growth = []
+    for request in requests:
+        deliver_under_fixed_names(request.source, inbox, "sales")
+        added = sum(ingest(spark, warehouse, "Sales_Data", str(inbox), REALTIME) for _ in range(2))
+        landed = stage_sales(LandingTable(spark, warehouse, "Sales_Data").raw())
+        totals = landed.agg(F.count("*"), F.sum("total_amount")).first()
+        growth.append((request.request_id, added, *totals))
+    return spark.createDataFrame(growth, _GROWTH_SCHEMA)
+
+
 def seed_stores_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept store list from its first export, with blank and mistyped keys intact."""
     first = _calls(spark, data_dir).where(_asks_for("Store_Data")).orderBy("request_id").limit(1)
@@ -104,11 +136,32 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(build.raise_on_failure())
 
 
+def warehouse_reopen_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored fact lags behind what was landed since, as a new session sees it."""
+    warehouse = scratch_folder(spark, "warehouse")
+    datasets = ("Sales_Data", "Product_Data", "Store_Data")
+    sales, products, stores = [LandingTable(spark, warehouse, name) for name in datasets]
+    together(
+        spark,
+        lambda: sales.load_rows(read_raw(spark, data_dir, "raw_sales")),
+        lambda: products.load_rows(read_raw(spark, data_dir, "raw_products")),
+        lambda: stores.load_rows(read_raw(spark, data_dir, "raw_stores")),
+    )
+    build_from_landed(spark, warehouse, fact_only=True).raise_on_failure()
+    sales.append_rows(read_raw(spark, data_dir, "sales_increments"), "increments")
+    products.load_rows(read_raw(spark, data_dir, "raw_products_next"))
+
+    analyst = fresh_session(spark)
+    open_warehouse(analyst, warehouse)
+    views = map(analyst.table, ["stg_sales", "stg_products", "stg_stores", "fct_sales"])
+    return materialize(fact_freshness(*views), spark)
+
+
 def files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from CSV exports to the stored mart, and total the mart by day and region."""
     _, requests = _unpack(_calls(spark, data_dir), data_dir)
     warehouse = scratch_folder(spark, "warehouse")
-    ingest_all(spark, warehouse, requests)
+    raise_job_failures(ingest_all(spark, warehouse, requests))
     mart = build_from_landed(spark, warehouse).raise_on_failure().models["sales_metrics"]
     totals = ("total_transactions", "total_units", "total_revenue")
     return mart.groupBy("transaction_date", "region").agg(*[F.sum(n).alias(n) for n in totals])

@@ -37,3 +37,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     }
     builder = SparkSession.builder.appName("tillroll").master(f"local[{cores}]")
     return builder.config(map=merged).getOrCreate()
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but none of its views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -4,6 +4,8 @@ Files are read as lines, so a large one is split over many tasks like any text f
 lines has ``file_id``, ``line_no`` and ``line_text``; a file's lowest ``line_no`` is its header.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,26 @@ from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 from tillroll.streaming.runner import file_stream
 
+# What tells one writing of a file from the next.
+FILE_VERSION = ["file_id", "file_size", "modified_at"]
+OTHER_FIELDS = "other_fields"
+
 _UNNAMED = "unnamed"
+# These bound the headings that are collected and become columns of the plan.
+_MAX_FURTHER_COLUMNS = 64
+_MAX_COLUMN_NAME = 128
+
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a file, or of all files under a folder."""
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    return number_lines(_with_origin(text))
+def read_lines(spark: SparkSession, location: str, only: Collection[str] | None = None) -> DataFrame:
+    """The lines of a file, or of the files under a folder: all, or ``only`` those with these ids."""
+    # By default a scan is cut to fit the executors present, which come and go. Line numbers must
+    # mean the same in every pass over the lines, so the cut is fixed from here on.
+    if spark.conf.get(_MIN_SCAN_TASKS, None) is None:
+        spark.conf.set(_MIN_SCAN_TASKS, spark.sparkContext.defaultParallelism)
+    scanned = _with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=True))
+    return number_lines(scanned if only is None else scanned.where(F.col("file_id").isin(*only)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,10 +41,21 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_origin(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``FILE_VERSION`` of each file with content that is under ``location`` at this call."""
+    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    return files.select(*_file_version())
+
+
+def _file_version() -> list[Column]:
+    fields = ["file_path", "file_size", "file_modification_time"]
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, FILE_VERSION)]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value")
     return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
+        *_file_version(),
         F.col("_metadata.file_block_start").alias("block"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)
@@ -40,11 +66,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give lines straight from a scan a ``line_no`` that sorts in file order.
 
-    The numbers depend on how the scan is cut into tasks, which changes as executors come and go.
-    So they are drawn once and stored.
+    The scan must be cut into the same tasks whenever it runs, as that of a stream's batch is.
     """
     line_no = F.struct("block", F.monotonically_increasing_id().alias("serial"))
-    return materialize(scanned.select("file_id", line_no.alias("line_no"), "line_text"))
+    return scanned.select(*FILE_VERSION, line_no.alias("line_no"), "line_text")
 
 
 def file_headers(lines: DataFrame, *carried: str) -> DataFrame:
@@ -67,32 +92,28 @@ def file_headers(lines: DataFrame, *carried: str) -> DataFrame:
 class CsvExport:
     """The data lines of some CSV files, with their fields lined up by normalised heading.
 
-    ``columns`` holds the ``expected`` names followed by any other heading that occurs. ``records``
-    has a row for each data line, with ``file_id``, ``line_text``, ``field_count`` and
-    ``header_fields``; use ``field`` to get at its values.
+    ``columns`` holds the ``expected`` names, followed by the other headings that most files have.
+    Fields under any heading beyond those, as files without a header bring, are kept in the map of
+    ``other_fields``. ``records`` has a row for each data line, with ``file_id``, ``line_text``,
+    ``field_count`` and ``header_fields``; use ``field`` to get at its values. ``files`` has the
+    ``FILE_VERSION`` of every file.
     """
 
     def __init__(self, lines: DataFrame, expected: list[str]):
         named = F.transform("headings", lambda name: F.when(name == "", _UNNAMED).otherwise(name))
-        headers = materialize(file_headers(lines).withColumn("headings", named))
-        repeats = _most_repeats_in_a_header(headers)
-        self.columns = [*expected, *sorted(repeats.keys() - set(expected))]
-
-        places = {
-            name: [f"place_{number}_{nth}" for nth in range(repeats.get(name, 0))]
-            for number, name in enumerate(self.columns)
-        }
+        headers = materialize(file_headers(lines, *FILE_VERSION[1:]).withColumn("headings", named))
+        self._repeats, self._has_others = _column_headings(headers, expected)
+        self.columns = [*expected, *sorted(self._repeats.keys() - set(expected))]
+        self.files = headers.select(*FILE_VERSION)
+
+        self._places = {name: f"places_{number}" for number, name in enumerate(self._repeats)}
         layouts = headers.select(
             "file_id",
             "header_no",
             F.size("headings").alias("header_fields"),
-            *[
-                F.get(_places_from_the_end(name), nth).alias(place)
-                for name in self.columns
-                for nth, place in enumerate(places[name])
-            ],
+            *[_places_of(name).alias(column) for name, column in self._places.items()],
+            *(["headings"] if self._has_others else []),
         )
-        self._places = places
         self.records = (
             lookup(lines, layouts, "file_id", "inner")
             .where(F.col("line_no") > F.col("header_no"))
@@ -106,20 +127,51 @@ class CsvExport:
 
     def field(self, name: str) -> Column:
         """The last field paired with this heading; null if the header or the line has none."""
-        paired = [F.get("fields", F.col(place)) for place in self._places[name]]
-        return F.coalesce(*paired, F.lit(None).cast("string"))
+        if name not in self._places:
+            return F.lit(None).cast("string")
+        places = F.col(self._places[name])
+        if self._repeats[name] > 1:
+            places = F.filter(places, lambda place: place < F.col("field_count"))
+        return F.get("fields", F.array_max(places))
 
     def filled_field(self, name: str) -> Column:
         """Like ``field``, but null where it is empty."""
         return F.nullif(self.field(name), F.lit(""))
 
-
-def _most_repeats_in_a_header(headers: DataFrame) -> dict[str, int]:
-    layouts = headers.select("headings").distinct().withColumn("heading", F.explode("headings"))
-    repeats = F.size("headings") - F.size(F.array_remove("headings", F.col("heading")))
-    return dict(layouts.groupBy("heading").agg(F.max(repeats)).collect())
+    def other_fields(self) -> list[Column]:
+        """The map of fields by heading for what ``columns`` leaves out; nothing if that is all."""
+        if not self._has_others:
+            return []
+
+        def counts(entry: Column, place: Column) -> Column:
+            later = F.slice("headings", place + 2, F.col("field_count") - place - 1)
+            heading = entry["headings"]
+            return ~heading.isin(self.columns) & ~F.array_contains(later, heading)
+
+        paired = F.arrays_zip("headings", "fields")
+        entries = F.filter(F.slice(paired, 1, F.least("header_fields", "field_count")), counts)
+        return [F.map_from_entries(entries).alias(OTHER_FIELDS)]
+
+
+def _column_headings(headers: DataFrame, expected: list[str]) -> tuple[dict[str, int], bool]:
+    """The headings that get a column, with their most repeats in a header; and if any get none."""
+    heading = F.col("heading")
+    repeats = F.size("headings") - F.size(F.array_remove("headings", heading))
+    fit_name = (F.length(heading) <= _MAX_COLUMN_NAME) & (heading != OTHER_FIELDS)
+    room = len(expected) + _MAX_FURTHER_COLUMNS
+    found = (
+        headers.groupBy("headings")
+        .count()
+        .withColumn("heading", F.explode(F.array_distinct("headings")))
+        .groupBy(F.when(fit_name, heading).alias("heading"))
+        .agg(F.max(repeats).alias("repeats"), F.sum("count").alias("files"))
+        .orderBy(heading.isin(expected).desc_nulls_last(), F.desc("files"), heading)
+        .take(room + 1)
+    )
+    columns = {row.heading: row.repeats for row in found[:room] if row.heading is not None}
+    return columns, len(found) > len(columns)
 
 
-def _places_from_the_end(name: str) -> Column:
+def _places_of(name: str) -> Column:
     matches = F.transform("headings", lambda heading, place: F.when(heading == name, place))
-    return F.reverse(F.array_compact(matches))
+    return F.array_compact(matches)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import FRACTIONAL, WHOLE, field_kind
-from tillroll.sources.csv_files import CsvExport, number_lines, read_lines, stream_lines
+from tillroll.sources.csv_files import (
+    FILE_VERSION,
+    CsvExport,
+    list_files,
+    number_lines,
+    read_lines,
+    stream_lines,
+)
+from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.raw import PRODUCT_COLUMNS, SALES_COLUMNS, STORE_COLUMNS
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.tables import AppendLog, Table
@@ -79,7 +87,7 @@ class LandingTable:
                 export.filled_field(name).cast(types.get(name, "string")).alias(name)
                 for name in export.columns
             ]
-            self._loaded.replace(export.filled_records().select(*typed))
+            self._loaded.replace(export.filled_records().select(*typed, *export.other_fields()))
         return row_count
 
     def seed(self, source: str) -> None:
@@ -90,28 +98,51 @@ class LandingTable:
                 F.when(F.trim(export.field(name)) != "", export.field(name)).alias(name)
                 for name in export.columns
             ]
-            self._loaded.replace(export.filled_records().select(*values))
+            self._loaded.replace(export.filled_records().select(*values, *export.other_fields()))
 
     def append(self, source: str, files_per_batch: int | None = None) -> int:
-        """Stream the files under ``source`` that weren't landed yet, and return the rows added.
+        """Append the files under ``source`` that are new or rewritten; return the rows added.
 
-        Every data line becomes a row of text, an empty line a row of nulls. Each file is landed
-        exactly once, however often this is stopped or called.
+        Every data line becomes a row of text, an empty line a row of nulls. Each writing of a file
+        is landed exactly once, however often this is stopped or called. A stream brings the new
+        names. It is blind to the others, so their size and time are held against those landed.
         """
         self._loaded.claim()
         self._loaded.recover()
+        source_key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()
+        checkpoint = SharedPath(self.spark, f"{self._checkpoints}/{source_key}")
+        landed_files = AppendLog(self.spark, f"{checkpoint}.files")
         added = []
 
-        def land(batch: DataFrame, load_id: str) -> None:
-            export = CsvExport(number_lines(batch), self.dataset.columns)
+        def land(lines: DataFrame, load_id: str) -> None:
+            export = CsvExport(lines, self.dataset.columns)
             values = [export.field(name).alias(name) for name in export.columns]
-            added.append(self._appended.append(export.records.select(*values), load_id).count())
-
-        source_key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()
-        lines = stream_lines(self.spark, source, files_per_batch)
-        run_stream(lines, f"{self._checkpoints}/{source_key}", land)
+            rows = export.records.select(*values, *export.other_fields())
+            added.append(self._appended.append(rows, load_id).count())
+            landed_files.append(export.files, load_id)
+
+        # Listed before the stream looks, so that a file which arrives meanwhile is the stream's.
+        present = list_files(self.spark, source) if checkpoint.exists() else None
+        arriving = stream_lines(self.spark, source, files_per_batch)
+        run_stream(arriving, str(checkpoint), lambda batch, name: land(number_lines(batch), name))
+        if present is not None and (rewritten := _not_landed(present, landed_files)):
+            # Until its files are recorded, a load that stopped is made again under the same id.
+            prefix = f"{source_key}-rewritten-"
+            done = sum(load.startswith(prefix) for load in landed_files.finished_loads())
+            with scratch_scope():
+                land(read_lines(self.spark, source, only=rewritten), f"{prefix}{done}")
         return sum(added)
 
+    def load_rows(self, rows: DataFrame) -> None:
+        """Replace the table with raw rows that come from a table instead of files."""
+        self._loaded.replace(rows.select(*self.dataset.columns))
+
+    def append_rows(self, rows: DataFrame, load_id: str) -> None:
+        """Append raw rows that come from a table. The same ``load_id`` is landed once."""
+        self._loaded.claim()
+        self._loaded.recover()
+        self._appended.append(_as_text(rows.select(*self.dataset.columns)), load_id)
+
     def read(self) -> DataFrame:
         """All columns that were landed: with their detected types, or as text after an append."""
         if not self._appended.exists():
@@ -143,6 +174,13 @@ class LandingTable:
         return "string"
 
 
+def _not_landed(present: DataFrame, landed_files: AppendLog) -> list[str]:
+    """The ids of some of the files that Spark has just listed, and so holds in memory anyway."""
+    if landed_files.exists():
+        present = present.join(landed_files.read(present.schema), FILE_VERSION, "anti")
+    return [file.file_id for file in present.collect()]
+
+
 def _inspect(export: CsvExport, columns: list[str]) -> Row:
     """In one pass: the rows, the ragged ones, a file with one, and each column's widest shape."""
     is_ragged = F.col("field_count") != F.col("header_fields")
@@ -163,5 +201,6 @@ def _inspect(export: CsvExport, columns: list[str]) -> Row:
 def _as_text(rows: DataFrame) -> DataFrame:
     # Headings may hold dots and backticks, so columns are addressed by place and not by name.
     by_place = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
-    as_text = by_place.select(*[F.col(name).cast("string") for name in by_place.columns])
+    plain = [name for name, kind in by_place.dtypes if not kind.startswith("map<")]
+    as_text = by_place.withColumns({name: F.col(name).cast("string") for name in plain})
     return as_text.toDF(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.settings import rows_per_task
-from tillroll.sources.filesystem import SharedPath
+from tillroll.sources.filesystem import OwnedFolder, SharedPath
 from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.streaming.runner import arriving_files
 
@@ -53,6 +53,22 @@ def export_folder(exports: str, request_id: int) -> str:
     return f"{exports}/request_id={request_id}"
 
 
+def deliver_under_fixed_names(export: str, inbox: OwnedFolder, stem: str) -> None:
+    """Move an unpacked export's files, in order, to ``<stem>_1.csv``, ``<stem>_2.csv`` and so on.
+
+    Further parts of a long file go beside its first, as ``<stem>_1.1.csv``.
+    """
+    folder = SharedPath(inbox.spark, export)
+    parts = [name.removeprefix("file=").rpartition("-") for name in folder.names()]
+    file_ids = sorted({file_id for file_id, _, _ in parts}, key=int)
+    numbers = {file_id: number for number, file_id in enumerate(file_ids, start=1)}
+    for file_id, _, part in parts:
+        own = folder / f"file={file_id}-{part}"
+        (written,) = own.names()
+        suffix = "csv" if part == "0" else f"{part}.csv"
+        inbox.receive(own / written, f"{stem}_{numbers[file_id]}.{suffix}")
+
+
 def replay(rows: DataFrame, schema: str, waves: int = 2) -> Iterator[DataFrame]:
     """Deliver all ``rows`` to a new inbox in waves, and yield the inbox's stream after each.
 
