@@ -4,12 +4,14 @@ import random
 import statistics
 from collections import defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
 from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, raw_sales, sale
 from tillroll.models.inputs import Inputs
 from tillroll.models.staging import stage_sales
+from tillroll.operators import clipping
 from tillroll.reports.pricing import normal_price_bands
 from tillroll.reports.queries import price_outlier_clipping
 
@@ -40,6 +42,7 @@ def test_hard_cases_in_one_task_and_spread_out(any_session):
     prices = {
         "several passes": [*usual, "90", "900", "90000"],
         "exactly three deviations out": ["10"] * 17 + ["7", "13"],
+        "exactly three out after a pass": ["10"] * 17 + ["7", "13", "500"],
         "huge": [f"9999999999999{n:03}.01" for n in range(20)] + ["1"],
         "lone": ["5", "0", "-1", None],
         "constant": ["0.10"] * 30,
@@ -51,6 +54,13 @@ def test_hard_cases_in_one_task_and_spread_out(any_session):
     assert_same_rows(normal_price_bands(sales).collect(), brute_force(sales))
 
 
+def test_only_products_that_drop_a_price_reach_python(spark, small_dir, monkeypatch):
+    in_tasks = Mock(side_effect=clipping._clip_in_tasks)
+    monkeypatch.setattr(clipping, "_clip_in_tasks", in_tasks)
+    clipped = {row.product_id for row in price_outlier_clipping(spark, small_dir).collect() if row.rounds}
+    assert clipped and {row.product_id for row in in_tasks.call_args.args[0].collect()} == clipped
+
+
 def test_sample_tables(spark, small_dir):
     expected = brute_force(Inputs(spark, small_dir).sales())
     assert_same_rows(price_outlier_clipping(spark, small_dir).collect(), expected)

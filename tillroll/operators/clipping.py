@@ -1,19 +1,19 @@
 """Sigma clipping: drop each group's extreme values again and again until none is left.
 
-Values are whole numbers, and all comparisons are made in integers, since a value exactly three
-deviations out must stay. Groups with a bounded number of distinct values, which is nearly all, run
-every pass inside one task. Larger ones stay spread out and take a Spark aggregation for each pass.
+Values are whole numbers, and one exactly three deviations out must stay, so every close call is
+made in integers. A Spark aggregation settles the groups that drop nothing. The others run all their
+passes on arrays inside one task, many groups at a time. A group with too many distinct values for
+that stays spread out, and takes another aggregation for each pass.
 """
 
 import math
 import sys
-from bisect import bisect_left, bisect_right
 from functools import reduce
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _RESULT = "rounds int, all_rows bigint, kept_rows bigint, mean double, low bigint, high bigint"
 # Squares of 18-digit values overflow Spark's decimals, so values are squared in two halves.
 _HALF = 10**9
+# A value whose squared deviation is this close to the limit is not judged in floating point.
+_CLOSE_CALL = 1e-7
 
 
 def sigma_clip(histogram: DataFrame, group: str, sigmas: int = 3) -> DataFrame:
@@ -35,18 +37,53 @@ def sigma_clip(histogram: DataFrame, group: str, sigmas: int = 3) -> DataFrame:
     kept. The result has, for each group, the ``rounds`` that dropped something, ``all_rows`` and
     ``kept_rows``, and the ``mean``, ``low`` and ``high`` of what is kept.
     """
-    sizes = histogram.groupBy(group).agg(
-        F.count("*").alias("size"),
-        F.sum("row_count").alias("all_rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    value, rows = F.col("value").cast("decimal(19,0)"), F.col("row_count")
+    groups = materialize(
+        histogram.groupBy(group)
+        .agg(
+            F.count("*").alias("size"),
+            F.sum(rows).alias("all_rows"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum(value * rows).alias("total"),
+            F.sum(F.when(value < _HALF, value * value * rows)).alias("squares"),
+        )
+        .withColumn("settled", _drops_nothing(sigmas))
     )
+    results = [
+        groups.where("settled").select(
+            group,
+            F.lit(0).alias("rounds"),
+            "all_rows",
+            F.col("all_rows").alias("kept_rows"),
+            (F.col("total").cast("double") / F.col("all_rows")).alias("mean"),
+            "low",
+            "high",
+        )
+    ]
     is_large = F.col("size") > rows_per_task(histogram.sparkSession)
-    large = materialize(sizes.where(is_large).drop("size"))
-    if large.isEmpty():
-        return _clip_in_tasks(histogram, group, sigmas)
-    small = _clip_in_tasks(lookup(histogram, large.select(group), group, "anti"), group, sigmas)
-    return reduce(DataFrame.unionByName, _clip_in_passes(histogram, large, group, sigmas), small)
+    small, large = [
+        groups.where(~F.col("settled") & sized).select(group, "all_rows", "low", "high")
+        for sized in (~is_large, is_large)
+    ]
+    results.append(_clip_in_tasks(lookup(histogram, small, group, "semi"), group, sigmas))
+    if not large.isEmpty():
+        own = materialize(lookup(histogram, large, group, "semi"))
+        results += _clip_in_passes(own, large, group, sigmas)
+    return reduce(DataFrame.unionByName, results)
+
+
+def _drops_nothing(sigmas: int) -> Column:
+    """Whether a group's extremes lie within its band; false if decimals are too short to tell."""
+    rows, total = F.col("all_rows").cast("decimal(19,0)"), F.col("total")
+
+    def product(*factors: Column) -> Column:
+        return reduce(F.try_multiply, factors)
+
+    furthest = F.greatest(rows * F.col("high") - total, total - rows * F.col("low"))
+    spread = product(rows, F.col("squares")) - product(total, total)
+    inside = product(furthest, furthest, rows - 1) <= product(spread, rows, F.lit(sigmas**2))
+    return (F.col("high") < _HALF) & F.coalesce(inside, F.lit(False))
 
 
 def _band(rows: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
@@ -55,33 +92,46 @@ def _band(rows: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
     return -((reach - total) // rows), (total + reach) // rows
 
 
-def _clip(values: list[int], counts: list[int], sigmas: int) -> dict:
-    """Clip one group's sorted values. Running sums make a pass cost two binary searches."""
-    sums = [
-        [0, *accumulate(count * value**power for value, count in zip(values, counts))]
-        for power in range(3)
-    ]
-    start, end, rounds = 0, len(values), 0
-    while True:
-        rows, total, squares = [running[end] - running[start] for running in sums]
-        low, high = _band(rows, total, squares, sigmas)
-        kept = bisect_left(values, low, start, end), bisect_right(values, high, start, end)
-        if kept == (start, end):
-            return {
-                "rounds": rounds,
-                "all_rows": sums[0][-1],
-                "kept_rows": rows,
-                "mean": total / rows,
-                "low": values[start],
-                "high": values[end - 1],
-            }
-        (start, end), rounds = kept, rounds + 1
+def _clip(values: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sigmas: int) -> list:
+    """The columns of ``_RESULT`` for consecutive groups of sorted values, ``sizes`` in each."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    all_rows = np.add.reduceat(counts, np.cumsum(sizes) - sizes)
+    rounds, mean = np.zeros(len(sizes), np.int32), np.zeros(len(sizes))
+    kept_rows, low, high = np.zeros((3, len(sizes)), np.int64)
+    while len(values):
+        active, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
+        rows = kept_rows[active] = np.add.reduceat(counts, starts)
+        low[active], high[active] = values[starts], values[starts + sizes - 1]
+        above_low = (values - low[owners]).astype(float)
+        centre = np.add.reduceat(above_low * counts, starts) / rows
+        mean[active] = low[active] + centre
+        squared = (above_low - np.repeat(centre, sizes)) ** 2
+        variance = np.add.reduceat(squared * counts, starts) / np.maximum(rows - 1, 1)
+        limit = np.repeat(sigmas**2 * variance, sizes)
+        dropped = squared > limit
+
+        for close in np.flatnonzero(
+            np.logical_or.reduceat(np.abs(squared - limit) < _CLOSE_CALL * limit, starts)
+        ):
+            own = slice(starts[close], starts[close] + sizes[close])
+            exact, weights = values[own].astype(object), counts[own].astype(object)
+            lowest, highest = _band(*[weights @ exact**power for power in range(3)], sigmas)
+            dropped[own] = (exact < lowest) | (exact > highest)
+
+        goes_on = np.logical_or.reduceat(dropped, starts)
+        rounds[active] += goes_on
+        remaining = np.repeat(goes_on, sizes) & ~dropped
+        values, counts, owners = values[remaining], counts[remaining], owners[remaining]
+    return [rounds, all_rows, kept_rows, mean, low, high]
 
 
 def _clip_in_tasks(histogram: DataFrame, group: str, sigmas: int) -> DataFrame:
     @F.arrow_udf(_RESULT)
     def clip(values: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array([_clip(v.as_py(), c.as_py(), sigmas) for v, c in zip(values, counts)])
+        flat = [part.to_numpy() for part in (values.flatten(), counts.flatten())]
+        columns = _clip(*flat, values.value_lengths().to_numpy(), sigmas)
+        names = [field.split()[0] for field in _RESULT.split(", ")]
+        return pa.StructArray.from_arrays(columns, names)
 
     entries = F.sort_array(F.collect_list(F.struct("value", "row_count"))).alias("entries")
     gathered = histogram.groupBy(group).agg(entries)
