@@ -127,6 +127,11 @@ def category_days(fact: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("store_id").alias("stores"),
     )
+    return category_figures(grouped)
+
+
+def category_figures(grouped: DataFrame) -> DataFrame:
+    """Finish category days from their ``VOLUME_TOTALS``, ``products`` and ``stores``."""
     day_revenue = F.sum("total_revenue").over(Window.partitionBy(DAY))
     return grouped.select(
         DAY,
