@@ -7,7 +7,7 @@ from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import parse_price, parse_quantity
 from tillroll.models.dimensions import with_category
 from tillroll.operators.isolation_forest import IsolationForest
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import fits_broadcast, lookup
 from tillroll.operators.quantiles import interpolated_quantile
 from tillroll.sources.scratch import materialize
 
@@ -41,9 +41,17 @@ def score_points(
 def score_sales(
     raw_sales: DataFrame, forest: IsolationForest = FOREST, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """Every sale, with all its columns, scored and labelled against the whole chain."""
-    points = score_points(raw_sales, forest, contamination).drop("row_count")
-    return lookup(with_features(raw_sales), points, FEATURES)
+    """Every sale, with all its columns, scored and labelled against the whole chain.
+
+    The sales are never shuffled. They look their score up if the distinct points measure small
+    enough to broadcast, and otherwise walk the forest themselves.
+    """
+    model, points = _model_and_points(raw_sales, forest, contamination)
+    scores = points.select(*FEATURES, "anomaly_score")
+    if not fits_broadcast(scores):
+        return apply_model(raw_sales, model).drop("threshold")
+    scored = with_features(raw_sales).join(F.broadcast(scores), FEATURES, "left")
+    return _labelled_by(scored.select(*raw_sales.columns, "anomaly_score"), model).drop("threshold")
 
 
 def score_sales_by_category(
@@ -68,19 +76,28 @@ def train_model(
     raw_sales: DataFrame, forest: IsolationForest = FOREST, contamination: float = CONTAMINATION
 ) -> DataFrame:
     """The chain's forest and its ``threshold`` as one row to store; no row without sales."""
+    return _model_and_points(raw_sales, forest, contamination)[0]
+
+
+def apply_model(raw_sales: DataFrame, model: DataFrame) -> DataFrame:
+    """Score and label sales, in batch or as a stream, with a model from ``train_model``."""
+    scored = with_features(raw_sales).withColumn("anomaly_score", FOREST.scorer(model))
+    return _labelled_by(scored, model)
+
+
+def _model_and_points(
+    raw_sales: DataFrame, forest: IsolationForest, contamination: float
+) -> tuple[DataFrame, DataFrame]:
     points = forest.points(_as_one_group(raw_sales), _CHAIN)
     fitted = materialize(forest.fit(points, _CHAIN))
     scored = materialize(forest.score(points, fitted, _CHAIN))
-    return fitted.join(_thresholds(scored, _CHAIN, contamination), _CHAIN).drop(_CHAIN, "shards")
+    model = fitted.join(_thresholds(scored, _CHAIN, contamination), _CHAIN).drop(_CHAIN, "shards")
+    return model, scored
 
 
-def apply_model(raw_sales: DataFrame, model: DataFrame) -> DataFrame:
-    """Score and label sales, in batch or as a stream, with a model from ``train_model``."""
-    threshold = model.agg(F.max("threshold")).first()[0]
-    scored = with_features(raw_sales).withColumns(
-        {"anomaly_score": FOREST.scorer(model), "threshold": F.lit(threshold).cast("double")}
-    )
-    return scored.withColumn("anomaly_label", _label())
+def _labelled_by(scored: DataFrame, model: DataFrame) -> DataFrame:
+    threshold = F.lit(model.agg(F.max("threshold")).first()[0]).cast("double")
+    return scored.withColumn("threshold", threshold).withColumn("anomaly_label", _label())
 
 
 def _as_one_group(raw_sales: DataFrame) -> DataFrame:
