@@ -1,13 +1,14 @@
 """Faults at the tills that no single row shows: lost or doubled days, and misplaced points."""
 
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import PRICE_TYPE, is_filled, line_amount
-from tillroll.models.dimensions import store_calendar
+from tillroll.models.trading import trading_days
 from tillroll.operators.joins import lookup
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.sources.scratch import materialize
@@ -16,41 +17,95 @@ from tillroll.sources.tables import DAY
 # A day's count is suspect if it is off by this factor and by this many Poisson deviations.
 VOLUME_FACTOR = 1.5
 VOLUME_DEVIATIONS = 4
+# The chain's day is held against the same weekday of so many weeks before and after.
+NEARBY_WEEKS = 3
 
 # A price between these multiples of its product's median was keyed without its decimal point.
 LOST_POINT_RANGE = (50, 200)
 
 
 def check_store_volumes(
-    sales: DataFrame, stores: DataFrame, first_day: date, last_day: date
+    sales: DataFrame, stores: DataFrame, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """Each listed store's transactions on every day of a period, against what it should have had.
+    """Each listed store's transactions on every trading day, against what it should have had.
 
-    A store is expected to take its usual share of the chain's day, so weekends and holidays raise
-    no alarm. ``status`` is ``missing``, ``low``, ``high`` or ``normal``.
+    The trading days are told from the sales, unless both ends of a period are given. A store should
+    take its usual share of the chain's day, and the chain should do about what it does on the same
+    weekday of nearby weeks. ``status`` is the first that applies of:
+
+    - ``chain_missing``: no listed store has a sale that day.
+    - ``missing``, ``low``, ``high``: the store is out of step with the chain.
+    - ``chain_low``, ``chain_high``: the whole chain is off, by a faulty export or a special day.
+    - ``idle``: no sales, as can happen by chance to so quiet a store.
+    - ``normal``.
+
+    All other sales are counted too, by store and day, as ``unlisted_store`` or ``stray_date``.
     """
-    counted = sales.groupBy("store_id", F.col(DAY).alias("calendar_date")).count()
-    days = (
-        store_calendar(stores, first_day, last_day)
-        .join(counted, ["store_id", "calendar_date"], "left")
-        .select("store_id", "calendar_date", or_zero("count").alias("transactions"))
+    counts = materialize(sales.groupBy("store_id", DAY).count())
+    if first_day and last_day:
+        calendar = F.sequence(F.lit(first_day), F.lit(last_day))
+    else:
+        calendar = F.from_json(F.lit(json.dumps(trading_days(counts), default=str)), "array<date>")
+    keys = ["store_id", "calendar_date"]
+    counted = counts.toDF(*keys, "transactions")
+    listed = stores.select("store_id").dropna().distinct()
+    days = materialize(
+        listed.withColumn("calendar_date", F.explode(calendar))
+        .join(counted, keys, "left")
+        .fillna(0, ["transactions"])
+    )
+    others = (
+        counted.join(days, keys, "anti")
+        .join(listed.withColumn("status", F.lit("stray_date")), "store_id", "left")
+        .fillna("unlisted_store", ["status"])
+    )
+
+    # This window holds one row for each day.
+    of_store = Window.partitionBy("store_id")
+    actual, chain = F.col("transactions"), F.col("chain_transactions")
+    share = F.try_divide(F.sum(actual).over(of_store), F.sum(chain).over(of_store))
+    status = F.coalesce(
+        F.when(chain == 0, "chain_missing"),
+        _fault(actual, F.col("expected_transactions")),
+        F.concat(F.lit("chain_"), _fault(chain, F.col("usual_chain_transactions"))),
+        F.when(actual == 0, "idle").otherwise("normal"),
+    )
+    return (
+        days.join(_chain_days(days), "calendar_date")
+        .withColumn("expected_transactions", or_zero(share * chain))
+        .select(*days.columns, "expected_transactions", chain, "usual_chain_transactions")
+        .withColumn("status", status)
+        .unionByName(others, allowMissingColumns=True)
+    )
+
+
+def _chain_days(days: DataFrame) -> DataFrame:
+    """The chain's transactions, and their median on that weekday nearby, or else on all days."""
+    number = F.unix_date("calendar_date")
+    weekday = Window.partitionBy(F.dayofweek("calendar_date")).orderBy(number)
+    reach = 7 * NEARBY_WEEKS
+    sides = [weekday.rangeBetween(-reach, -1), weekday.rangeBetween(1, reach)]
+    nearby = F.sort_array(F.concat(*[F.collect_list("chain").over(side) for side in sides]))
+    middles = [F.get("nearby", F.shiftright(F.size("nearby") - less, 1)) for less in (0, 1)]
+    overall = F.median("chain").over(Window.partitionBy())
+    usual = F.coalesce((middles[0] + middles[1]) / 2, overall)
+    return (
+        days.groupBy("calendar_date")
+        .agg(F.sum("transactions").alias("chain"))
+        .withColumn("nearby", nearby)
+        .select("calendar_date", "chain", usual)
+        .toDF("calendar_date", "chain_transactions", "usual_chain_transactions")
     )
-    # These windows hold one row for each listed store, or for each day of the period.
-    of_day, of_store = Window.partitionBy("calendar_date"), Window.partitionBy("store_id")
-    actual, expected = F.col("transactions"), F.col("expected_transactions")
-    share = F.try_divide(F.sum(actual).over(of_store), F.sum("chain").over(of_store))
+
+
+def _fault(actual: Column, expected: Column) -> Column:
+    """``missing``, ``low`` or ``high`` where a count is further off than chance, else null."""
     is_chance = F.abs(actual - expected) <= VOLUME_DEVIATIONS * F.sqrt(F.greatest(actual, expected))
-    status = (
-        F.when(is_chance, "normal")
+    return (
+        F.when(is_chance, None)
         .when(actual == 0, "missing")
         .when(actual * VOLUME_FACTOR < expected, "low")
         .when(actual > expected * VOLUME_FACTOR, "high")
-        .otherwise("normal")
-    )
-    return (
-        days.withColumn("chain", F.sum(actual).over(of_day))
-        .withColumn("expected_transactions", or_zero(share * F.col("chain")))
-        .select(*days.columns, expected, status.alias("status"))
     )
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import transaction_month
-from tillroll.functions.measures import TOTAL_TYPE, percent, sum_or_zero
+from tillroll.functions.measures import TOTAL_TYPE, or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import is_filled
 from tillroll.models.dimensions import with_category
+from tillroll.models.trading import trading_days
 from tillroll.reports.revenue import MONTH
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import DAY, on_days
 
 
 def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -15,15 +18,23 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     Products that sold in one month only count as ``entering`` or ``leaving``. For the others, the
     change in units at last month's mean price, cut to whole cents, is volume, and the rest is
-    price. Only dated sales with a quantity and price above zero count.
+    price. Those steps cover sales with a quantity and price above zero; the change in all other
+    amounts is ``returns``. A category that stops selling has a row that leads it to zero, unless
+    that month lies beyond the last of the sales. Undated sales belong to no month.
     """
-    sound = sales.where("quantity_sold > 0 and price_per_unit > 0")
+    is_sound = F.coalesce(F.expr("quantity_sold > 0 and price_per_unit > 0"), F.lit(False))
     product = ["product_category", "product_id"]
-    monthly = (
-        with_category(sound, products)
+    measures = {
+        "units": F.when(is_sound, F.col("quantity_sold")),
+        "revenue": F.when(is_sound, F.col("total_amount")),
+        "returns": F.when(~is_sound, F.col("total_amount")),
+    }
+    monthly = materialize(
+        with_category(sales, products)
         .groupBy(*product, transaction_month())
-        .agg(F.sum("quantity_sold").alias("units"), F.sum("total_amount").alias("revenue"))
+        .agg(*[F.sum(value).alias(name) for name, value in measures.items()])
     )
+    last_month = F.lit(monthly.agg(F.max(MONTH)).first()[0])
 
     def of_month(months_ago: int, name: str) -> Column:
         return F.sum(F.when(F.col("months_ago") == months_ago, F.col(name)))
@@ -32,47 +43,56 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
         monthly.withColumn("months_ago", F.explode(F.lit([0, 1])))
         .groupBy(*product, F.add_months(MONTH, "months_ago").alias(MONTH))
         .agg(
-            *[of_month(0, name).alias(name) for name in ("units", "revenue")],
-            *[of_month(1, name).alias(f"old_{name}") for name in ("units", "revenue")],
+            *[of_month(0, name).alias(name) for name in measures],
+            *[of_month(1, name).alias(f"old_{name}") for name in measures],
         )
+        .where(F.col(MONTH) <= last_month)
     )
     # Taking off the remainder first keeps the division exact, however large the numbers are.
     scaled = (F.col("old_revenue") * 100).cast("decimal(38,0)") * F.expr("units - old_units")
     volume = ((scaled - scaled % F.col("old_units")) / F.col("old_units") / 100).cast(TOTAL_TYPE)
-    return (
-        paired.groupBy("product_category", MONTH)
-        .agg(
-            sum_or_zero("old_revenue").alias("previous_revenue"),
-            sum_or_zero(volume).alias("volume_effect"),
-            sum_or_zero(F.col("revenue") - F.col("old_revenue") - volume).alias("price_effect"),
-            sum_or_zero("revenue", F.isnull("old_revenue")).alias("entering_effect"),
-            sum_or_zero(-F.col("old_revenue"), F.isnull("revenue")).alias("leaving_effect"),
-            F.sum("revenue").alias("total_revenue"),
-        )
-        .dropna(subset=[MONTH, "total_revenue"])
+    return paired.groupBy("product_category", MONTH).agg(
+        (sum_or_zero("old_revenue") + sum_or_zero("old_returns")).alias("previous_revenue"),
+        sum_or_zero(volume).alias("volume_effect"),
+        sum_or_zero(F.col("revenue") - F.col("old_revenue") - volume).alias("price_effect"),
+        sum_or_zero("revenue", F.isnull("old_revenue")).alias("entering_effect"),
+        sum_or_zero(-F.col("old_revenue"), F.isnull("revenue")).alias("leaving_effect"),
+        (sum_or_zero("returns") - sum_or_zero("old_returns")).alias("returns_effect"),
+        (sum_or_zero("revenue") + sum_or_zero("returns")).alias("total_revenue"),
     )
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Group named customers by the month of their first purchase, and follow each group monthly."""
+    """Group named customers by the month of their first purchase, and follow each group monthly.
+
+    A group has a row for every month up to the last of trading, also if nobody came back. A date
+    outside the trading periods is a keying error, and counts as little as a missing one.
+    """
+    trading = trading_days(sales.groupBy(DAY).count())
     visits = (
-        sales.where(is_filled("customer_id"))
+        sales.where(is_filled("customer_id") & on_days(trading))
         .groupBy("customer_id", transaction_month())
         .agg(F.sum("total_amount").alias("revenue"))
     )
-    # Both windows hold one row a month, even for the walk-in id.
-    cohorts = (
+    # This window holds one row a month, even for the walk-in id.
+    cohorts = materialize(
         visits.withColumn("cohort_month", F.min(MONTH).over(Window.partitionBy("customer_id")))
-        .where(F.isnotnull(MONTH))
-        .groupBy("cohort_month", F.months_between(MONTH, "cohort_month").cast("int").alias("age"))
-        .agg(F.count("*").alias("active_customers"), sum_or_zero("revenue").alias("total_revenue"))
+        .groupBy("cohort_month", _months_since_joining(F.col(MONTH)).alias("months_since"))
+        .agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
     )
-    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return cohorts.select(
+    last_month = F.trunc(F.lit(max(trading, default=None)), "month")
+    every_month = cohorts.where("months_since = 0").select(
         "cohort_month",
-        F.col("age").alias("months_since"),
-        size.alias("cohort_size"),
-        "active_customers",
-        percent("active_customers", size).alias("retention_pct"),
-        "total_revenue",
+        F.explode(F.sequence(F.lit(0), _months_since_joining(last_month))).alias("months_since"),
+        F.col("active").alias("cohort_size"),
     )
+    return every_month.join(cohorts, ["cohort_month", "months_since"], "left").select(
+        *every_month.columns,
+        or_zero("active").alias("active_customers"),
+        percent(or_zero("active"), "cohort_size").alias("retention_pct"),
+        or_zero("revenue").alias("total_revenue"),
+    )
+
+
+def _months_since_joining(month: Column) -> Column:
+    return F.months_between(month, "cohort_month").cast("int")
