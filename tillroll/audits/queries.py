@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.audits import catalogue, deliveries, duplicates, feeds, keys, tills
-from tillroll.models.inputs import SEASON_END, SEASON_START, Inputs
+from tillroll.audits import catalogue, deliveries, duplicates, feeds, keys, missing_prices, tills
+from tillroll.models.inputs import Inputs
 from tillroll.sources.raw import read_raw, with_deliveries
 
 
@@ -90,7 +90,7 @@ def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_volume_check(
-    spark: SparkSession, data_dir: str, first_day: date = SEASON_START, last_day: date = SEASON_END
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Every store's day against its expected transactions, to find lost and doubled exports."""
     inputs = Inputs(spark, data_dir)
@@ -100,3 +100,9 @@ def store_volume_check(
 def price_keying_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose price lost its decimal point, and the revenue that each overstates."""
     return tills.lost_decimal_points(Inputs(spark, data_dir).sales())
+
+
+def missing_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales without a readable price, each with an estimate from sales or the catalogue."""
+    inputs = Inputs(spark, data_dir)
+    return missing_prices.estimate_missing_prices(inputs.sales(), inputs.products())

@@ -11,13 +11,14 @@ def product_history_table(spark: SparkSession, warehouse: str) -> Table:
     return Table(spark, f"{warehouse}/dim_products_history", cluster_by=["product_id"])
 
 
-def one_row_per_product(products: DataFrame) -> DataFrame:
+def one_row_per_product(products: DataFrame, *within: str) -> DataFrame:
     """For each non-null id its dearest clean row, ties going by name, category and supplier."""
+    key = ["product_id", *within]
     names = ["product_name", "product_category", "supplier_id"]
     prices = ["original_price", "price_tier"]
     row = F.struct(*nulls_last([-F.col("original_price"), *names]), *prices)
-    first = products.dropna(subset="product_id").groupBy("product_id").agg(F.min(row).alias("row"))
-    return first.select("product_id", *[f"row.{name}" for name in names + prices])
+    first = products.dropna(subset="product_id").groupBy(*key).agg(F.min(row).alias("row"))
+    return first.select(*key, *[f"row.{name}" for name in names + prices])
 
 
 def record_export(history: Table, products: DataFrame, export_no: int) -> None:

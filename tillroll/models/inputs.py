@@ -36,5 +36,9 @@ class Inputs:
         """The next full export of the catalogue."""
         return clean_products(self.raw("raw_products_next"))
 
+    def product_exports(self) -> DataFrame:
+        """All full exports of the catalogue, each row with its ``export_date``."""
+        return clean_products(self.raw("product_exports"), "export_date")
+
     def stores(self) -> DataFrame:
         return stage_stores(self.raw("raw_stores"))

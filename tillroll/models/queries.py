@@ -6,7 +6,7 @@ Queries that store a table build it in a scratch warehouse and return what they
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models import comparisons, daily, dimensions, history
+from tillroll.models import comparisons, daily, dimensions, history, versions
 from tillroll.models.fact import SALE_KEY, fact_rows, fact_table, merge_deliveries
 from tillroll.models.inputs import Inputs
 from tillroll.models.mart import mart_table, rebuild_mart, refresh_mart
@@ -89,6 +89,17 @@ def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product over the dated exports, and the days on which it held."""
+    return versions.product_versions(Inputs(spark, data_dir).product_exports())
+
+
+def sales_point_in_time_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale against the category and list price that its product had on that day."""
+    sales = Inputs(spark, data_dir).sales()
+    return versions.price_as_of_sale(sales, product_version_history(spark, data_dir))
+
+
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the store dimension: every staged store with lifetime transactions and revenue."""
     inputs = Inputs(spark, data_dir)

@@ -44,11 +44,12 @@ def stage_sales(raw_sales: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def clean_products(raw_products: DataFrame) -> DataFrame:
+def clean_products(raw_products: DataFrame, *carried: str) -> DataFrame:
     """The typed catalogue with price tiers: all that a join to it needs."""
     typed = raw_products.select(
         *_trimmed("product_id", "product_name", "product_category", "supplier_id"),
         parse_price(F.col("orig_price")).alias("original_price"),
+        *carried,
     )
     return typed.withColumn("price_tier", labels.price_tier(F.col("original_price")))
 

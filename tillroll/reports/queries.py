@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.fact import fact_rows, fact_table
 from tillroll.models.inputs import SEASON_END, SEASON_START, Inputs
-from tillroll.reports import forecast, growth, people, pricing, revenue
+from tillroll.models.versions import product_versions
+from tillroll.reports import baskets, forecast, growth, people, price_changes, pricing, revenue
 from tillroll.sources.scratch import scratch_folder
 
 
@@ -97,6 +98,18 @@ def price_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_response(inputs.sales(), inputs.products())
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a list price, with the product's sales in the two weeks before and after."""
+    inputs = Inputs(spark, data_dir)
+    versions = product_versions(inputs.product_exports())
+    return price_changes.price_change_impact(inputs.sales(), versions)
+
+
+def product_copurchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that five or more customers both bought, with confidence and lift."""
+    return baskets.copurchase_pairs(Inputs(spark, data_dir).sales())
+
+
 def category_demand_forecast(
     spark: SparkSession,
     data_dir: str,
