@@ -101,6 +101,14 @@ def tables() -> dict[str, pa.Table]:
     products += [products[0], *catalogue([f"Q{n}" for n in range(30)]), *[products[9]] * 12]
     relisted = products[:1] + products[4:30] + catalogue(["P02", "P07", "P99", "Q25", "Q26"])
 
+    exports = {
+        date(2023, 11, 1): products,
+        date(2023, 12, 31): relisted,
+        date(2024, 1, 3): products[:20] + catalogue(["P01", "P03"]),
+    }
+    export_dates = [day for day, listed in exports.items() for _ in listed]
+    exported = [row for listed in exports.values() for row in listed]
+
     files = [(number, file) for number, call in enumerate(_CALLS) for file in call[2:]]
     lines = [
         {"file_id": file_id, "line_no": 3 * place + 2, "request_id": request_id, "line_text": line}
@@ -119,6 +127,9 @@ def tables() -> dict[str, pa.Table]:
         .append_column("received_on", pa.array([date(2024, 5, batch) for batch in batches])),
         "raw_products": _text_table(PRODUCT_COLUMNS, products),
         "raw_products_next": _text_table(PRODUCT_COLUMNS, relisted),
+        "product_exports": _text_table(PRODUCT_COLUMNS, exported).append_column(
+            "export_date", pa.array(export_dates)
+        ),
         "raw_stores": _text_table(STORE_COLUMNS, _STORES),
         "ingest_requests": pa.Table.from_pylist(calls),
         "feed_lines": pa.Table.from_pylist(lines),

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -25,7 +27,8 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding noise can't change which rows are compared."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    plain = [Fraction(value) if isinstance(value, int | Decimal) else value for value in row]
+    exact = [repr(value) for value in plain if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
 

@@ -1,16 +1,20 @@
-"""Every query that SQL can state gives what its SQL gives on a second engine."""
+"""Queries give what their SQL gives on a second engine, and what was worked out by hand."""
 
 import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.support import assert_matches_sql, physical_plan
+from tests import awkward
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.worked_examples import EXAMPLES
 from tillroll.definitions import sql_definition
 from tillroll.registry import QUERIES
+from tillroll.sources.scratch import materialize
 
 STATED = {
     name
@@ -26,10 +30,24 @@ CASES = {
 }
 
 
+def assert_plan_scales(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython")), plan
+
+
+def check_by_hand(name: str, spark: SparkSession, folder: Path) -> None:
+    given, expected = EXAMPLES[name]
+    tables = {
+        table: pa.Table.from_pylist(given.get(table, []), sample.schema)
+        for table, sample in awkward.tables().items()
+    }
+    result = QUERIES[name](spark, awkward.write(tables, folder))
+    assert_same_rows(result.collect(), expected, result.columns)
+
+
 def check(name: str, spark: SparkSession, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython")), plan
+    assert_plan_scales(result)
     if name in STATED:
         assert_matches_sql(result, sql_definition(name), data_dir)
     else:
@@ -37,14 +55,35 @@ def check(name: str, spark: SparkSession, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+def watched_writes(spark: SparkSession) -> Iterator[None]:
+    """Check the plan of everything that queries store on the paths for huge tables, streams too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        if writer._df.sparkSession is not spark:
+            assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(
+    request: pytest.FixtureRequest, spark, tmp_path_factory, watched_writes
+) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected checks, started side by side: on small tables a query leaves most cores idle."""
     selected = [item for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     started = {}
     for item in selected:
         name, case = item.callspec.params["name"], item.callspec.params["case"]
-        started[name, case] = pool.submit(check, name, *map(request.getfixturevalue, CASES[case]))
+        if case in CASES:
+            job = pool.submit(check, name, *map(request.getfixturevalue, CASES[case]))
+        else:
+            job = pool.submit(check_by_hand, name, spark, tmp_path_factory.mktemp(name))
+        started[name, case] = job
     yield started
     pool.shutdown(cancel_futures=True)
 
@@ -59,3 +98,14 @@ def test_query_matches_its_sql(checks, name, case):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_sql_copes_with_odd_tables(checks, name, case):
     checks[name, case].result()
+
+
+@pytest.mark.parametrize("case", ["by_hand"])
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_query_gives_the_worked_example(checks, name, case):
+    checks[name, case].result()
+
+
+def test_the_plan_check_sees_what_is_stored_on_the_way(strained, watched_writes):
+    with pytest.raises(AssertionError, match="Cartesian"):
+        materialize(strained.range(3).crossJoin(strained.range(3).toDF("other")))

@@ -1,38 +1,64 @@
 """Audits, profiles and reports find what was planted in otherwise ordinary sales."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tests.support import bag, product, raw_products, raw_sales, raw_stores, sale, store
 from tillroll.audits.deliveries import arrival_lags
+from tillroll.audits.queries import store_volume_check
 from tillroll.audits.tills import check_store_volumes, lost_decimal_points
 from tillroll.models.inputs import Inputs
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.profiling.columns import summarise_categories, value_patterns
+from tillroll.reports import baskets
 from tillroll.reports.growth import cohort_retention, revenue_bridge
+from tillroll.reports.queries import monthly_revenue_rollup
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
-def test_a_lost_and_a_doubled_export_stand_out_but_a_busy_day_does_not(spark):
+def test_lost_and_doubled_exports_stand_out_and_a_busy_day_is_not_blamed_on_a_store(spark, tmp_path):
     names = [f"S{number}" for number in range(10)]
-    counts = {(name, day): 300 if day == 6 else 100 for name in names for day in range(1, 11)}
-    counts |= {("S1", 2): 0, ("S2", 3): 200}
+    of_chain = {6: 300, 15: 0, 23: 20}
+    counts = {(name, day): of_chain.get(day, 100) for name in names for day in range(1, 29)}
+    counts |= {("S1", 2): 0, ("S2", 3): 200, ("unlisted", 4): 5}
     rows = [
-        sale(store_id=name, transaction_date=f"1/{day}/24")
+        sale(store_id=name, transaction_date=f"1/{day}/25")
         for (name, day), count in counts.items()
         for _ in range(count)
     ]
-    sales, stores = raw_sales(spark, *rows), raw_stores(spark, *map(store, names))
-    days = check_store_volumes(stage_sales(sales), stage_stores(stores), JANUARY, date(2024, 1, 10))
-    assert set(bag(days.where("status <> 'normal'"), "store_id", "calendar_date", "status")) == {
-        ("S1", date(2024, 1, 2), "missing"),
-        ("S2", date(2024, 1, 3), "high"),
+    strays = [sale(transaction_date=day) for day in ("1/1/70", None)]
+    raw_sales(spark, *rows, *strays).write.parquet(f"{tmp_path}/raw_sales.parquet")
+    raw_stores(spark, *map(store, [*names, "shut"])).write.parquet(f"{tmp_path}/raw_stores.parquet")
+
+    days = store_volume_check(spark, str(tmp_path)).collect()
+    assert sum(row.transactions for row in days) == len(rows) + len(strays)
+    assert not any(row.status == "normal" for row in days if row.transactions == 0)
+    found = {(*row[:2], row.status) for row in days if row.status not in ("normal", "idle")}
+    assert found == {
+        ("S1", date(2025, 1, 2), "missing"),
+        ("S2", date(2025, 1, 3), "high"),
+        ("unlisted", date(2025, 1, 4), "unlisted_store"),
+        ("S1", date(1970, 1, 1), "stray_date"),
+        ("S1", None, "stray_date"),
+        *[
+            (name, date(2025, 1, day), status)
+            for name in [*names, "shut"]
+            for day, status in {6: "chain_high", 15: "chain_missing", 23: "chain_low"}.items()
+        ],
     }
 
 
+def test_a_given_period_shows_days_lost_at_its_end(spark):
+    sales, stores = stage_sales(raw_sales(spark, sale())), stage_stores(raw_stores(spark, store()))
+    days = check_store_volumes(sales, stores, date(2024, 1, 5), date(2024, 1, 6))
+    assert set(bag(days, "transactions", "status")) == {(1, "normal"), (0, "chain_missing")}
+
+
 def test_a_price_without_its_point_is_found_but_a_merely_high_one_is_not(spark):
     prices = ["12.49", "12.99", "12.99", "13.20", "39.00", "1299"]
     sales = raw_sales(spark, *[sale(price_per_unit=price, quantity_sold="2") for price in prices])
@@ -72,15 +98,21 @@ def test_the_bridge_tells_volume_from_price_and_from_changes_of_range(spark):
     )
     products = clean_products(raw_products(spark, *map(product, ["P1", "gone", "new"])))
     assert set(bag(revenue_bridge(stage_sales(sales), products))) == {
-        ("Kitchen", JANUARY, 0, 0, 0, 25, 0, 25),
-        ("Kitchen", FEBRUARY, 25, 10, 6, 7, -5, 43),
+        ("Kitchen", JANUARY, 0, 0, 0, 25, 0, 0, 25),
+        ("Kitchen", FEBRUARY, 25, 10, 6, 7, -5, 0, 43),
     }
 
 
-def test_every_bridge_adds_up_to_the_cent(spark, small_dir):
+def test_every_bridge_adds_up_to_the_cent_and_to_the_rollup(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     bridges = revenue_bridge(inputs.sales(), inputs.products()).collect()
     assert bridges and all(sum(row[2:-1]) == row.total_revenue for row in bridges)
+    rollup = monthly_revenue_rollup(spark, small_dir).where("grain = 'category'").collect()
+    bridged, rolled_up = [
+        {(r.product_category, r.transaction_month): r.total_revenue for r in rows if r.total_revenue}
+        for rows in (bridges, rollup)
+    ]
+    assert bridged == rolled_up
 
 
 def test_a_returning_customer_stays_in_the_cohort_of_the_first_purchase(spark):
@@ -91,3 +123,12 @@ def test_a_returning_customer_stays_in_the_cohort_of_the_first_purchase(spark):
         (JANUARY, 1, 2, 1, 50),
         (FEBRUARY, 0, 1, 1, 100),
     }
+
+
+def test_large_baskets_are_paired_in_blocks_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_PRODUCTS_PER_BLOCK", 2)
+    bought = {f"C{who}": [f"P{n:02}" for n in range(12) if (n + who) % 5] for who in range(9)}
+    rows = [sale(customer_id=who, product_id=item) for who in bought for item in bought[who]]
+    shared = Counter(pair for items in bought.values() for pair in combinations(items, 2))
+    found = baskets.copurchase_pairs(stage_sales(raw_sales(spark, *rows)), 6).collect()
+    assert {row[:2]: row[2] for row in found} == {pair: n for pair, n in shared.items() if n >= 6}

@@ -18,15 +18,17 @@ def test_lookup_equals_a_plain_join(any_session, how, nulls_match):
     assert bag(lookup(rows, other, "key", how, nulls_match)) == bag(expected)
 
 
+@pytest.mark.parametrize("layout", ["scattered copies", "gathered by key"])
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key, layout):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "24")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
-    rows = session.range(24_000, numPartitions=24).select(key)
+    rows = session.range(24_000, numPartitions=24).select(key, "id", F.create_map("id", "id"))
+    rows = rows.select("key") if layout == "scattered copies" else rows.repartition("key")
     joined = lookup(rows, session.range(24_000).toDF("key"), "key")
     assert largest_partition_share(joined) < 0.12
 

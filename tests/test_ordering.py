@@ -1,6 +1,7 @@
 """Sliced ranks, running totals and quantiles equal those over whole groups."""
 
 from bisect import bisect_right
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support import assert_same_rows, bag, largest_partition_share, physical_plan
+from tillroll.operators import ordering
 from tillroll.operators.ordering import GroupOrder
 from tillroll.operators.packing import pack_others, unpack
 from tillroll.operators.quantiles import exact_quantiles, interpolated_quantile
@@ -66,6 +68,16 @@ def test_a_dominant_group_is_spread_over_tasks(spark, value):
     assert largest_partition_share(order.with_rank(rows, "rank", "percentile")) < 0.15
 
 
+def test_very_long_keys_give_fewer_boundaries_and_the_same_ranks(strained, monkeypatch):
+    monkeypatch.setattr(ordering, "_MAX_SAMPLE_BYTES", 300_000)
+    ranges = Mock(side_effect=Ranges)
+    monkeypatch.setattr(ordering, "Ranges", ranges)
+    rows = materialize(strained.range(2000).selectExpr("1 AS amount", "lpad(id, 5000, '0') AS name"))
+    order = GroupOrder(rows, [], "amount", ["name"], descending=True)
+    assert 0 < sum(map(len, ranges.call_args.args[1])) < 100_000
+    assert order.with_rank(rows, "rank", "percentile").where("rank <> int(name) + 1").isEmpty()
+
+
 @pytest.mark.parametrize("count", [1, 127, 128, 129, 128**2, 20_000])
 def test_rows_find_their_range_among_any_number_of_boundaries(spark, count):
     boundaries = [3 * (place // 2) for place in range(count)]
