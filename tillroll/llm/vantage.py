@@ -18,6 +18,9 @@ import numpy as np
 
 _VANTAGE_TRIALS = 3
 _LEAF_SIZE = 192
+# A branch that has used up its part forks again only if it has shrunk so much since its last fork.
+# Otherwise it is a dense cloud of near copies, which forks would multiply without thinning it.
+_SHRINKAGE_PER_FORK = 32
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -64,24 +67,24 @@ NO_PART = Part(0, 0)
 
 def grow(prints: np.ndarray, max_distance: int, leaf_size: int, part: Part = NO_PART) -> Node:
     """A tree for the near pairs within the radius of ``part``, its leaves numbered from 0."""
-    root, _ = _grow(prints, max_distance, leaf_size, part, may_fork=True)
+    root, _ = _grow(prints, max_distance, leaf_size, part, fork_size=len(prints))
     for number, leaf in enumerate(root.leaves()):
         leaf.number = number
     return root
 
 
 def _grow(
-    prints: np.ndarray, max_distance: int, leaf_size: int, part: Part, may_fork: bool
+    prints: np.ndarray, max_distance: int, leaf_size: int, part: Part, fork_size: int
 ) -> tuple[Node, int]:
     """The tree, and the number of comparisons that its leaves take."""
     unsplit = Node(part), len(prints) ** 2
     if len(prints) <= leaf_size:
         return unsplit
     if node := _best_cut(prints, part):
-        branches = [(prints[side], part, True) for side in node.sides(prints)]
-    elif may_fork:
-        node = Node(part)
-        branches = [(prints, fresh, False) for fresh in _fresh_parts(prints, max_distance)]
+        branches = [(prints[side], part, fork_size) for side in node.sides(prints)]
+    elif len(prints) <= fork_size:
+        node, fork_size = Node(part), len(prints) // _SHRINKAGE_PER_FORK
+        branches = [(prints, fresh, fork_size) for fresh in _fresh_parts(prints, max_distance)]
     else:
         return unsplit
     grown = [_grow(own, max_distance, leaf_size, *how) for own, *how in branches]
