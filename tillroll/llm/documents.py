@@ -48,12 +48,15 @@ def packed() -> Column:
 
 
 def unpacked(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
-    """The columns packed in ``ROW``, followed by the result columns, which win over namesakes."""
-    results = {name: F.col(name) for name in names} | computed
-    taken = {name.lower() for name in results}
-    own = [name for name in rows.schema[ROW].dataType.names if name.lower() not in taken]
-    columns = {name: F.col(ROW)[name] for name in own} | results
-    return rows.select(*[column.alias(name) for name, column in columns.items()])
+    """The columns packed in ``ROW``, with the result columns added as ``withColumns`` would."""
+    results = {name.lower(): name for name in [*names, *computed]}
+    own = [
+        F.col(results.pop(name.lower())) if name.lower() in results else F.col(ROW)[name].alias(name)
+        for name in rows.schema[ROW].dataType.names
+    ]
+    # Results are computed first, where no unpacked name can be mistaken for one that they read.
+    finished = rows.select(ROW, *names, *[column.alias(name) for name, column in computed.items()])
+    return finished.select(*own, *results.values())
 
 
 def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
