@@ -200,12 +200,17 @@ def _alignments(hits: DataFrame) -> DataFrame:
 def _consistent(alignments: DataFrame, criteria: Criteria) -> DataFrame:
     """Keep the alignments whose slots agree, and add whether any of them ``changed``.
 
-    It is a conflict if one value of the item became two, or if two of its names became one. A slot
-    at either end of the item may have merged with the document's words around it, and is left out.
+    A slot conflicts if an earlier one turned the same value into another, or another name into the
+    same. A slot at either end of the item may have merged with the document's words around it, and
+    is left out.
     """
 
-    def distinct(slots: Column, *sides: str) -> Column:
-        return F.size(F.array_distinct(F.arrays_zip(*[slots[side] for side in sides])))
+    def conflicts(slot: Column) -> Column:
+        def first_with_same(side: str) -> Column:
+            return F.get("slots", F.array_position(f"slots.{side}", slot[side]).cast("int") - 1)
+
+        merged = (slot["kind"] == NAME) & (first_with_same("new")["old"] != slot["old"])
+        return merged | (first_with_same("old")["new"] != slot["new"])
 
     def changed(slots: Column | str) -> Column:
         return F.exists(slots, lambda slot: slot["old"] != slot["new"])
@@ -213,14 +218,10 @@ def _consistent(alignments: DataFrame, criteria: Criteria) -> DataFrame:
     def is_inner_slot(token: Column) -> Column:
         return (token["kind"] != LITERAL) & token["place"].between(1, F.col("item_tokens") - 2)
 
-    slots = F.col("slots")
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    split = distinct(slots, "old", "new") - distinct(slots, "old")
-    merged = distinct(names, "old", "new") - distinct(names, "new")
-    consistency = F.coalesce(1 - F.try_divide(split + merged, F.size(slots)), F.lit(1.0))
+    consistency = 1 - or_zero(F.try_divide(F.size(F.filter("slots", conflicts)), F.size("slots")))
     return (
         alignments.withColumn("slots", F.filter("tokens", is_inner_slot))
         .where(consistency >= criteria.min_consistency)
         .where((F.col("item_tokens") >= criteria.window) | ~changed("tokens"))
-        .withColumn("changed", changed(slots))
+        .withColumn("changed", changed("slots"))
     )
