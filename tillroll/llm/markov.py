@@ -18,6 +18,9 @@ MAX_ORDER = 6
 _SYMBOL_BITS = 9
 # Bytes are symbols 1 to 256. This one pads a text's beginning, and is predicted at its end.
 _EDGE = 257
+# Each different symbol after a context gives the shorter context so many counts. Characters need
+# more smoothing than the classic single count (Carpenter, 2005).
+ESCAPE_COUNTS = 6
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def fit_markov(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
     tally = grams.groupBy("times").count().withColumn("grams", at_least_as_common)
     too_rare = tally.where(F.col("grams") > max_grams).agg(F.max("times")).first()[0] or 1
 
-    # A context has one row for each symbol at most, and each different symbol counts once more.
+    # A context has one row for each symbol at most.
     context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
-    share = F.col("times") / F.sum(F.col("times") + 1).over(context)
+    share = F.col("times") / F.sum(F.col("times") + ESCAPE_COUNTS).over(context)
     kept = grams.withColumn("share", share).where(F.col("times") > too_rare).select("gram", "share")
     codes, shares = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
     contexts, owners = np.unique(codes >> _SYMBOL_BITS, return_inverse=True)
