@@ -11,6 +11,7 @@ windows meet (``pieces``), and every shard of keys gets its own column-wise inde
 4. The marks are merged for each document and cut out of its text.
 
 A sample finds the keys that are too common for one task. It only steers how work is spread.
+Pieces and spans grow in step with the corpus, so they meet their texts in shuffle joins.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from tillroll.llm.bwt import sorted_suffixes
 from tillroll.llm.characters import offsets, runs
 from tillroll.llm.documents import ROW, ROW_KEY
 from tillroll.llm.pieces import PIECE_SCHEMA, cut_pieces
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_on
 from tillroll.settings import shuffle_partitions
 from tillroll.sources.scratch import materialize, releasing_shuffles, scratch_folder
 
@@ -49,7 +50,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, **sizing: int) -> Data
     searched in full. A repeated row repeats its text, whatever its id, null included. An empty
     table gives an empty result. Input columns named like the two results are replaced.
     """
-    rows = documents.with_facts(docs, repeated_spans(docs, min_bytes, **sizing)).select(
+    spans = repeated_spans(docs, min_bytes, **sizing)
+    packed = documents.keyed(docs, documents.packed())
+    rows = join_on(packed, spans, ROW_KEY, "left", nulls_match=True).select(
         ROW,
         F.coalesce(F.col(ROW)["text"], F.lit("")).cast("binary").alias("bytes"),
         F.coalesce("removed", F.array().cast(_SPANS)).alias("removed"),
@@ -155,7 +158,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     def filled(piece: Column) -> Column:
         return piece.withField("bytes", F.substring("text", piece["start"] + 1, piece["length"]))
 
-    joined = lookup(raw, materialize(wanted), ROW_KEY, "inner", nulls_match=True)
+    joined = join_on(raw, materialize(wanted), ROW_KEY, "inner", nulls_match=True)
     return joined.select(*ROW_KEY, F.inline(F.transform("pieces", filled)))
 
 
