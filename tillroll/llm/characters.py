@@ -10,6 +10,7 @@ import pyarrow as pa
 # Small enough that the arrays made from one chunk stay near the processor's cache.
 _CHUNK_BYTES = 256 * 1024
 _BYTES_PER_ROW = 64
+_SPANS_AT_ONCE = 1 << 13
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -137,9 +138,15 @@ def chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``symbols``, from the prefix sums of one polynomial."""
-    size = len(symbols)
-    powers = np.full(size + 1, _GOLDEN, np.uint64).cumprod()
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(powers[:-1] * symbols, out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers[size - starts] * pow(_GOLDEN, -size, 2**64))
+    """A 64-bit hash of each of some successive spans, from the prefix sums of a polynomial."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some = slice(first, first + _SPANS_AT_ONCE)
+        opening, closing = starts[some] - starts[first], ends[some] - starts[first]
+        size = int(closing[-1])
+        powers = np.full(size + 1, _GOLDEN, np.uint64).cumprod()
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(powers[:-1] * symbols[starts[first] :][:size], out=sums[1:])
+        back_to_first_power = powers[size - opening] * pow(_GOLDEN, -size, 2**64)
+        hashes[some] = mixed((sums[closing] - sums[opening]) * back_to_first_power)
+    return hashes
