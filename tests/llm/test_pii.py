@@ -56,6 +56,10 @@ def test_identifiers_keep_their_kind_and_format(written, kind):
     assert [(found.kind, found.value) for found in mentions(replaced)] == [(kind, drawn)]
 
 
+def test_an_address_is_found_right_after_punctuation():
+    assert mentions("--jo@example.org") == [(2, 16, "email", "jo@example.org")]
+
+
 def test_check_digits_stay_valid():
     assert entities.luhn_remainder(surrogate(KEY, "card", "4111111111111111", 0)) == 0
 

@@ -44,12 +44,13 @@ _TITLES = {
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # The written forms of identifiers. At any place, the first that fits counts.
 _FORMS = {
-    EMAIL: r"(?<![.%+-])\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,}",
+    EMAIL: r"(?<![.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,}",
     IBAN: r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     IPV4: rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
     IPV6: r"(?<!:)[0-9A-Fa-f]{4}(?::{1,2}[0-9A-Fa-f]{1,4}){1,7}",
     SSN: r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    CARD: r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
+    CARD: r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+    r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
     PHONE: r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[0-9](?:[ .-]?\(?[0-9]\)?){7,14}"
     r"|0[0-9](?:[ .][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{3,4}",
@@ -143,7 +144,7 @@ def _entity(kind: str, written: str) -> str | None:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Every use of a word that is anywhere in the text a known given name or part of a full name."""
+    """Every use of a known given name, or of a word that is part of a name in this text."""
     kinds: dict[str, str] = {}
     for match in _PERSON.finditer(text):
         *given, last = match.captures("word")
