@@ -1,5 +1,7 @@
 """The digest index keeps the first of equal texts, across deliveries, sessions and replays."""
 
+from contextlib import closing
+
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import frame, numbered, odd_docs, odd_rows
@@ -17,10 +19,9 @@ def test_later_deliveries_meet_the_stored_index(spark, tmp_path):
     first = frame(spark, [(5, "a b"), (3, "a \t\nb"), (4, "a b "), (6, "A b"), (7, "a\xa0b")])
     second = frame(spark, [(1, "a\rb"), (9, "new"), (8, "new")])
     expected = {5: (3, False), 3: (3, True), 4: (4, True), 6: (6, True), 7: (7, True)}
-    assert decisions(DigestIndex(spark, str(tmp_path), buckets=4), first) == expected
+    with closing(DigestIndex(spark, str(tmp_path), buckets=4)) as index:
+        assert decisions(index, first) == expected
 
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
     reopened = DigestIndex(spark, str(tmp_path))
     assert reopened.buckets == 4
     assert decisions(reopened, second) == {1: (3, False), 8: (8, True), 9: (8, False)}

@@ -50,6 +50,10 @@ class DigestIndex:
             f"LOCATION '{escaped}'"
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """Every ``digest`` known now, with ``keep_id``, the document that stays for it."""
         self._spark.catalog.refreshTable(self._table)

@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +122,9 @@ def digest_index_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     lowest, highest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     is_early = F.coalesce(F.col("doc_id") <= ((lowest or 0) + (highest or 0)) // 2, F.lit(False))
-    index = DigestIndex(spark, scratch_folder(spark, "digests"))
-    decided = materialize(index.add(docs.where(is_early)).union(index.add(docs.where(~is_early))))
+    with closing(DigestIndex(spark, scratch_folder(spark, "digests"))) as index:
+        early, late = index.add(docs.where(is_early)), index.add(docs.where(~is_early))
+    decided = materialize(early.union(late))
     groups = materialize(decided.groupBy("digest").count().where("count > 1"))
     return lookup(decided, groups, "digest").select(
         "doc_id",
