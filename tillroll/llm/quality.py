@@ -23,9 +23,10 @@ def fit_quality_model(
     example, its first text in byte order. Without any example, every score is 0.5.
     """
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
-    averaged = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    averaged = materialize(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
     chosen = materialize(
-        averaged.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+        lookup(docs.select("doc_id"), averaged, "doc_id", "inner")
+        .distinct()
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         .limit(max_documents)
     )
