@@ -24,7 +24,9 @@ def benchmark(spark, *others: tuple):
 
 
 def test_what_is_caught_and_what_is_not(spark):
-    swapped = QUESTION.format("Li Wei", "Li Wei", "Zoë", "2.5", "forty two", "miles", "Li Wei", "Zoë")
+    swapped = QUESTION.format(
+        "Li Wei", "Li Wei", "Zoë", "2.5", "forty two", "miles", "Li Wei", "Zoë"
+    )
     cases = {
         ORIGINAL: (1, False),
         f"see Exercise {ORIGINAL} Answer below": (1, False),
@@ -60,7 +62,8 @@ def test_odd_rows(strained):
 
 def test_empty_tables(spark):
     assert decontaminate(frame(spark, []), benchmark(spark)).collect() == []
-    assert decontaminate(numbered(spark, [ORIGINAL, "", None]), benchmark(spark).limit(0)).count() == 3
+    docs = numbered(spark, [ORIGINAL, "", None])
+    assert decontaminate(docs, benchmark(spark).limit(0)).count() == 3
 
 
 def test_sample_tables_against_a_plain_search(spark, medium_dir):

@@ -1,4 +1,4 @@
-"""Fingerprints follow their definition, and the trees lose no link that comparing all pairs finds."""
+"""Fingerprints follow their definition, and the trees lose no link among all pairs."""
 
 import re
 

@@ -71,7 +71,8 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
 
 
 def test_held_out_accuracy_and_calibration(spark):
-    model = fit_url_model(spark.createDataFrame(invented_urls(1, 6000), "url string, verdict string"))
+    labelled = spark.createDataFrame(invented_urls(1, 6000), "url string, verdict string")
+    model = fit_url_model(labelled)
     unseen = spark.createDataFrame(invented_urls(2, 1000), "url string, truth string")
     rows = filter_urls(unseen, [], model).collect()
     assert np.mean([row.verdict == row.truth for row in rows]) > 0.8
@@ -90,7 +91,8 @@ def test_odd_rows(strained):
 
 def test_without_examples_everything_is_allowed(spark):
     pages = spark.createDataFrame([("https://example.com/",)], "url string")
-    assert filter_urls(pages, URL_RULES).select("verdict", "block_probability").first() == (ALLOW, 0.5)
+    (row,) = filter_urls(pages, URL_RULES).collect()
+    assert (row.verdict, row.block_probability) == (ALLOW, 0.5)
     assert filter_urls(pages.limit(0), URL_RULES).collect() == []
 
 

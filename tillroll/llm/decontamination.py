@@ -162,7 +162,7 @@ def _document_windows(docs: DataFrame, lexicon: Broadcast, item_windows: DataFra
 
 
 def _window_rows(template: Template, picked: list[tuple], **per_token: np.ndarray) -> dict:
-    """Columns for the picked starts, lengths and hashes, less the windows that cross a text's end."""
+    """Columns for the picked starts, lengths and hashes, less windows across a text's end."""
     starts, lengths, hashes = map(np.concatenate, zip(*picked))
     owners = np.searchsorted(template.bounds, starts, "right") - 1
     inside = starts + lengths <= template.bounds[owners + 1]

@@ -51,7 +51,7 @@ def unpacked(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The columns packed in ``ROW``, with the result columns added as ``withColumns`` would."""
     results = {name.lower(): name for name in [*names, *computed]}
     own = [
-        F.col(results.pop(name.lower())) if name.lower() in results else F.col(ROW)[name].alias(name)
+        results.pop(name.lower(), F.col(ROW)[name].alias(name))
         for name in rows.schema[ROW].dataType.names
     ]
     # Results are computed first, where no unpacked name can be mistaken for one that they read.

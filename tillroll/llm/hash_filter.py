@@ -1,4 +1,4 @@
-"""A set of 64-bit hashes as a bitmap of fixed size, which may also hold a few that weren't added."""
+"""A set of 64-bit hashes as a bitmap of fixed size, which also holds a few others."""
 
 from dataclasses import dataclass
 

@@ -25,7 +25,7 @@ ESCAPE_COUNTS = 6
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """Sorted grams with their own probability; sorted contexts with what they pass to shorter ones."""
+    """Sorted grams with their own probability, and sorted contexts with what they pass on."""
 
     order: int
     grams: np.ndarray

@@ -99,8 +99,8 @@ def in_format(written: str, kind: str, value: str, replacement: str) -> str:
     if kind in _NAMES or kind in (entities.IPV4, entities.IPV6):
         return replacement.upper() if written.isupper() else replacement
     if kind == entities.EMAIL:
-        cases = written.ljust(len(replacement))
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(cases, replacement))
+        pairs = zip(written.ljust(len(replacement)), replacement)
+        return "".join(new.upper() if old.isupper() else new for old, new in pairs)
     characters = list(written)
     places = [place for place, character in enumerate(written) if character.isalnum()]
     for place, new in zip(places[-len(value) :], replacement):

@@ -75,7 +75,7 @@ class Template(NamedTuple):
 
 
 def split_words(texts: Sequence[bytes]) -> Words:
-    """Runs of letters, runs of digits and single ideographs, whatever their case or Unicode form."""
+    """Runs of letters, runs of digits and single ideographs, in any case or Unicode form."""
     decoded = [unicodedata.normalize("NFKC", raw.decode(errors="replace")) for raw in texts]
     points, bounds = code_points([text.replace("ß", "ss") for text in decoded])
     points = np.minimum(points, len(CLASSES) - 1, dtype=np.intp)
