@@ -57,7 +57,8 @@ def test_hard_cases_in_one_task_and_spread_out(any_session):
 def test_only_products_that_drop_a_price_reach_python(spark, small_dir, monkeypatch):
     in_tasks = Mock(side_effect=clipping._clip_in_tasks)
     monkeypatch.setattr(clipping, "_clip_in_tasks", in_tasks)
-    clipped = {row.product_id for row in price_outlier_clipping(spark, small_dir).collect() if row.rounds}
+    bands = price_outlier_clipping(spark, small_dir).collect()
+    clipped = {row.product_id for row in bands if row.rounds}
     assert clipped and {row.product_id for row in in_tasks.call_args.args[0].collect()} == clipped
 
 

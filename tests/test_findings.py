@@ -21,7 +21,7 @@ from tillroll.reports.queries import monthly_revenue_rollup
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
-def test_lost_and_doubled_exports_stand_out_and_a_busy_day_is_not_blamed_on_a_store(spark, tmp_path):
+def test_lost_and_doubled_exports_stand_out_and_no_store_is_blamed_for_a_busy_day(spark, tmp_path):
     names = [f"S{number}" for number in range(10)]
     of_chain = {6: 300, 15: 0, 23: 20}
     counts = {(name, day): of_chain.get(day, 100) for name in names for day in range(1, 29)}
@@ -109,7 +109,7 @@ def test_every_bridge_adds_up_to_the_cent_and_to_the_rollup(spark, small_dir):
     assert bridges and all(sum(row[2:-1]) == row.total_revenue for row in bridges)
     rollup = monthly_revenue_rollup(spark, small_dir).where("grain = 'category'").collect()
     bridged, rolled_up = [
-        {(r.product_category, r.transaction_month): r.total_revenue for r in rows if r.total_revenue}
+        {(row.product_category, row.transaction_month): row[-1] for row in rows if row[-1]}
         for rows in (bridges, rollup)
     ]
     assert bridged == rolled_up

@@ -157,7 +157,8 @@ def test_later_requests_are_served_after_a_missing_export(spark, warehouse, tmp_
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_sales_batch_overwrite", "ingest_products_batch_overwrite", "files_to_warehouse"]
+    "name",
+    ["ingest_sales_batch_overwrite", "ingest_products_batch_overwrite", "files_to_warehouse"],
 )
 def test_a_failed_write_fails_the_query(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(CsvExport, "filled_field", lambda *_: F.raise_error("disk full"))
@@ -198,7 +199,8 @@ def test_a_stopped_load_of_a_rewritten_file_is_made_once_by_the_next_call(
 
 def test_files_without_a_header_add_few_columns_and_lose_no_field(landed, tmp_path):
     for n in range(40):
-        write_csv(tmp_path / f"in/{n}.csv", f"a{n},b{n},{'c' * 200},z{n},z{n}", f"A{n},B{n},C,Y,Z{n}")
+        first_line = f"a{n},b{n},{'c' * 200},z{n},z{n}"
+        write_csv(tmp_path / f"in/{n}.csv", first_line, f"A{n},B{n},C,Y,Z{n}")
     landed.load(f"{tmp_path}/in")
     landed.append(f"{tmp_path}/in")
     rows = landed.read().collect()

@@ -72,7 +72,7 @@ def test_very_long_keys_give_fewer_boundaries_and_the_same_ranks(strained, monke
     monkeypatch.setattr(ordering, "_MAX_SAMPLE_BYTES", 300_000)
     ranges = Mock(side_effect=Ranges)
     monkeypatch.setattr(ordering, "Ranges", ranges)
-    rows = materialize(strained.range(2000).selectExpr("1 AS amount", "lpad(id, 5000, '0') AS name"))
+    rows = materialize(strained.range(2000).selectExpr("1 amount", "lpad(id, 5000, '0') name"))
     order = GroupOrder(rows, [], "amount", ["name"], descending=True)
     assert 0 < sum(map(len, ranges.call_args.args[1])) < 100_000
     assert order.with_rank(rows, "rank", "percentile").where("rank <> int(name) + 1").isEmpty()

@@ -101,13 +101,20 @@ EXAMPLES = {
     "store_id_repair": example(
         ("S01", 2, 3, 2, 17, 7),
         ("S2", 1, 0, 0, 0, 0),
-        raw_sales=[sold(at="S01"), sold(at="so-1", price=7), sold(at="SO1", price=None), sold(at="-")],
+        raw_sales=[
+            *[sold(at="S01"), sold(at="so-1", price=7), sold(at="SO1", price=None)],
+            sold(at="-"),
+        ],
         raw_stores=[store("SO1"), store("S01"), store("S2"), store("-")],
     ),
     "layer_reconciliation": example(
         (JAN_5, 2, 3, 13, 11, 21, 121, False),
         (None, 1, 1, 1, None, None, None, True),
-        raw_sales=[sold(), sold(item="?", at="?", price=1), sold(item=None, at=None, day="", price="")],
+        raw_sales=[
+            sold(),
+            sold(item="?", at="?", price=1),
+            sold(item=None, at=None, day="", price=""),
+        ],
         raw_products=[product(), product()],
         raw_stores=[store(), store(), store()],
     ),
@@ -191,7 +198,8 @@ EXAMPLES = {
         (None, 0, 1, None, None, None, None, 0, None),
         raw_sales=[
             *[sold(price=price) for price in (6, 10, 11, 12, 15)],
-            *[sold(item="P2", price=1, units=9), sold(item="P2", price=3), sold(item=None, price="")],
+            *[sold(item="P2", price=1, units=9), sold(item="P2", price=3)],
+            sold(item=None, price=""),
         ],
     ),
     "price_tier_discounts": example(
@@ -240,14 +248,18 @@ EXAMPLES = {
     "top_products_by_region_month": example(
         *[(None, JAN, item, 10, rank, 100 / 11, None) for rank, item in enumerate("abcdefghij", 1)],
         (None, FEB, "k", 0, 1, None, 11),
-        raw_sales=[*[sold(item=item) for item in "kjihgfedcba"], sold(item="k", units=0, day="2/1/24")],
+        raw_sales=[
+            *[sold(item=item) for item in "kjihgfedcba"],
+            sold(item="k", units=0, day="2/1/24"),
+        ],
     ),
     "payment_mix_monthly": example(
         ("S1", JAN, 20, 10, 4, 6, 3, 50.0),
         (None, None, 0, 0, 0, 0, 0, None),
         raw_sales=[
             *[sold(), sold(paid="Bank Transfer", price=4), sold(paid=" Cash", price=1)],
-            *[sold(paid="CASH", price=2), sold(paid=None, price=3), sold(at=None, day="", price="")],
+            *[sold(paid="CASH", price=2), sold(paid=None, price=3)],
+            sold(at=None, day="", price=""),
         ],
     ),
     "product_revenue_concentration": example(

@@ -40,8 +40,8 @@ def copurchase_pairs(sales: DataFrame, min_customers: int = 5) -> DataFrame:
         .where(F.col("customers") >= min_customers)
     )
 
-    popular = lookup(bought.where(~is_set_aside), products.select("product_id"), "product_id", "semi")
-    pairs = materialize(_counted_pairs(popular, sizes))
+    popular = lookup(bought, products.select("product_id"), "product_id", "semi")
+    pairs = materialize(_counted_pairs(popular.where(~is_set_aside), sizes))
     for side in "ab":
         renamed = products.toDF(f"product_{side}", f"customers_{side}", f"set_aside_{side}")
         pairs = lookup(pairs, renamed, f"product_{side}")

@@ -55,7 +55,7 @@ def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly change in revenue, split into volume, price and range of products."""
+    """Each category's monthly change in revenue, split into volume, price, range and returns."""
     inputs = Inputs(spark, data_dir)
     return growth.revenue_bridge(inputs.sales(), inputs.products())
 

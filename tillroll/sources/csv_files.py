@@ -26,8 +26,10 @@ _MAX_COLUMN_NAME = 128
 _MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
-def read_lines(spark: SparkSession, location: str, only: Collection[str] | None = None) -> DataFrame:
-    """The lines of a file, or of the files under a folder: all, or ``only`` those with these ids."""
+def read_lines(
+    spark: SparkSession, location: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """The lines of a file, or of the files under a folder: all, or ``only`` these file ids."""
     # By default a scan is cut to fit the executors present, which come and go. Line numbers must
     # mean the same in every pass over the lines, so the cut is fixed from here on.
     if spark.conf.get(_MIN_SCAN_TASKS, None) is None:

@@ -49,7 +49,8 @@ class SharedPath:
         """Move some of this folder's files and folders into the folder ``target``."""
         target.make_folder()
         for name in names:
-            if not self._files.rename(self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}")):
+            entry = f"/{name}"
+            if not self._files.rename(self._path.suffix(entry), target._path.suffix(entry)):
                 raise OSError(f"could not move {name} from {self} to {target}")
 
     def write_text(self, text: str) -> None:
