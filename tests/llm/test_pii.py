@@ -80,7 +80,7 @@ def test_names_keep_gender_script_and_coreference(spark):
     latin, elsewhere, cyrillic, greek = rewritten(
         spark,
         [
-            "Maria Quill met Peter Quill and Quill smiled",
+            "Maria Quill met Peter Quill and QUILL smiled",
             "Dr. Quill called Mrs Zelda Brandt and Zelda came",
             "Ольга Петрова и Иван Петров",
             "Ελένη Νικολάου",
@@ -88,7 +88,8 @@ def test_names_keep_gender_script_and_coreference(spark):
     )
     maria, quill, _, peter, again, _, alone, _ = latin.split()
     _, titled, _, _, zelda, brandt, _, zelda_again, _ = elsewhere.split()
-    assert quill == again == alone == titled != "Quill" and zelda == zelda_again != "Zelda"
+    assert alone == quill.upper()
+    assert quill == again == titled != "Quill" and zelda == zelda_again != "Zelda"
     assert len({maria, quill, peter, zelda, brandt}) == 5
     assert maria[-1] in "ae" and zelda[-1] in "ae" and peter[-1] not in "ae"
     assert re.fullmatch("[А-Я][а-я]+[ая] [А-Я][а-я]+[ая] и( [А-Я][а-я]+[^ая]){2}", cyrillic)

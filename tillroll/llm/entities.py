@@ -61,7 +61,7 @@ _IDENTIFIER = regex.compile(
 _COUNTRY_PREFIX = regex.compile(r"^(?:\+[0-9]{1,3}(?=[ .(-])|\+[17]|\+[0-9]{2}|1(?=[ .(-]))")
 
 _PROPER = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-_PROPER_WORD = regex.compile(rf"\b{_PROPER}\b")
+_PROPER_WORD = regex.compile(rf"\b(?:{_PROPER}|\p{{Lu}}{{2,}})\b")
 _PERSON = regex.compile(
     rf"\b(?:(?:(?P<title>\L<titles>)\.? )+(?P<word>{_PROPER})|(?P<word>\L<given>))\b"
     rf"(?: (?P<word>\L<given>)\b)*(?:(?: \p{{Lu}}\.)? (?P<word>{_PROPER})\b)?",
@@ -153,5 +153,6 @@ def _names(text: str) -> Iterator[Mention]:
             kinds.setdefault(word, GIVEN_NAMES.get(word) or _TITLES[title])
         kinds.setdefault(last, GIVEN_NAMES.get(last, SURNAME))
     for match in _PROPER_WORD.finditer(text) if kinds else ():
-        if match[0] in kinds:
-            yield Mention(*match.span(), kinds[match[0]], match[0])
+        name = match[0].capitalize() if match[0].isupper() else match[0]
+        if name in kinds:
+            yield Mention(*match.span(), kinds[name], name)
