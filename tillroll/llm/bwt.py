@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow.fs import FileSystem
@@ -50,7 +51,7 @@ class Tape:
             return
         if self._output is None:
             location = f"{self._folder}/{uuid.uuid4().hex}".replace("s3a://", "s3://", 1)
-            self._files, self._path = FileSystem.from_uri(location)
+            self._files, self._path = FileSystem.from_uri(quote(location, safe=":/@"))
             self._output = self._files.open_output_stream(self._path)
         for column in rows:
             self._output.write(column)

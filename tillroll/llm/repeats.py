@@ -29,6 +29,7 @@ from tillroll.llm.documents import ROW, ROW_KEY
 from tillroll.llm.pieces import PIECE_SCHEMA, cut_pieces
 from tillroll.operators.joins import join_on
 from tillroll.settings import shuffle_partitions
+from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.scratch import materialize, releasing_shuffles, scratch_folder
 
 _SAMPLED_SHARE = 0.02
@@ -83,7 +84,7 @@ def repeated_spans(
         search = partial(
             _search_shard,
             window=min_bytes,
-            folder=scratch_folder(spark, "tapes"),
+            folder=SharedPath(spark, scratch_folder(spark, "tapes")).uri(),
             buffer_bytes=buffer_bytes,
         )
         copied = pieces.where("copied").select(
