@@ -86,6 +86,12 @@ def test_commands_lead_from_csv_files_to_tables_that_sql_can_read(spark, tmp_pat
     answer = analyst.sql("SELECT region_category, total_revenue FROM sales_metrics")
     assert list(bag(answer)) == [("Western", 30)]
 
+    main(["ingest", folder, "Sales_Data", sales, "--mode", "realtime"])
+    later = spark.newSession()
+    warehouse.open_warehouse(later, folder)
+    names = ("stg_sales", "stg_products", "stg_stores", "fct_sales")
+    assert [later.sql(f"SELECT * FROM {name}").count() for name in names] == [3, 1, 1, 2]
+
 
 def test_the_query_command_stores_its_result(spark, awkward_dir, tmp_path):
     main(["query", "dim_stores", awkward_dir, "--output", f"{tmp_path}/result"])

@@ -43,5 +43,6 @@ def fresh_session(spark: SparkSession) -> SparkSession:
     """A session with the settings of ``spark``, but none of its views."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if spark.conf.isModifiable(name) or name.startswith("spark.tillroll."):
+            session.conf.set(name, value)
     return session
