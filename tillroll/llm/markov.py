@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import documents
+from tillroll.llm.bounds import count_cutoff
 from tillroll.llm.characters import offsets, spread
 from tillroll.sources.scratch import materialize
 
@@ -68,10 +69,7 @@ def fit_markov(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
         .groupBy("gram")
         .agg(F.sum("times").alias("times"))
     )
-    # There are far fewer different counts than grams: at most the root of twice their sum.
-    at_least_as_common = F.sum("count").over(Window.orderBy(F.desc("times")))
-    tally = grams.groupBy("times").count().withColumn("grams", at_least_as_common)
-    too_rare = tally.where(F.col("grams") > max_grams).agg(F.max("times")).first()[0] or 1
+    too_rare = max(count_cutoff(grams, "times", max_grams), 1)
 
     # A context has one row for each symbol at most.
     context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))

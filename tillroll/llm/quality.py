@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import attention, documents
 from tillroll.llm.attention import AttentionModel
+from tillroll.llm.bounds import hash_sample
 from tillroll.llm.characters import offsets
 from tillroll.llm.passages import FEATURES, encode_passages
 from tillroll.operators.joins import lookup
@@ -24,12 +25,8 @@ def fit_quality_model(
     """
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     averaged = materialize(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
-    chosen = materialize(
-        lookup(docs.select("doc_id"), averaged, "doc_id", "inner")
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_documents)
-    )
+    present = materialize(lookup(docs.select("doc_id"), averaged, "doc_id", "inner").distinct())
+    chosen = materialize(hash_sample(present, max_documents, seed, "doc_id"))
     examples = (
         lookup(docs.select("doc_id", "text"), chosen, "doc_id", "inner")
         .groupBy("doc_id", "label")
