@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
 from tillroll.llm import documents
+from tillroll.llm.bounds import count_cutoff, hash_sample
 from tillroll.sources.scratch import materialize
 
 FINDING = ["value", "before", "after", "path"]
@@ -56,8 +57,9 @@ class SecretModel:
 def frequent_words(docs: DataFrame, size: int = 20_000) -> list[str]:
     """A dictionary for the corpus's own languages: the commonest words of four letters or more."""
     words = F.regexp_extract_all("text", F.lit("(?<= )[a-z]{4,16}(?=[ ,.])"), 0)
-    counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counted = materialize(docs.select(F.explode(words).alias("word")).groupBy("word").count())
+    common = counted.where(F.col("count") >= count_cutoff(counted, "count", size))
+    return [row.word for row in common.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 def fit_secret_model(
@@ -75,7 +77,7 @@ def fit_secret_model(
     """
     labelled = findings.select(*FINDING, F.col("is_secret").cast("double").alias("label"))
     usable = labelled.dropna(subset=["value", "label"])
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), *FINDING, "label")).limit(max_findings)
+    sample = hash_sample(materialize(usable), max_findings, seed, *FINDING, "label")
     featured = materialize(_with_features(sample, dictionary))
     if featured.isEmpty():
         raise ValueError("there are no labelled findings to learn from")
