@@ -60,6 +60,26 @@ def test_an_address_is_found_right_after_punctuation():
     assert mentions("--jo@example.org") == [(2, 16, "email", "jo@example.org")]
 
 
+@pytest.mark.parametrize(
+    ("before", "written", "after"),
+    [
+        ("IBAN ", "BE68 5390 0754 7034", " BIC GEBABEBB"),
+        ("pay ", "ES91 2100 0418 4502 0005 1332", " EUR 40"),
+        ("", "BE68539007547034", " 2024"),
+        ("order AB12 ", "4111 1111 1111 1111", " ok"),
+        ("rang ", "+44 20 7946 0958", " 10 times"),
+        ("rang ", "+44 20 7946 095810", " times"),
+        ("电话", "212-555-0142", "请"),
+        ("邮箱", "jo@example.org", "请联系"),
+        ("write to ", "用户@例子.中国", " today"),
+    ],
+)
+def test_an_identifier_is_told_from_its_neighbours(before, written, after):
+    (alone,) = mentions(written)
+    span = len(before), len(before + written)
+    assert mentions(before + written + after) == [(*span, alone.kind, alone.value)]
+
+
 def test_check_digits_stay_valid():
     assert entities.luhn_remainder(surrogate(KEY, "card", "4111111111111111", 0)) == 0
 
@@ -70,6 +90,7 @@ def test_check_digits_stay_valid():
         "Version 2.0. of 2024-01-05 at 12:30:45, or 1.2.3.4.5 and 999.1.1.1",
         "pi is 3.1415926535897932, and ab1234567890123456cd is a checksum",
         "The Apache License, @handle, and 1700000000001 milliseconds",
+        "serial 14111111111111111 ends like a card",
     ],
 )
 def test_lookalikes_are_left_alone(text):

@@ -41,10 +41,13 @@ _TITLES = {
     **dict.fromkeys("Dr Prof Mx".split(), GIVEN_NAME),
 }
 
+# Part of a word, in a script that puts spaces between words. In the others, prose abuts anything.
+_LETTER = r"[^\W\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}ー]"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # The written forms of identifiers. At any place, the first that fits counts.
 _FORMS = {
-    EMAIL: r"(?<![.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\w-]++\.)+\p{L}{2,}",
+    EMAIL: rf"(?<![.%+-])[.%+-]*+\K(?:[{_LETTER}.%+-]++|[\w--{_LETTER}]{{1,8}}+)"
+    rf"@(?:[\w-]++\.)+(?:[{_LETTER}&&\p{{L}}]{{2,}}|\p{{L}}{{2,}})",
     IBAN: r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     IPV4: rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
     IPV6: r"(?<!:)[0-9A-Fa-f]{4}(?::{1,2}[0-9A-Fa-f]{1,4}){1,7}",
@@ -55,10 +58,16 @@ _FORMS = {
     r"|\+[0-9](?:[ .-]?\(?[0-9]\)?){7,14}"
     r"|0[0-9](?:[ .][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{3,4}",
 }
-_IDENTIFIER = regex.compile(
-    r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{form})" for kind, form in _FORMS.items()) + r")(?!\w)"
-)
+_ANY_FORM = "|".join(f"(?P<{kind}>{form})" for kind, form in _FORMS.items())
+_IDENTIFIER = regex.compile(f"(?<!{_LETTER})(?:{_ANY_FORM})(?!{_LETTER})", regex.VERSION1)
 _COUNTRY_PREFIX = regex.compile(r"^(?:\+[0-9]{1,3}(?=[ .(-])|\+[17]|\+[0-9]{2}|1(?=[ .(-]))")
+# How many digits follow the calling code, in countries whose numbers all have one length.
+_NATIONAL_DIGITS = {
+    **dict.fromkeys("+45 +47 +65".split(), 8),
+    **dict.fromkeys("+27 +31 +33 +34 +41 +48 +61 +351".split(), 9),
+    **dict.fromkeys("+1 +7 +30 +44 +52 +90 +91".split(), 10),
+}
+_SHORTEST_IBAN = 15
 
 _PROPER = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
 _PROPER_WORD = regex.compile(rf"\b(?:{_PROPER}|\p{{Lu}}{{2,}})\b")
@@ -116,9 +125,29 @@ def iban_remainder(iban: str) -> int:
 
 
 def _identifiers(text: str) -> Iterator[Mention]:
-    for match in _IDENTIFIER.finditer(text):
-        if value := _entity(match.lastgroup, match[0]):
-            yield Mention(*match.span(), match.lastgroup, value)
+    position = 0
+    while match := _IDENTIFIER.search(text, position):
+        kind, start = match.lastgroup, match.start()
+        written = _without_trailing_words(kind, match[0])
+        if value := _entity(kind, written):
+            position = start + len(written)
+            yield Mention(start, position, kind, value)
+        else:
+            # A lookalike may overlap a real identifier.
+            position = start + 1
+
+
+def _without_trailing_words(kind: str, written: str) -> str:
+    """Forms of open length also match words that follow. Cut back to a complete one, if any."""
+
+    def is_complete(reading: str) -> bool:
+        if kind == PHONE and (country := _COUNTRY_PREFIX.match(reading)):
+            return len(_entity(kind, reading)) == _NATIONAL_DIGITS.get(country[0])
+        return kind != IBAN or _entity(kind, reading) is not None
+
+    words = written.split(" ")
+    readings = (" ".join(words[:count]) for count in range(len(words), 0, -1))
+    return next(filter(is_complete, readings), written)
 
 
 def _entity(kind: str, written: str) -> str | None:
@@ -139,7 +168,7 @@ def _entity(kind: str, written: str) -> str | None:
         # Sixteen digits count even with a wrong check digit: a mistyped card is still private.
         return compact if len(compact) == 16 or luhn_remainder(compact) == 0 else None
     if kind == IBAN:
-        return compact if iban_remainder(compact) == 1 else None
+        return compact if len(compact) >= _SHORTEST_IBAN and iban_remainder(compact) == 1 else None
     return compact
 
 
