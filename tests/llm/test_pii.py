@@ -117,6 +117,32 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[Α-Ω][ά-ώ]+[αη] [Α-Ω][ά-ώ]+(ου|η)", greek)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Dear Mr. van der Quill and Mrs de la Brandt", "Quill:surname Brandt:surname"),
+        ("ask Mr J.R. Quill", "Quill:surname"),
+        ("Maria\xa0Quill Brandt left", "Maria:female_name Quill:surname Brandt:surname"),
+        ("Anna Quill Paul Brandt", "Anna:female_name Quill:surname Paul:male_name Brandt:surname"),
+        ("Jean-Paul Quill-Brandt", "Jean:male_name Paul:male_name Quill:surname Brandt:surname"),
+        ("Prof Dr Frau Zelda Quill", "Zelda:female_name Quill:surname"),
+        ("signed MARIA QUILL, and Quill left", "MARIA:female_name QUILL:surname Quill:surname"),
+        ("Ms McQuill signed MCQUILL", "McQuill:surname MCQUILL:surname"),
+        ("THEN MARIA WENT HOME", ""),
+        ("王伟先生说，王伟见过国王", "王:surname 伟:male_name 王:surname 伟:male_name"),
+    ],
+)
+def test_forms_of_names(text, expected):
+    found = [f"{text[mention.start : mention.end]}:{mention.kind}" for mention in mentions(text)]
+    assert found == expected.split()
+
+
+def test_chinese_names_keep_script_length_and_coreference(spark):
+    full, short = rewritten(spark, ["李娜女士到了", "请问李女士"])
+    assert re.fullmatch("[一-鿿]{2}女士到了", full) and not set("李娜") & set(full)
+    assert short == f"请问{full[0]}女士"
+
+
 def test_spellings_of_one_entity_stay_one_entity(spark):
     one, other = rewritten(
         spark,

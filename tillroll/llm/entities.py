@@ -1,7 +1,6 @@
 """Find personal data in a text, and say which entity each mention stands for.
 
 Mentions of one entity may differ in case, spacing or country prefix; they have the same ``value``.
-Given names and surnames are entities of their own, so "Ms Rivera" stays tied to "Maria Rivera".
 """
 
 import ipaddress
@@ -12,34 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tillroll.llm.names import PERSON_SIGN, names_in
+
 EMAIL, PHONE, CARD, IBAN, SSN, IPV4, IPV6 = "email", "phone", "card", "iban", "ssn", "ipv4", "ipv6"
-FEMALE_NAME, MALE_NAME, GIVEN_NAME, SURNAME = "female_name", "male_name", "given_name", "surname"
-
-# Common given names that are not also common words, in Latin, Cyrillic and Greek script.
-_FEMALE_NAMES = """
-    Aisha Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Claire Claudia Elena
-    Elizabeth Emily Emma Fatima Giulia Hannah Helen Ingrid Isabel Isabelle Jane Jennifer Jessica
-    Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika
-    Nancy Nathalie Olivia Patricia Priya Rachel Rebecca Sabine Sandra Sarah Sofía Sophie Susan
-    Ursula Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия
-    Αικατερίνη Βασιλική Ελένη Μαρία Σοφία
-""".split()
-_MALE_NAMES = """
-    Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles
-    Christopher Daniel David Edward Francisco François George Giovanni Hans Henry Jacques James
-    Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel Mohammed
-    Nicolas Pablo Paul Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William
-    Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей
-    Γεώργιος Γιάννης Δημήτρης Κωνσταντίνος Νίκος
-""".split()
-GIVEN_NAMES = dict.fromkeys(_FEMALE_NAMES, FEMALE_NAME) | dict.fromkeys(_MALE_NAMES, MALE_NAME)
-
-# Forms of address, with the kind of given name that follows them.
-_TITLES = {
-    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split(), FEMALE_NAME),
-    **dict.fromkeys("Mr Herr Monsieur Señor Sr Господин".split(), MALE_NAME),
-    **dict.fromkeys("Dr Prof Mx".split(), GIVEN_NAME),
-}
 
 # Part of a word, in a script that puts spaces between words. In the others, prose abuts anything.
 _LETTER = r"[^\W\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}ー]"
@@ -69,18 +43,8 @@ _NATIONAL_DIGITS = {
 }
 _SHORTEST_IBAN = 15
 
-_PROPER = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-_PROPER_WORD = regex.compile(rf"\b(?:{_PROPER}|\p{{Lu}}{{2,}})\b")
-_PERSON = regex.compile(
-    rf"\b(?:(?:(?P<title>\L<titles>)\.? )+(?P<word>{_PROPER})|(?P<word>\L<given>))\b"
-    rf"(?: (?P<word>\L<given>)\b)*(?:(?: \p{{Lu}}\.)? (?P<word>{_PROPER})\b)?",
-    titles=list(_TITLES),
-    given=list(GIVEN_NAMES),
-)
-
-# Something that every identifier, and every person's first mention, contains; quick to look for.
+# Something that every identifier contains; quick to look for.
 _IDENTIFIER_SIGN = r"@|[0-9][0-9 ./()-]{5}|[A-Z]{2}[0-9]{2}|[0-9A-Fa-f]{4}:"
-_PERSON_SIGN = "|".join([*GIVEN_NAMES, *[rf"{title}\.? " for title in _TITLES]])
 
 
 class Mention(NamedTuple):
@@ -97,14 +61,14 @@ def mentions_in(texts: list[bytes]) -> Iterator[tuple[int, str, list[Mention]]]:
     column = pa.array(texts, pa.large_binary()).view(pa.large_string())
     signs = [
         pc.match_substring_regex(column, sign).to_pylist()
-        for sign in (_IDENTIFIER_SIGN, _PERSON_SIGN)
+        for sign in (_IDENTIFIER_SIGN, PERSON_SIGN)
     ]
     for place, (raw, has_identifier, has_person) in enumerate(zip(texts, *signs)):
         if not (has_identifier or has_person):
             continue
         text = raw.decode(errors="surrogateescape")
         found = [*(_identifiers(text) if has_identifier else ())]
-        found += _names(text) if has_person else ()
+        found += map(Mention._make, names_in(text)) if has_person else ()
         mentions = []
         for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
             if not mentions or mention.start >= mentions[-1].end:
@@ -170,18 +134,3 @@ def _entity(kind: str, written: str) -> str | None:
     if kind == IBAN:
         return compact if len(compact) >= _SHORTEST_IBAN and iban_remainder(compact) == 1 else None
     return compact
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """Every use of a known given name, or of a word that is part of a name in this text."""
-    kinds: dict[str, str] = {}
-    for match in _PERSON.finditer(text):
-        *given, last = match.captures("word")
-        title = next(iter(match.captures("title")), None)
-        for word in given:
-            kinds.setdefault(word, GIVEN_NAMES.get(word) or _TITLES[title])
-        kinds.setdefault(last, GIVEN_NAMES.get(last, SURNAME))
-    for match in _PROPER_WORD.finditer(text) if kinds else ():
-        name = match[0].capitalize() if match[0].isupper() else match[0]
-        if name in kinds:
-            yield Mention(*match.span(), kinds[name], name)

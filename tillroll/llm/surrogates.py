@@ -12,7 +12,7 @@ from random import Random
 from typing import NamedTuple
 
 from tillroll.llm import entities
-from tillroll.llm.entities import FEMALE_NAME, GIVEN_NAME, MALE_NAME, SURNAME
+from tillroll.llm.names import FEMALE_NAME, GIVEN_NAME, MALE_NAME, NAME_KINDS, SURNAME
 
 # After so many collisions a format counts as crowded, and its surrogates get more room.
 _ATTEMPTS_PER_WIDTH = 6
@@ -67,7 +67,13 @@ _SCRIPTS = {
         "πούλου δάκη νίδου",
     ),
 }
-_NAMES = (FEMALE_NAME, MALE_NAME, GIVEN_NAME, SURNAME)
+# Characters that are usual in each kind of Chinese name.
+_CHINESE_CHARACTERS = {
+    FEMALE_NAME: "婷芳娟丽莉萍玲燕霞雪梅兰慧颖倩琳",
+    MALE_NAME: "刚强军勇杰涛斌峰磊鹏辉浩龙彪毅凯",
+    GIVEN_NAME: "文宁晨安平嘉佳思雨子一清",
+    SURNAME: "苏魏吕丁沈姚卢姜崔钟谭陆汪范廖贾",
+}
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -75,7 +81,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     seed = f"{kind} {attempt} {value}".encode(errors="surrogateescape")
     random = Random(hmac.digest(key, seed, "sha256"))
     extra = attempt // _ATTEMPTS_PER_WIDTH
-    if kind in _NAMES:
+    if kind in NAME_KINDS:
+        if unicodedata.name(value[0], "").startswith("CJK"):
+            return "".join(random.choices(_CHINESE_CHARACTERS[kind], k=len(value) + extra))
         return _name(random, kind, value, syllables=2 + attempt // 2)
     if kind == entities.EMAIL:
         return _email(random, key, value, extra)
@@ -96,7 +104,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def in_format(written: str, kind: str, value: str, replacement: str) -> str:
     """``replacement`` spelled as ``written`` spells ``value``: same case, spacing and prefix."""
-    if kind in _NAMES or kind in (entities.IPV4, entities.IPV6):
+    if kind in NAME_KINDS or kind in (entities.IPV4, entities.IPV6):
         return replacement.upper() if written.isupper() else replacement
     if kind == entities.EMAIL:
         pairs = zip(written.ljust(len(replacement)), replacement)
