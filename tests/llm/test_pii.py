@@ -143,6 +143,12 @@ def test_chinese_names_keep_script_length_and_coreference(spark):
     assert short == f"请问{full[0]}女士"
 
 
+def test_a_gender_that_one_text_shows_holds_in_the_others(spark):
+    texts = ["Dr Kim Quill", "Ms Kim Quill", "Dr Robin Quill", "Ms Robin Quill", "Mr Robin Quill"]
+    doctor, woman, *disputed = (text.split()[1] for text in rewritten(spark, texts))
+    assert doctor == woman != "Kim" and len(set(disputed)) == 3
+
+
 def test_spellings_of_one_entity_stay_one_entity(spark):
     one, other = rewritten(
         spark,

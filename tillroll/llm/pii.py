@@ -7,7 +7,7 @@ are joined back to the documents.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,7 @@ from tillroll.llm import documents
 from tillroll.llm.characters import chunks
 from tillroll.llm.documents import ROW, ROW_KEY
 from tillroll.llm.entities import Mention, mentions_in
+from tillroll.llm.names import FEMALE_NAME, GIVEN_NAME, MALE_NAME
 from tillroll.llm.surrogates import in_format, surrogate
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
@@ -39,9 +40,9 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key")
     mentioned = materialize(find_entities(docs))
-    retried = assign_surrogates(mentioned, key).where("attempt > 0").drop("attempt")
+    irregular = materialize(_irregular(assign_surrogates(mentioned, key)))
     exceptions = materialize(
-        lookup(mentioned, retried, _ENTITY, "inner")
+        lookup(mentioned, irregular, _ENTITY, "inner")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("exceptions"))
     )
@@ -113,6 +114,25 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError("there are more entities of one kind than its format has free values")
 
 
+def _irregular(assigned: DataFrame) -> DataFrame:
+    """The entities whose ``surrogate`` is not their own first attempt.
+
+    A given name whose gender one text leaves open ("Dr Kim Lee") takes the surrogate that it has in
+    others ("Ms Kim Lee"), if those agree on the gender.
+    """
+    is_open, is_retried = F.col("kind") == GIVEN_NAME, F.col("attempt") > 0
+    is_gendered = F.col("kind").isin(FEMALE_NAME, MALE_NAME)
+    # A value has one row for each kind at most.
+    gendered = F.collect_list(F.when(is_gendered, F.col("surrogate")))
+    borrowed = F.when(is_open & (F.size("gendered") == 1), F.get("gendered", 0))
+    return (
+        assigned.where(is_open | is_gendered | is_retried)
+        .withColumn("gendered", gendered.over(Window.partitionBy("value")))
+        .where(is_retried | borrowed.isNotNull())
+        .select(*_ENTITY, F.coalesce(borrowed, "surrogate").alias("surrogate"))
+    )
+
+
 def _rewritten(text: str, mentions: list[Mention], key: bytes, chosen: dict) -> dict:
     parts, spans, copied, length = [], [], 0, 0
     for start, end, kind, value in mentions:
