@@ -3,8 +3,9 @@
 from contextlib import closing
 
 import pyarrow.parquet as pq
+import pytest
 
-from tests.llm.corpus import frame, numbered, odd_docs, odd_rows
+from tests.llm.corpus import clashes_survive, frame, numbered, odd_docs, odd_rows
 from tests.support import assert_matches_sql, bag, data_files, physical_plan
 from tillroll.definitions import sql_definition
 from tillroll.llm.digest_index import DigestIndex, text_digest
@@ -40,6 +41,30 @@ def test_the_index_is_sorted_and_never_shuffled(spark, tmp_path):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_compaction_leaves_one_sorted_file_a_bucket(spark, tmp_path, buckets):
+    grown = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for count in (100, 200):
+        grown.add(numbered(spark, map(str, range(count))))
+    for _ in range(2):
+        compact = grown.compact_into(str(tmp_path / "compact"), buckets)
+    files = [pq.read_table(file)["digest"].to_pylist() for file in data_files(tmp_path / "compact")]
+    assert len(files) == (buckets or 2) and all(digests == sorted(digests) for digests in files)
+    assert sorted(compact.entries().collect()) == sorted(grown.entries().collect())
+    later = frame(spark, [(900, "150"), (901, "new")])
+    assert decisions(compact, later) == {900: (150, False), 901: (901, True)}
+
+
+def test_deduplication_gives_whole_rows(strained, tmp_path):
+    index = DigestIndex(strained, str(tmp_path))
+    assert index.deduplicate(frame(strained, [])).collect() == []
+    index.add(frame(strained, [(99, " ")]))
+    rows = index.deduplicate(odd_docs(strained)).collect()
+    expected = {row for row in odd_rows() if row[0] not in (2, 3)}
+    assert len(rows) == len(expected) and {tuple(row[:4]) for row in rows} == expected
+    assert clashes_survive(rows)
+
+
 def test_odd_rows(strained, tmp_path):
     decided = bag(DigestIndex(strained, str(tmp_path)).add(odd_docs(strained)).drop("digest"))
     dropped = {row: count for row, count in decided.items() if not row[2]}

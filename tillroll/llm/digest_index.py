@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import documents
+from tillroll.llm.documents import ROW_KEY
 from tillroll.operators.joins import lookup
 from tillroll.settings import shuffle_partitions
 from tillroll.sources.filesystem import SharedPath
@@ -73,14 +74,30 @@ class DigestIndex:
         A null text equals an empty one, and long texts count in full. Of rows with the same id and
         equal texts exactly one is kept. An empty delivery adds nothing. Other columns are ignored.
         """
-        rows = materialize(
-            docs.select(
-                F.col("doc_id").cast("long"),
-                text_digest().alias("digest"),
-                F.monotonically_increasing_id().alias("serial"),
-            )
-        )
-        place = F.struct(F.col("doc_id").isNull(), "doc_id", "serial")
+        return self._decide(docs).drop("text_hash")
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """Index a delivery as ``add`` does, and give the rows that it keeps, with all columns.
+
+        Of rows with the same id and text, the one whose columns come first as JSON stays.
+        """
+        return documents.keep_once(docs, self._decide(docs), "kept")
+
+    def compact_into(self, location: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the entries to a new index with one sorted file for each of its ``buckets``.
+
+        Every delivery adds a file to every bucket, and a corpus may outgrow its number of buckets.
+        This index stays as it is. A copy that stopped midway is completed by calling this again.
+        """
+        target = DigestIndex(self._spark, location, buckets or self.buckets)
+        target.unknown(self.entries()).write.insertInto(target._table)
+        return target
+
+    def _decide(self, docs: DataFrame) -> DataFrame:
+        serial = F.monotonically_increasing_id().alias("serial")
+        keyed = documents.keyed(docs, text_digest().alias("digest"), serial)
+        rows = materialize(keyed.withColumn("doc_id", F.col("doc_id").cast("long")))
+        place = F.struct(F.col("doc_id").isNull(), *ROW_KEY, "serial")
         firsts = materialize(
             rows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("rows"))
         )
@@ -97,7 +114,7 @@ class DigestIndex:
         )
         alone = F.col("winner").isNull()
         return lookup(rows, contested, "digest").select(
-            "doc_id",
+            *ROW_KEY,
             "digest",
             F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
             (alone | (F.col("winner") == F.col("serial"))).alias("kept"),

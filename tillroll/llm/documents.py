@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tillroll.llm.characters import chunks
 from tillroll.operators.joins import lookup
+from tillroll.sources.scratch import materialize
 
 ROW_KEY = ["doc_id", "text_hash"]
 ROW = "_row"
@@ -64,6 +65,22 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
     return lookup(keyed(docs, packed()), facts, ROW_KEY, how, nulls_match=True)
 
 
+def keep_once(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
+    """One row of ``docs`` for each ``ROW_KEY`` that ``decisions`` marks in the column ``stays``.
+
+    ``decisions`` has a row for each row of ``docs``. Of rows with the same key, the one whose
+    columns come first as JSON is taken. Only the keys that lose a row are joined to the texts.
+    """
+    counted = decisions.groupBy(*ROW_KEY).agg(F.max(stays).alias(stays), F.count("*").alias("rows"))
+    surplus = materialize(counted.where(~F.col(stays) | (F.col("rows") > 1)))
+    kept = with_facts(docs, surplus.select(*ROW_KEY), "anti")
+    repeated = surplus.where(stays).select(*ROW_KEY)
+    if not repeated.isEmpty():
+        copies = with_facts(docs, repeated, "semi")
+        kept = kept.union(copies.groupBy(*ROW_KEY).agg(F.min_by(ROW, F.to_json(ROW))))
+    return unpacked(kept)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with its classes, which executors may lack."""
     return spark.sparkContext.broadcast(_WithClasses(model))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm import documents, vantage
-from tillroll.llm.documents import ROW, ROW_KEY
+from tillroll.llm.documents import ROW_KEY
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.settings import shuffle_partitions
@@ -90,14 +90,7 @@ def drop_near_duplicates(
     Of rows with the same id and text, the one whose columns come first as JSON stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    counted = groups.groupBy(*ROW_KEY, "is_first").agg(F.count("*").alias("rows"))
-    surplus = materialize(counted.where(~F.col("is_first") | (F.col("rows") > 1)))
-    kept = documents.with_facts(docs, surplus.select(*ROW_KEY), "anti")
-    repeated = surplus.where("is_first").select(*ROW_KEY)
-    if not repeated.isEmpty():
-        copies = documents.with_facts(docs, repeated, "semi")
-        kept = kept.union(copies.groupBy(*ROW_KEY).agg(F.min_by(ROW, F.to_json(ROW))))
-    return documents.unpacked(kept)
+    return documents.keep_once(docs, groups, "is_first")
 
 
 def fingerprint_components(prints: DataFrame, max_distance: int) -> DataFrame:
