@@ -3,7 +3,7 @@
 import re
 
 from tests.llm.corpus import clashes_survive, frame, numbered, odd_docs, prose
-from tillroll.llm.decontamination import decontaminate, flag_contamination
+from tillroll.llm.decontamination import benchmark_matches, decontaminate, flag_contamination
 from tillroll.llm.queries import template_decontamination
 from tillroll.sources.raw import read_raw
 
@@ -49,6 +49,15 @@ def test_what_is_caught_and_what_is_not(spark):
     assert found == cases
 
 
+def test_a_passage_of_many_items_and_many_documents_does_not_pair_them_all(spark):
+    opening = prose("instruction", 15)
+    items = benchmark(spark, *[(item, f"{opening} {prose(item, 30)}") for item in range(10, 60)])
+    docs = numbered(spark, [f"{prose(-n, n)} see {opening} now" for n in range(1, 201)])
+    traces, matches = benchmark_matches(docs, items)
+    assert traces.count() == 200
+    assert sorted(row.item_id for row in matches.collect()) == list(range(10, 60))
+
+
 def test_odd_rows(strained):
     items = benchmark(strained, (1, ORIGINAL), (None, ORIGINAL), (5, None), (6, ""), (7, "1 2 3"))
     docs = odd_docs(strained, ORIGINAL)

@@ -5,6 +5,10 @@ hash join. A bitmap of bounded size drops most document windows before it. Joine
 at the same shift form an *alignment*, in which each slot of the item faces a slot of the document.
 An alignment counts only if those slots agree: a question about other people and other amounts is
 the same question, but one in which the people have changed roles halfway is not.
+
+An instruction may open thousands of items and stand in a third of all documents. So documents are
+first grouped by their *trace*, the benchmark windows that they hold with their spacing and values.
+Nothing else bears on the verdict, and only one document of each trace is joined with the items.
 """
 
 from dataclasses import dataclass
@@ -12,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
@@ -28,6 +32,7 @@ _LEXICON_BITS = 26
 # The filter of windows has 2 ** 10 bits for each, so that one other window in a thousand passes.
 _SPARE_BITS = 10
 
+_TRACE = ["trace_high", "trace_low"]
 _ITEM = ["item_id", "item_hash", "item_words", "item_tokens"]
 _WINDOWS = "window long, place int, values array<long>"
 _ITEM_WINDOWS = f"{_WINDOWS}, kinds array<int>, words array<int>, item_words int, item_tokens int"
@@ -62,10 +67,10 @@ def flag_contamination(
     are replaced.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
-    found = benchmark_matches(docs, benchmark, criteria).groupBy(*ROW_KEY)
-    facts = materialize(found.agg(F.count("*").alias("items"), best.alias("best")))
+    traces, matches = benchmark_matches(docs, benchmark, criteria)
+    facts = matches.groupBy(*_TRACE).agg(F.count("*").alias("items"), best.alias("best"))
     return documents.unpacked(
-        documents.with_facts(docs, facts),
+        documents.with_facts(docs, _for_documents(traces, facts)),
         contaminated=F.col("items").isNotNull(),
         n_items=or_zero("items"),
         **{name: F.col("best")[name] for name in ("item_id", "coverage", "reparameterised")},
@@ -76,26 +81,28 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contamination`` does not flag."""
-    flagged = benchmark_matches(docs, benchmark, criteria).select(*ROW_KEY).distinct()
-    return documents.unpacked(documents.with_facts(docs, materialize(flagged), "anti"))
+    traces, matches = benchmark_matches(docs, benchmark, criteria)
+    flagged = _for_documents(traces, matches.select(*_TRACE).distinct())
+    return documents.unpacked(documents.with_facts(docs, flagged, "anti"))
 
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
-) -> DataFrame:
-    """One row for each document key and item in it, with how much matched and how."""
+) -> tuple[DataFrame, DataFrame]:
+    """The trace of each document key that has one, and each trace's items with how they matched."""
     spark = docs.sparkSession
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
     lexicon = documents.share(spark, _lexicon(benchmark))
     item_windows = materialize(_item_windows(items, lexicon, criteria))
-    hits = lookup(_document_windows(docs, lexicon, item_windows), item_windows, "window", "inner")
+    traces, trace_windows = _traces(_document_windows(docs, lexicon, item_windows))
+    hits = lookup(trace_windows, item_windows, "window", "inner")
 
     words = F.aggregate("tokens.words", F.lit(0), lambda total, count: total + count)
     enough = (F.col("words") >= criteria.min_words) | (F.col("coverage") >= criteria.min_coverage)
-    return (
+    return traces, (
         _consistent(_alignments(hits), criteria)
-        .select(*ROW_KEY, *_ITEM, "changed", F.inline("tokens"))
-        .groupBy(*ROW_KEY, *_ITEM)
+        .select(*_TRACE, *_ITEM, "changed", F.inline("tokens"))
+        .groupBy(*_TRACE, *_ITEM)
         .agg(
             F.collect_set(F.struct("place", "words")).alias("tokens"),
             F.min("changed").alias("reparameterised"),
@@ -103,10 +110,29 @@ def benchmark_matches(
         .withColumn("words", words)
         .withColumn("coverage", F.col("words") / F.col("item_words"))
         .where(enough)
-        .select(*ROW_KEY, "item_id", "words", "coverage", "reparameterised")
+        .select(*_TRACE, "item_id", "words", "coverage", "reparameterised")
     )
 
 
+def _traces(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's trace as 128 hashed bits, and the windows of one document for each trace."""
+    first_place = F.min("place").over(Window.partitionBy(*ROW_KEY))
+    spaced = materialize(windows.distinct().withColumn("place", F.col("place") - first_place))
+    halves = [
+        F.bit_xor(F.xxhash64(F.lit(half), "window", "place", "values")).alias(half)
+        for half in _TRACE
+    ]
+    traces = materialize(spaced.groupBy(*ROW_KEY).agg(*halves))
+    firsts = traces.groupBy(*_TRACE).agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+    examples = materialize(firsts.select(*_TRACE, "first.*"))
+    return traces, lookup(spaced, examples, ROW_KEY, "inner", nulls_match=True).drop(*ROW_KEY)
+
+
+def _for_documents(traces: DataFrame, facts: DataFrame) -> DataFrame:
+    """Facts about traces as stored facts about the documents that have them."""
+    return materialize(lookup(traces, materialize(facts), _TRACE, "inner").drop(*_TRACE))
+
+
 def _lexicon(benchmark: DataFrame) -> Lexicon:
     def words_of(texts: list[bytes]) -> dict:
         hashes, initials, bounds = split_words(texts)
@@ -158,7 +184,8 @@ def _document_windows(docs: DataFrame, lexicon: Broadcast, item_windows: DataFra
             picked.append((starts, np.full(len(starts), length), hashes[starts]))
         return _window_rows(template, picked)
 
-    return documents.rows_from_texts(documents.keyed(docs, "text"), windows_of, _WINDOWS)
+    passed = documents.rows_from_texts(documents.keyed(docs, "text"), windows_of, _WINDOWS)
+    return lookup(passed, item_windows.select("window").distinct(), "window", "semi")
 
 
 def _window_rows(template: Template, picked: list[tuple], **per_token: np.ndarray) -> dict:
@@ -191,8 +218,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     return (
-        hits.select(*ROW_KEY, *_ITEM, shift, F.explode(F.transform("kinds", token)).alias("token"))
-        .groupBy(*ROW_KEY, *_ITEM, "shift")
+        hits.select(*_TRACE, *_ITEM, shift, F.explode(F.transform("kinds", token)).alias("token"))
+        .groupBy(*_TRACE, *_ITEM, "shift")
         .agg(F.collect_set("token").alias("tokens"))
     )
 
