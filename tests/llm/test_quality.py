@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpus import clashes_survive, frame, odd_docs, odd_rows, prose
+from tests.llm.corpus import clashes_survive, frame, numbered, odd_docs, odd_rows, prose
 from tillroll.llm import attention, quality
 from tillroll.llm.passages import PASSAGE_WORDS, encode_passages
 from tillroll.llm.queries import attention_quality
@@ -80,3 +80,10 @@ def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, medium_dir, tmp_
     docs.repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
     again = dict(attention_quality(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx(dict(scored.select("doc_id", "score").collect()))
+
+
+def test_the_longest_documents_leave_a_sample_of_too_many_passages(spark, monkeypatch):
+    monkeypatch.setattr(quality.attention, "train", lambda _, passages, *others: passages.tolist())
+    docs = numbered(spark, [prose("long", 20_000), prose("short", 10), None, prose("brief", 10)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(4)], LABELS)
+    assert quality.fit_quality_model(docs, labels, max_passages=10) == [1, 1, 1]

@@ -1,7 +1,7 @@
 """A quality classifier that learns from documents' labels which of their passages matter."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import attention, documents
@@ -14,7 +14,11 @@ from tillroll.sources.scratch import materialize
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 5000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 5000,
+    seed: int = 0,
+    max_passages: int = 200_000,
 ) -> AttentionModel:
     """Learn from the whole texts of at most ``max_documents`` labelled documents.
 
@@ -22,6 +26,9 @@ def fit_quality_model(
     seeded hash of the id, so the model doesn't depend on partitioning. Labels without an id, a
     value or a document are ignored, and repeated labels are averaged. A repeated id gives one
     example, its first text in byte order. Without any example, every score is 0.5.
+
+    The sample is trained on in one place. So if it has more than ``max_passages`` passages in all,
+    its longest documents are left out.
     """
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     averaged = materialize(known.groupBy("doc_id").agg(F.avg("quality").alias("label")))
@@ -33,8 +40,8 @@ def fit_quality_model(
         .agg(F.min("text").alias("text"))
     )
     encoded = documents.text_function(docs.sparkSession, _flat_features, "array<float>")
-    bags = examples.select("doc_id", "label", encoded("text").alias("features")).toArrow()
-    bags = bags.sort_by("doc_id")
+    stored = materialize(examples.select("doc_id", "label", encoded("text").alias("features")))
+    bags = _shortest_within(stored, max_passages).toArrow().sort_by("doc_id")
     features = bags["features"].combine_chunks()
     return attention.train(
         features.flatten().to_numpy().reshape(-1, FEATURES),
@@ -66,6 +73,14 @@ def _score(docs: DataFrame, model: AttentionModel) -> Column:
     return scorer("text")
 
 
+def _shortest_within(bags: DataFrame, max_passages: int) -> DataFrame:
+    # Window and broadcast hold the ids of the bounded sample, without its features.
+    sizes = bags.select("doc_id", F.size("features").alias("size"))
+    totals = sizes.withColumn("total", F.sum("size").over(Window.orderBy("size", "doc_id")))
+    fitting = totals.where(F.col("total") <= max_passages * FEATURES)
+    return bags.join(F.broadcast(fitting), "doc_id", "semi")
+
+
 def _flat_features(texts: list[bytes]) -> list[np.ndarray]:
     features, passage_counts = encode_passages(texts)
     return np.split(features.ravel(), offsets(passage_counts)[1:-1] * FEATURES)
