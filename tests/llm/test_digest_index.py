@@ -38,7 +38,7 @@ def test_the_index_is_sorted_and_never_shuffled(spark, tmp_path):
     assert len(files) == 5 and all(digests == sorted(digests) for digests in files)
     plan = physical_plan(index.unknown(docs.select(text_digest().alias("digest"))))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
 
 
 @pytest.mark.parametrize("buckets", [None, 5])

@@ -18,6 +18,8 @@ from tillroll.settings import shuffle_partitions
 from tillroll.sources.filesystem import SharedPath
 from tillroll.sources.scratch import materialize
 
+# Lets Spark rely on the order of a bucket that has one file, instead of sorting it again.
+_TRUST_FILE_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 # White space that is not already one plain space.
 _LOOSE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -36,6 +38,8 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self._spark = spark
+        if spark.conf.get(_TRUST_FILE_ORDER, None) is None:
+            spark.conf.set(_TRUST_FILE_ORDER, "true")
         folder = SharedPath(spark, location)
         layout, entries = folder / "layout.json", folder / "entries"
         if not layout.exists():
