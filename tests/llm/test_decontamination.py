@@ -49,6 +49,39 @@ def test_what_is_caught_and_what_is_not(spark):
     assert found == cases
 
 
+def test_the_slot_check_gives_one_verdict_whatever_the_new_names_are(spark):
+    cases = {}
+    for number in range(20):
+        one, other = (f"X{prose((role, number), 1)}{role}" for role in "ab")
+        for people, is_same_question in {
+            (one, other, one, other): True,
+            (one, other, other, one): False,
+            (one, one, one, one): False,
+        }.items():
+            cases[QUESTION.format(one, *people[:2], 5, 8, "km", *people[2:])] = is_same_question
+    flagged = flag_contamination(numbered(spark, cases), benchmark(spark))
+    assert dict(flagged.select("text", "contaminated").collect()) == cases
+
+
+def test_words_that_change_with_a_name_or_a_number_do_not_hide_an_item(spark):
+    story = (
+        "On {1} {3} birthday {0} gets {4} marbles, and {2} gives some to {1} best friend. "
+        "Then {2} loses {5} of them, so what has {2} left in {1} bag?"
+    )
+    original = story.format("Tom", "his", "he", "9th", 30, 4)
+    items = benchmark(spark, (5, original), (6, "what did he say after that"))
+    cases = {
+        original: (5, False),
+        story.format("Ines", "her", "she", "21st", 12, "five"): (5, True),
+        story.format("Ines", "her", "she", "third", 12, 5): (5, True),
+        "and what did he say after that?": (6, False),
+        "and what did she say after that?": None,
+    }
+    rows = flag_contamination(numbered(spark, cases), items).collect()
+    found = {r.text: (r.item_id, r.reparameterised) if r.contaminated else None for r in rows}
+    assert found == cases
+
+
 def test_a_passage_of_many_items_and_many_documents_does_not_pair_them_all(spark):
     opening = prose("instruction", 15)
     items = benchmark(spark, *[(item, f"{opening} {prose(item, 30)}") for item in range(10, 60)])

@@ -24,7 +24,7 @@ from tillroll.llm import documents
 from tillroll.llm.characters import Char, offsets, spread
 from tillroll.llm.documents import ROW_KEY
 from tillroll.llm.hash_filter import build_filter
-from tillroll.llm.templates import LITERAL, NAME, Lexicon, Template, split_words
+from tillroll.llm.templates import FIRST_SLOT, NAME, Lexicon, Template, split_words
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
@@ -156,7 +156,7 @@ def _item_windows(items: DataFrame, lexicon: Broadcast, criteria: Criteria) -> D
         template = lexicon.value.template(texts)
         sizes = np.diff(template.bounds)
         own_length = np.repeat(np.minimum(sizes, criteria.window), sizes)
-        literals = offsets(template.kinds == LITERAL)
+        literals = offsets(template.kinds < FIRST_SLOT)
         picked = []
         for length, hashes in template.windows(range(1, criteria.window + 1)):
             starts = np.flatnonzero(own_length[: len(hashes)] == length)
@@ -205,7 +205,7 @@ def _window_rows(template: Template, picked: list[tuple], **per_token: np.ndarra
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """The item's tokens that matched at each shift, with both values: no more than the item has."""
+    """The item's tokens that matched at each shift, in order and each once, with both values."""
 
     def token(kind: Column, at: Column) -> Column:
         return F.struct(
@@ -220,35 +220,33 @@ def _alignments(hits: DataFrame) -> DataFrame:
     return (
         hits.select(*_TRACE, *_ITEM, shift, F.explode(F.transform("kinds", token)).alias("token"))
         .groupBy(*_TRACE, *_ITEM, "shift")
-        .agg(F.collect_set("token").alias("tokens"))
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     )
 
 
 def _consistent(alignments: DataFrame, criteria: Criteria) -> DataFrame:
     """Keep the alignments whose slots agree, and add whether any of them ``changed``.
 
-    A slot conflicts if an earlier one turned the same value into another, or another name into the
-    same. A slot at either end of the item may have merged with the document's words around it, and
-    is left out.
+    A slot conflicts if the first with its value turned that into another, or if any slot turns
+    another name into the same. A slot at either end of the item may have merged with the document's
+    words around it, and is left out.
     """
 
     def conflicts(slot: Column) -> Column:
-        def first_with_same(side: str) -> Column:
-            return F.get("slots", F.array_position(f"slots.{side}", slot[side]).cast("int") - 1)
+        def merges(other: Column) -> Column:
+            return (other["new"] == slot["new"]) & (other["old"] != slot["old"])
 
-        merged = (slot["kind"] == NAME) & (first_with_same("new")["old"] != slot["old"])
-        return merged | (first_with_same("old")["new"] != slot["new"])
+        first = F.get("slots", F.array_position("slots.old", slot["old"]).cast("int") - 1)
+        return (first["new"] != slot["new"]) | ((slot["kind"] == NAME) & F.exists("slots", merges))
 
     def changed(slots: Column | str) -> Column:
         return F.exists(slots, lambda slot: slot["old"] != slot["new"])
 
-    def is_inner_slot(token: Column) -> Column:
-        return (token["kind"] != LITERAL) & token["place"].between(1, F.col("item_tokens") - 2)
-
+    inner = F.filter("tokens", lambda token: token["place"].between(1, F.col("item_tokens") - 2))
     consistency = 1 - or_zero(F.try_divide(F.size(F.filter("slots", conflicts)), F.size("slots")))
     return (
-        alignments.withColumn("slots", F.filter("tokens", is_inner_slot))
+        alignments.withColumn("slots", F.filter(inner, lambda token: token["kind"] >= FIRST_SLOT))
         .where(consistency >= criteria.min_consistency)
         .where((F.col("item_tokens") >= criteria.window) | ~changed("tokens"))
-        .withColumn("changed", changed("slots"))
+        .withColumn("changed", changed(inner))
     )

@@ -1,7 +1,8 @@
 """Reduce texts to templates: their words in lower case, with typed slots for what can be swapped.
 
 "Ana runs 5 km" and "Li Wei runs twelve miles" both become ``NAME runs NUMBER UNIT``. Punctuation is
-dropped, and neighbouring slots of one type merge, so ``1,200.50`` is one number.
+dropped, and neighbouring slots of one type merge, so ``1,200.50`` is one number. Pronouns change
+with the names, so they all read alike.
 """
 
 import unicodedata
@@ -14,14 +15,21 @@ import numpy as np
 from tillroll.llm.characters import CLASSES, Char, chained, changes, code_points, span_hashes
 from tillroll.llm.hash_filter import HashFilter
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
+# The kinds of tokens. Those from ``FIRST_SLOT`` on stand for a value that a question may vary.
+LITERAL, PRONOUN, NUMBER, UNIT, NAME = range(5)
+FIRST_SLOT = NUMBER
 
-# English numbers in words.
+# The English pronouns that show a gender.
+PRONOUNS = "he him his himself she her hers herself".split()
+
+# English numbers in words, and the endings that make ordinals of digits.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen
+    first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth
 """.split()
+ORDINAL_ENDINGS = "st nd rd th".split()
 
 # Units of length, area, mass, volume, time, money and other measures; the plain ones also take "s".
 _PLAIN_UNITS = """
@@ -87,8 +95,10 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return Words(hashes, CLASSES[points[starts]], np.searchsorted(starts, bounds))
 
 
-_NUMBER_HASHES = split_words([" ".join(NUMBER_WORDS).encode()]).hashes
-_UNIT_HASHES = split_words([" ".join(UNIT_WORDS).encode()]).hashes
+_PRONOUN_HASHES, _NUMBER_HASHES, _ENDING_HASHES, _UNIT_HASHES = (
+    split_words([" ".join(words).encode()]).hashes
+    for words in (PRONOUNS, NUMBER_WORDS, ORDINAL_ENDINGS, UNIT_WORDS)
+)
 
 
 @dataclass(frozen=True)
@@ -107,18 +117,23 @@ class Lexicon:
         opens_text = np.zeros(len(hashes) + 1, bool)
         opens_text[bounds] = True
 
+        def right_after(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            following = places[~opens_text[places + 1]] + 1
+            return following[np.isin(hashes[following], wanted)]
+
         kinds = np.full(len(hashes), LITERAL, np.uint8)
         unusual = np.flatnonzero(~self.ordinary.holds(hashes))
         kinds[unusual[(initials[unusual] == Char.UPPER) | self.known.holds(hashes[unusual])]] = NAME
-        measured = np.flatnonzero((initials == Char.DIGIT) | np.isin(hashes, _NUMBER_HASHES))
+        kinds[np.isin(hashes, _PRONOUN_HASHES)] = PRONOUN
+        numbers = np.flatnonzero((initials == Char.DIGIT) | np.isin(hashes, _NUMBER_HASHES))
+        measured = np.append(numbers, right_after(numbers, _ENDING_HASHES))
         kinds[measured] = NUMBER
         # A unit follows a number, and may have a second word, as "km/h" has.
         for _ in range(2):
-            following = measured[~opens_text[measured + 1]] + 1
-            measured = following[np.isin(hashes[following], _UNIT_HASHES)]
+            measured = right_after(measured, _UNIT_HASHES)
             kinds[measured] = UNIT
 
-        firsts = np.flatnonzero((kinds == LITERAL) | changes(kinds) | opens_text[:-1])
+        firsts = np.flatnonzero((kinds < FIRST_SLOT) | changes(kinds) | opens_text[:-1])
         edges = np.append(firsts, len(hashes))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
         values = np.diff(sums[edges])
