@@ -55,6 +55,22 @@ def test_candidates_and_their_spans(spark):
     assert all(text[row.start : row.end] == row.value for row in found)
 
 
+def test_values_in_quotes_headers_commands_and_markup(spark):
+    cases = {
+        "password = 'p@ss(w0rd);x9'": "p@ss(w0rd);x9",
+        'pwd: "longenough@tail"': "longenough@tail",
+        "'token' => 'abcD3fgh1jk'": "abcD3fgh1jk",
+        "Authorization: Bearer aB3dE5gH7jK9": "aB3dE5gH7jK9",
+        "login --password hunter2xyz": "hunter2xyz",
+        "<Password>s3cr3tValue</Password>": "s3cr3tValue",
+        'url = "db://me:hunter2!x@host"': "hunter2!x",
+        'link = "user=me;pwd=hunter2xyz"': "hunter2xyz",
+    }
+    docs = numbered(spark, cases).withColumn("path", F.lit("notes"))
+    found = secret_scan.find_candidates(docs).select("doc_id", "value").collect()
+    assert sorted(found) == list(enumerate(cases.values()))
+
+
 def test_held_out_accuracy(spark, model):
     lines = invented_lines(2, 400)
     found = secret_scan.scan_secrets(spark.createDataFrame(lines, LINES), model).collect()

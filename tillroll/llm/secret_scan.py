@@ -27,11 +27,13 @@ from tillroll.sources.scratch import materialize
 
 FINDING = ["value", "before", "after", "path"]
 
-# A value of eight or more characters after "=" or ":", or any token of twenty or more.
-_CANDIDATE = (
-    r"""[=:][ \t]{0,8}["']?([^\s"'`,;:=@()<>\[\]{}]{8,}=*)"""
-    r"|([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9+/_-]{8,})*)"
-)
+# What stands before a value in code, a request header, a command line or XML.
+_LEAD = r"(?:=>|[=:]|(?:Bearer|--password|--token) |<(?i:password|secret|token)>)[ \t]{0,8}"
+# Quotes take in punctuation, but not ":" or "=", which may lead to a value within.
+_QUOTED = r""""([^\s":=]{8,}=*)"|'([^\s':=]{8,}=*)'"""
+_BARE = r"""["']?([^\s"'`,;:=@()<>\[\]{}]{8,}=*)"""
+_LONG_TOKEN = r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9+/_-]{8,})*)"
+_CANDIDATE = f"{_LEAD}(?:{_QUOTED}|{_BARE})|{_LONG_TOKEN}"
 _CONTEXT_CHARACTERS = 60
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
