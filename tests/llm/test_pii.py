@@ -129,6 +129,10 @@ def test_names_keep_gender_script_and_coreference(spark):
         ("signed MARIA QUILL, and Quill left", "MARIA:female_name QUILL:surname Quill:surname"),
         ("Ms McQuill signed MCQUILL", "McQuill:surname MCQUILL:surname"),
         ("THEN MARIA WENT HOME", ""),
+        ("My name is Olu Quill, or Olu", "Olu:given_name Quill:surname Olu:given_name"),
+        ("Ich heiße Zelda und my name is Mr Brandt", "Zelda:given_name Brandt:surname"),
+        ('To: "Olu Quill" <o@example.org>', "Olu:given_name Quill:surname o@example.org:email"),
+        ("Title: Hidden Figures <b>, and my name is not on it", ""),
         ("王伟先生说，王伟见过国王", "王:surname 伟:male_name 王:surname 伟:male_name"),
     ],
 )

@@ -1,4 +1,4 @@
-"""Find people's names in a text, by a form of address or a known given name.
+"""Find people's names in a text, by a form of address, an introduction or a known given name.
 
 Each part of a name is an entity of its own, so "Ms Rivera" stays tied to "Maria Rivera-López".
 Initials and particles such as "van" say little about a person, and are not entities.
@@ -38,6 +38,11 @@ _TITLES = {
 }
 # The small words that may open a surname.
 _PARTICLES = "al bin da de del della den der di dos du la le ter van von zu".split()
+# What announces a name of any origin: an introduction before it, or its mailbox after it.
+_INTRODUCTION = (
+    "(?i:my name is|full name:|mein name ist|ich heiße|je m'appelle|me llamo|меня зовут)"
+)
+_MAILBOX = r'"? <[^\s<>@]+@'
 
 # Common Chinese surnames, and the forms of address that follow a name.
 _CHINESE_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑梁宋唐韩冯邓曹彭萧董袁潘蒋蔡"
@@ -50,6 +55,8 @@ PERSON_SIGN = "|".join(
         *map(str.upper, GIVEN_NAMES),
         *[f"{title}[. \xa0]" for title in _TITLES],
         *_CHINESE_TITLES,
+        _INTRODUCTION,
+        _MAILBOX,
     ]
 )
 
@@ -67,9 +74,11 @@ _IN_CAPITALS = (
     rf"(?<!\p{{Lu}}{{2}}{_GAP})(?P<given>\L<capitals>){_GAP}(?P<surname>{_CAPITALS})\b"
     rf"(?!{_GAP}\p{{Lu}}{{2}})"
 )
+_INTRODUCED = rf"(?<=\b{_INTRODUCTION}{_GAP})(?P<given>{_WORD})(?:{_GAP}{_MIDDLE}{_SURNAMES})?"
+_IN_HEADER = rf'(?<=[:,]{_GAP}"?)(?P<given>{_WORD}){_GAP}{_MIDDLE}{_SURNAMES}(?={_MAILBOX})'
 _PERSON = regex.compile(
     rf"\b(?=\p{{Lu}})(?:(?:{_OPENING}|(?P<given>{_KNOWN}){_GAP}){_MIDDLE}{_SURNAMES}"
-    rf"|(?P<given>{_KNOWN})|{_IN_CAPITALS})",
+    rf"|(?P<given>{_KNOWN})|{_IN_CAPITALS}|{_INTRODUCED}|{_IN_HEADER})",
     titles=list(_TITLES),
     given=list(GIVEN_NAMES),
     capitals=[name.upper() for name in GIVEN_NAMES],
