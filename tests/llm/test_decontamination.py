@@ -82,6 +82,53 @@ def test_words_that_change_with_a_name_or_a_number_do_not_hide_an_item(spark):
     assert found == cases
 
 
+def best_matches(docs, items) -> dict:
+    rows = flag_contamination(docs, items).collect()
+    assert all(row.n_items <= 1 for row in rows)
+    return {r.text: (r.item_id, r.coverage, r.reparameterised) if r.n_items else None for r in rows}
+
+
+def test_every_word_of_an_item_dense_in_values_counts(spark):
+    # These questions, people and figures are made up for the test.
+    race = (
+        "{} runs {} {far} in {} minutes, {} runs {} {far} in {} minutes and "
+        "{} runs {} {far} in {} minutes. Who is fastest?"
+    )
+    original = race.format("Ana", 5, 30, "Ben", 8, 45, "Carl", 3, 20, far="km")
+    table = "Ana 51 kg, Ben 82 kg, Carl 73 kg, Dora 64 kg, Emil 95 kg"
+    numbers = "Sort 5, 3, 8, 1, 9, 22, 17, 4, 11, 6, 30, 2, 15"
+
+    def loads(first: int) -> str:
+        runs = [" ".join(f"{first + 10 * run + n} kg" for n in range(10)) for run in range(3)]
+        return "{} go with {} but not {}".format(*runs)
+
+    cases = {
+        original: (5, 1.0, False),
+        f"see Exercise {original} Answer below": (5, 1.0, False),
+        race.format("Li Wei", 2.5, 11, "Zoë", 7, 50, "Omar", "six", 9, far="miles"): (5, 1.0, True),
+        original.replace("20", "21"): (5, 1.0, True),
+        " ".join(original.split()[2:15]): (5, 13 / 25, False),
+        " ".join(original.split()[2:14]): None,
+        race.replace("runs", "swims").format("Cy", 1, 2, "Di", 4, 6, "Ed", 7, 9, far="m"): None,
+        f"Weights {table}": (6, 1.0, False),
+        "Cy 1 km, Di 2 km, Ed 3 km, Flo 4 km, Gus 5 km": None,
+        f"Task: {numbers}. 1, 2, 3": (7, 1.0, False),
+        "Sort 7, 5, 3": None,
+        "Quiz: What is 12 times 13? 156": (8, 1.0, False),
+        "What is 12 times 14?": None,
+        loads(100): (9, 1.0, False),
+        loads(200): (9, 1.0, True),
+    }
+    items = enumerate([original, table, numbers, "What is 12 times 13?", loads(100)], 5)
+    assert best_matches(numbered(spark, cases).coalesce(1), benchmark(spark, *items)) == cases
+
+
+def test_a_benchmark_without_plain_words_is_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "17 + 25 = 42")], "item_id long, text string")
+    cases = {"1. 17 + 25 = 42": (1, 1.0, False), "25 + 17 = 42": None, "": None}
+    assert best_matches(numbered(spark, cases), items) == cases
+
+
 def test_a_passage_of_many_items_and_many_documents_does_not_pair_them_all(spark):
     opening = prose("instruction", 15)
     items = benchmark(spark, *[(item, f"{opening} {prose(item, 30)}") for item in range(10, 60)])

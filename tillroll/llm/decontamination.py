@@ -6,11 +6,16 @@ at the same shift form an *alignment*, in which each slot of the item faces a sl
 An alignment counts only if those slots agree: a question about other people and other amounts is
 the same question, but one in which the people have changed roles halfway is not.
 
+A window that is mostly slots would fit any table of figures. So it is widened until it holds enough
+plain words, which finds it with other values. Its words are also looked for *verbatim*, which finds
+them where the copy, or the item itself, has too few plain words. Every word of an item can count.
+
 An instruction may open thousands of items and stand in a third of all documents. So documents are
 first grouped by their *trace*, the benchmark windows that they hold with their spacing and values.
 Nothing else bears on the verdict, and only one document of each trace is joined with the items.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
 from tillroll.llm import documents
-from tillroll.llm.characters import Char, offsets, spread
+from tillroll.llm.characters import Char, offsets, span_hashes, spread
 from tillroll.llm.documents import ROW_KEY
 from tillroll.llm.hash_filter import build_filter
 from tillroll.llm.templates import FIRST_SLOT, NAME, Lexicon, Template, split_words
@@ -33,18 +38,22 @@ _LEXICON_BITS = 26
 _SPARE_BITS = 10
 
 _TRACE = ["trace_high", "trace_low"]
-_ITEM = ["item_id", "item_hash", "item_words", "item_tokens"]
-_WINDOWS = "window long, place int, values array<long>"
-_ITEM_WINDOWS = f"{_WINDOWS}, kinds array<int>, words array<int>, item_words int, item_tokens int"
+_ITEM = ["item_id", "item_hash", "item_words"]
+_WINDOW_KEY = ["window", "verbatim"]
+_WINDOWS = "window long, verbatim boolean, place int, values array<long>"
+_ITEM_WINDOWS = (
+    f"{_WINDOWS}, kinds array<int>, words array<int>, first_words array<int>, "
+    "item_words int, item_tokens int"
+)
 
 
 @dataclass(frozen=True)
 class Criteria:
     """When a document holds an item."""
 
-    # Tokens in a window. A shorter item is one window, and counts only with its slots unchanged.
+    # Tokens in a window. A shorter item counts only word for word.
     window: int = 8
-    # A window with fewer plain words than this says too little, and is not looked for.
+    # A window with fewer plain words than this says too little without its slots' values.
     min_literals: int = 4
     # The matched words must be so many, or else this share of the item's words.
     min_words: int = 13
@@ -94,18 +103,23 @@ def benchmark_matches(
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
     lexicon = documents.share(spark, _lexicon(benchmark))
     item_windows = materialize(_item_windows(items, lexicon, criteria))
-    traces, trace_windows = _traces(_document_windows(docs, lexicon, item_windows))
-    hits = lookup(trace_windows, item_windows, "window", "inner")
+    traces, trace_windows = _traces(_document_windows(docs, lexicon, item_windows, criteria))
+    hits = lookup(trace_windows, item_windows, _WINDOW_KEY, "inner")
+
+    def word_places(token: Column) -> Column:
+        return F.sequence(token["first_word"], token["first_word"] + token["words"] - 1)
 
-    words = F.aggregate("tokens.words", F.lit(0), lambda total, count: total + count)
+    words = F.size(F.array_distinct(F.flatten(F.transform("tokens", word_places))))
+    # A copy with other values has verbatim stretches too, so only templates tell of a change.
+    changed = F.coalesce(F.min(F.when(~F.col("verbatim"), F.col("changed"))), F.lit(False))
     enough = (F.col("words") >= criteria.min_words) | (F.col("coverage") >= criteria.min_coverage)
     return traces, (
         _consistent(_alignments(hits), criteria)
-        .select(*_TRACE, *_ITEM, "changed", F.inline("tokens"))
+        .select(*_TRACE, *_ITEM, "verbatim", "changed", F.inline("tokens"))
         .groupBy(*_TRACE, *_ITEM)
         .agg(
-            F.collect_set(F.struct("place", "words")).alias("tokens"),
-            F.min("changed").alias("reparameterised"),
+            F.collect_set(F.struct("first_word", "words")).alias("tokens"),
+            changed.alias("reparameterised"),
         )
         .withColumn("words", words)
         .withColumn("coverage", F.col("words") / F.col("item_words"))
@@ -116,10 +130,10 @@ def benchmark_matches(
 
 def _traces(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's trace as 128 hashed bits, and the windows of one document for each trace."""
-    first_place = F.min("place").over(Window.partitionBy(*ROW_KEY))
+    first_place = F.min("place").over(Window.partitionBy(*ROW_KEY, "verbatim"))
     spaced = materialize(windows.distinct().withColumn("place", F.col("place") - first_place))
     halves = [
-        F.bit_xor(F.xxhash64(F.lit(half), "window", "place", "values")).alias(half)
+        F.bit_xor(F.xxhash64(F.lit(half), *_WINDOW_KEY, "place", "values")).alias(half)
         for half in _TRACE
     ]
     traces = materialize(spaced.groupBy(*ROW_KEY).agg(*halves))
@@ -152,45 +166,112 @@ def _lexicon(benchmark: DataFrame) -> Lexicon:
 
 
 def _item_windows(items: DataFrame, lexicon: Broadcast, criteria: Criteria) -> DataFrame:
-    def windows_of(texts: list[bytes]) -> dict:
-        template = lexicon.value.template(texts)
-        sizes = np.diff(template.bounds)
-        own_length = np.repeat(np.minimum(sizes, criteria.window), sizes)
-        literals = offsets(template.kinds < FIRST_SLOT)
-        picked = []
-        for length, hashes in template.windows(range(1, criteria.window + 1)):
-            starts = np.flatnonzero(own_length[: len(hashes)] == length)
-            starts = starts[literals[starts + length] - literals[starts] >= criteria.min_literals]
-            picked.append((starts, np.full(len(starts), length), hashes[starts]))
-        found = _window_rows(template, picked, kinds=template.kinds, words=template.words)
-        item_words = np.diff(offsets(template.words)[template.bounds])
-        owners = found["owner"]
+    def rows(template: Template, picked: list[tuple], verbatim: bool) -> dict:
+        sizes, before = np.diff(template.bounds), offsets(template.words)
+        first_words = before[:-1] - np.repeat(before[template.bounds[:-1]], sizes)
+        per_token = {"kinds": template.kinds, "words": template.words, "first_words": first_words}
+        found = _window_rows(template, picked, verbatim, **per_token)
+        item_words, owners = np.diff(before[template.bounds]), found["owner"]
         return found | {"item_words": item_words[owners], "item_tokens": sizes[owners]}
 
+    def windows_of(texts: list[bytes]) -> dict:
+        words = split_words(texts)
+        template, wording = lexicon.value.template(words), Template.verbatim(words)
+        return _stacked(
+            rows(template, list(_template_windows(template, criteria)), verbatim=False),
+            rows(wording, list(_verbatim_windows(template, wording, criteria)), verbatim=True),
+        )
+
     windows = documents.rows_from_texts(items, windows_of, _ITEM_WINDOWS)
     return windows.withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
 
-def _document_windows(docs: DataFrame, lexicon: Broadcast, item_windows: DataFrame) -> DataFrame:
-    count, lengths = item_windows.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
+def _template_windows(template: Template, criteria: Criteria) -> Iterator[tuple]:
+    """The starts, lengths and hashes of the items' windows that match with any values."""
+    ((length, hashes),) = template.windows([criteria.window])
+    literals = _literal_counts(template.kinds, length)
+    starts = np.flatnonzero(literals >= criteria.min_literals)
+    yield starts, np.full(len(starts), length), hashes[starts]
+
+    # The windows at the ends of a run of slots are widened across it, and cover those inside it.
+    thin = np.flatnonzero(literals < criteria.min_literals)
+    outermost = np.isin(thin, template.bounds) | np.isin(thin + length, template.bounds)
+    yield from _widened(template, thin[(literals[thin] > 0) | outermost], criteria)
+
+
+def _verbatim_windows(template: Template, wording: Template, criteria: Criteria) -> Iterator[tuple]:
+    """The items' windows of words that have too few tokens or plain words to match as templates."""
+    sizes = np.diff(wording.bounds)
+    own_length = np.repeat(np.minimum(sizes, criteria.window), sizes)
+    tokens = np.repeat(np.arange(len(template.words)), template.words)
+    for length, hashes in wording.windows(range(1, criteria.window + 1)):
+        starts = np.flatnonzero(own_length[: len(hashes)] == length)
+        short = tokens[starts + length - 1] - tokens[starts] + 1 < criteria.window
+        thin = _literal_counts(template.kinds[tokens], length)[starts] < criteria.min_literals
+        starts = starts[short | thin]
+        yield starts, np.full(len(starts), length), hashes[starts]
+
+
+def _literal_counts(kinds: np.ndarray, length: int) -> np.ndarray:
+    """The number of plain words among so many tokens from every position."""
+    before = offsets(kinds < FIRST_SLOT)
+    return before[length:] - before[:-length]
+
+
+def _widened(template: Template, thin: np.ndarray, criteria: Criteria) -> Iterator[tuple]:
+    """The windows that start at ``thin``, extended to enough plain words: forwards, then back."""
+    literals, symbols = np.flatnonzero(template.kinds < FIRST_SLOT), template.symbols()
+    last = np.searchsorted(literals, thin) + criteria.min_literals - 1
+    first = np.searchsorted(literals, thin + criteria.window) - criteria.min_literals
+    ahead, behind = last < len(literals), first >= 0
+    for starts, ends in (
+        (thin[ahead], literals[last[ahead]] + 1),
+        (literals[first[behind]], thin[behind] + criteria.window),
+    ):
+        yield starts, ends - starts, span_hashes(symbols, starts, ends)
+
+
+def _document_windows(
+    docs: DataFrame, lexicon: Broadcast, item_windows: DataFrame, criteria: Criteria
+) -> DataFrame:
+    count, token_lengths, word_lengths = item_windows.agg(
+        F.count("*"),
+        F.collect_set(F.when(~F.col("verbatim"), F.size("kinds"))),
+        F.collect_set(F.when(F.col("verbatim"), F.size("kinds"))),
+    ).first()
     bits = count.bit_length() + _SPARE_BITS
     wanted = documents.share(docs.sparkSession, build_filter(item_windows, "window", bits))
 
-    def windows_of(texts: list[bytes]) -> dict:
-        template = lexicon.value.template(texts)
+    def passing(template: Template, lengths: list[int]) -> list[tuple]:
         picked = []
-        for length, hashes in template.windows(lengths or [1]):
+        for length, hashes in template.windows(lengths):
             starts = np.flatnonzero(wanted.value.holds(hashes))
             picked.append((starts, np.full(len(starts), length), hashes[starts]))
-        return _window_rows(template, picked)
+        return picked
+
+    def windows_of(texts: list[bytes]) -> dict:
+        words = split_words(texts)
+        template, wording = lexicon.value.template(words), Template.verbatim(words)
+        picked = passing(template, [criteria.window])
+        thin = _literal_counts(template.kinds, criteria.window) < criteria.min_literals
+        for starts, lengths, hashes in _widened(template, np.flatnonzero(thin), criteria):
+            passes = np.isin(lengths, token_lengths) & wanted.value.holds(hashes)
+            picked.append((starts[passes], lengths[passes], hashes[passes]))
+        return _stacked(
+            _window_rows(template, picked, verbatim=False),
+            _window_rows(wording, passing(wording, word_lengths), verbatim=True),
+        )
 
     passed = documents.rows_from_texts(documents.keyed(docs, "text"), windows_of, _WINDOWS)
-    return lookup(passed, item_windows.select("window").distinct(), "window", "semi")
+    return lookup(passed, item_windows.select(*_WINDOW_KEY).distinct(), _WINDOW_KEY, "semi")
 
 
-def _window_rows(template: Template, picked: list[tuple], **per_token: np.ndarray) -> dict:
+def _window_rows(
+    template: Template, picked: list[tuple], verbatim: bool, **per_token: np.ndarray
+) -> dict:
     """Columns for the picked starts, lengths and hashes, less windows across a text's end."""
-    starts, lengths, hashes = map(np.concatenate, zip(*picked))
+    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    starts, lengths, hashes = map(np.concatenate, zip(none, *picked))
     owners = np.searchsorted(template.bounds, starts, "right") - 1
     inside = starts + lengths <= template.bounds[owners + 1]
     starts, lengths, owners = starts[inside], lengths[inside], owners[inside]
@@ -199,11 +280,16 @@ def _window_rows(template: Template, picked: list[tuple], **per_token: np.ndarra
     return {
         "owner": owners,
         "window": hashes[inside].view(np.int64),
+        "verbatim": np.full(len(starts), verbatim),
         "place": starts - template.bounds[owners],
         **{name: pa.ListArray.from_arrays(bounds, own[tokens]) for name, own in lists.items()},
     }
 
 
+def _stacked(*parts: dict) -> dict:
+    return {name: pa.concat_arrays([pa.array(part[name]) for part in parts]) for name in parts[0]}
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """The item's tokens that matched at each shift, in order and each once, with both values."""
 
@@ -212,14 +298,16 @@ def _alignments(hits: DataFrame) -> DataFrame:
             (F.col("item_place") + at).alias("place"),
             kind.alias("kind"),
             F.col("words")[at].alias("words"),
+            F.col("first_words")[at].alias("first_word"),
             F.col("item_values")[at].alias("old"),
             F.col("values")[at].alias("new"),
         )
 
     shift = (F.col("place") - F.col("item_place")).alias("shift")
+    keys = [*_TRACE, *_ITEM, "verbatim", "item_tokens"]
     return (
-        hits.select(*_TRACE, *_ITEM, shift, F.explode(F.transform("kinds", token)).alias("token"))
-        .groupBy(*_TRACE, *_ITEM, "shift")
+        hits.select(*keys, shift, F.explode(F.transform("kinds", token)).alias("token"))
+        .groupBy(*keys, "shift")
         .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     )
 
@@ -247,6 +335,5 @@ def _consistent(alignments: DataFrame, criteria: Criteria) -> DataFrame:
     return (
         alignments.withColumn("slots", F.filter(inner, lambda token: token["kind"] >= FIRST_SLOT))
         .where(consistency >= criteria.min_consistency)
-        .where((F.col("item_tokens") >= criteria.window) | ~changed("tokens"))
         .withColumn("changed", changed(inner))
     )

@@ -71,9 +71,19 @@ class Template(NamedTuple):
     words: np.ndarray  # How many they are.
     bounds: np.ndarray
 
+    @classmethod
+    def verbatim(cls, words: Words) -> "Template":
+        """The template without slots, in which every word stands for itself."""
+        kinds = np.full(len(words.hashes), LITERAL, np.uint8)
+        return cls(kinds, words.hashes, np.ones(len(kinds), np.int64), words.bounds)
+
+    def symbols(self) -> np.ndarray:
+        """What the tokens are compared by: a literal by its word, any other by its kind."""
+        return np.where(self.kinds == LITERAL, self.values, self.kinds)
+
     def windows(self, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
         """For each length, a hash of so many tokens from every position, blind to slot values."""
-        symbols = np.where(self.kinds == LITERAL, self.values, self.kinds)
+        symbols = self.symbols()
         hashes, covered = symbols, 1
         for length in sorted(lengths):
             for shift in range(covered, length):
@@ -112,8 +122,8 @@ class Lexicon:
     known: HashFilter
     ordinary: HashFilter
 
-    def template(self, texts: Sequence[bytes]) -> Template:
-        hashes, initials, bounds = split_words(texts)
+    def template(self, words: Words) -> Template:
+        hashes, initials, bounds = words
         opens_text = np.zeros(len(hashes) + 1, bool)
         opens_text[bounds] = True
 
