@@ -70,6 +70,22 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
         assert model.probabilities((context << 9) + np.arange(1, 258)).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_broadcast_lose_nothing(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    labelled = session.createDataFrame(invented_urls(1, 300), "url string, verdict string")
+    urls = [*RULED, *RULED, *[url for url, _ in invented_urls(2, 50)]]
+    pages = with_clashes(session.createDataFrame(list(enumerate(urls)), "key long, url string"))
+    broadcast, joined = (
+        sorted(filter_urls(pages, URL_RULES, model).collect())
+        for model in (fit_url_model(labelled), fit_url_model(labelled, max_grams=50))
+    )
+    for name in ("log_ratio", "block_probability"):
+        assert [row[name] for row in joined] == pytest.approx([row[name] for row in broadcast])
+    assert [row.verdict for row in joined] == [row.verdict for row in broadcast]
+    assert joined[0].__fields__ == broadcast[0].__fields__ and clashes_survive(joined)
+
+
 def test_held_out_accuracy_and_calibration(spark):
     labelled = spark.createDataFrame(invented_urls(1, 6000), "url string, verdict string")
     model = fit_url_model(labelled)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import documents
 from tillroll.llm.bounds import count_cutoff
 from tillroll.llm.characters import offsets, spread
+from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
 MAX_ORDER = 6
@@ -50,11 +51,62 @@ class MarkovModel:
         return result
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """A model of any size, as ``rows`` of ``gram``, ``times`` and ``share`` in scratch space."""
+
+    order: int
+    rows: DataFrame
+
+    def collected(self) -> MarkovModel:
+        """The same model in memory, where it must fit."""
+        kept = self.rows.select("gram", "share")
+        codes, shares = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
+        contexts, owners = np.unique(codes >> _SYMBOL_BITS, return_inverse=True)
+        return MarkovModel(self.order, codes, shares, contexts, 1 - np.bincount(owners, shares))
+
+    def mean_log_probabilities(self, texts: DataFrame) -> DataFrame:
+        """The unique ``key`` of each ``text`` with its ``mean_log``, as ``MarkovModel`` has it."""
+        order = self.order
+
+        def grams_of(chunk: list[bytes]) -> dict[str, np.ndarray]:
+            longest, lengths = _longest_grams(chunk, order)
+            return {"owner": np.repeat(np.arange(len(chunk)), lengths), "longest": longest}
+
+        grams = materialize(documents.rows_from_texts(texts, grams_of, "longest long"))
+        known = materialize(self._probabilities(materialize(grams.select("longest").distinct())))
+        scored = lookup(grams, known, "longest", "inner")
+        return scored.groupBy("key").agg(F.avg(F.log("probability")).alias("mean_log"))
+
+    def _probabilities(self, longest: DataFrame) -> DataFrame:
+        context = F.shiftright("gram", _SYMBOL_BITS).alias("context")
+        escapes = materialize(self.rows.groupBy(context).agg((1 - F.sum("share")).alias("escape")))
+        masks = [(1 << length * _SYMBOL_BITS) - 1 for length in range(1, self.order + 2)]
+        ever_longer = F.array(*[F.col("longest").bitwiseAND(mask) for mask in masks])
+        grams = longest.withColumn("gram", F.explode(ever_longer)).select("*", context)
+        with_shares = materialize(lookup(grams, self.rows.select("gram", "share"), "gram"))
+        steps = lookup(with_shares, escapes, "context").fillna({"share": 0.0, "escape": 1.0})
+        # A longer gram is a larger number, so sorting puts the shortest context first.
+        probability = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("gram", "share", "escape"))),
+            F.lit(1 / _EDGE),
+            lambda shorter, step: step["share"] + step["escape"] * shorter,
+        )
+        return steps.groupBy("longest").agg(probability.alias("probability"))
+
+
 def fit_markov(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
-    """Count every ``text``, and keep the commonest grams: at most ``max_grams``, none seen once.
+    """``count_grams``, pruned for use in memory to the commonest grams: at most ``max_grams``."""
+    rows = count_grams(texts, order).rows
+    too_rare = count_cutoff(rows, "times", max_grams)
+    return StoredModel(order, rows.where(F.col("times") > too_rare)).collected()
+
+
+def count_grams(texts: DataFrame, order: int) -> StoredModel:
+    """Count every ``text``, and keep all grams that were seen more than once.
 
-    What a dropped gram had of its context's probability passes to the shorter context. So the order
-    varies with the evidence, every text keeps a probability, and the model has a bounded size.
+    What a gram seen once had of its context's probability passes to the shorter context. So the
+    order varies with the evidence, and every text keeps a probability.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -64,20 +116,16 @@ def fit_markov(texts: DataFrame, order: int, max_grams: int) -> MarkovModel:
         grams, counts = np.unique(np.concatenate(_ever_longer(longest, order)), return_counts=True)
         return {"owner": np.zeros(len(grams), np.int64), "gram": grams, "times": counts}
 
-    grams = materialize(
+    grams = (
         documents.rows_from_texts(texts.select("text"), counted, "gram long, times long")
         .groupBy("gram")
         .agg(F.sum("times").alias("times"))
     )
-    too_rare = max(count_cutoff(grams, "times", max_grams), 1)
 
     # A context has one row for each symbol at most.
     context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
     share = F.col("times") / F.sum(F.col("times") + ESCAPE_COUNTS).over(context)
-    kept = grams.withColumn("share", share).where(F.col("times") > too_rare).select("gram", "share")
-    codes, shares = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
-    contexts, owners = np.unique(codes >> _SYMBOL_BITS, return_inverse=True)
-    return MarkovModel(order, codes, shares, contexts, 1 - np.bincount(owners, shares))
+    return StoredModel(order, materialize(grams.withColumn("share", share).where("times > 1")))
 
 
 def _longest_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:

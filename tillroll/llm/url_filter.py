@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import together
 from tillroll.llm import documents
 from tillroll.llm.attention import sigmoid
-from tillroll.llm.markov import MarkovModel, fit_markov
+from tillroll.llm.markov import MarkovModel, StoredModel, count_grams
+from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,8 +42,9 @@ class Rule(NamedTuple):
 class UrlModel:
     """Both character models, and the line that turns their ratio into log-odds of rejection."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    # Both are in memory, or both are stored.
+    accepted: MarkovModel | StoredModel
+    rejected: MarkovModel | StoredModel
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -76,9 +78,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def fit_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 500_000) -> UrlModel:
     """Learn from every ``url`` with a ``verdict``: four fifths are counted and one calibrates.
 
-    Each model keeps at most ``max_grams`` grams, which bounds what is broadcast. Rows with a null
-    URL or verdict are ignored. Repeated URLs count each time, and all fall in the same fifth. If
-    either kind of URL is too scarce for a model, every probability is 0.5.
+    Each model keeps all its repeated grams. Up to ``max_grams`` each, they are broadcast; beyond
+    that they stay in scratch space and score by joins, with the same results. Rows with a null URL
+    or verdict are ignored. Repeated URLs count each time, and all fall in the same fifth. If either
+    kind of URL is too scarce for a model, every probability is 0.5.
     """
     spark = labelled.sparkSession
     usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
@@ -92,14 +95,17 @@ def fit_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 500_000)
     counted = examples.where("NOT calibrates")
     accepted, rejected = together(
         spark,
-        lambda: fit_markov(counted.where("NOT rejected"), order, max_grams),
-        lambda: fit_markov(counted.where("rejected"), order, max_grams),
+        lambda: count_grams(counted.where("NOT rejected"), order),
+        lambda: count_grams(counted.where("rejected"), order),
     )
-    if len(accepted.grams) == 0 or len(rejected.grams) == 0:
+    sizes = accepted.rows.count(), rejected.rows.count()
+    if max(sizes) <= max_grams:
+        accepted, rejected = accepted.collected(), rejected.collected()
+    if min(sizes) == 0:
         return UrlModel(accepted, rejected, slope=0.0)
-    ratio = F.round(_ratio(spark, UrlModel(accepted, rejected), "text"), _RATIO_DIGITS)
-    unseen = examples.where("calibrates").select(ratio.alias("ratio"), "rejected")
-    histogram = sorted(unseen.groupBy("ratio", "rejected").count().collect())
+    unseen = _with_log_ratio(examples.where("calibrates"), UrlModel(accepted, rejected), "text")
+    ratio = F.round("log_ratio", _RATIO_DIGITS)
+    histogram = sorted(unseen.groupBy(ratio, "rejected").count().collect())
     return UrlModel(accepted, rejected, *_calibrate(*np.array(histogram, float).reshape(-1, 3).T))
 
 
@@ -122,12 +128,29 @@ def filter_urls(
     log_odds = F.col("log_ratio") * model.slope + model.intercept
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", _ratio(pages.sparkSession, model, "url"))
+        _with_log_ratio(ruled, model, "url")
         .withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
         .withColumn("verdict", F.coalesce("verdict", learned))
     )
 
 
+def _with_log_ratio(rows: DataFrame, model: UrlModel, url: str) -> DataFrame:
+    """Add ``log_ratio``: from broadcast models, or by joining each distinct URL to stored ones."""
+    if isinstance(model.accepted, MarkovModel):
+        return rows.withColumn("log_ratio", _ratio(rows.sparkSession, model, url))
+    text = F.coalesce(url, F.lit("")).alias("text")
+    key = F.unhex(F.sha2(text, 256)).alias("key")
+    urls = materialize(rows.select(key, text).distinct())
+    accepted, rejected = (
+        materialize(stored.mean_log_probabilities(urls)).withColumnRenamed("mean_log", name)
+        for name, stored in (("accepted", model.accepted), ("rejected", model.rejected))
+    )
+    ratio = (F.col("rejected") - F.col("accepted")).alias("log_ratio")
+    ratios = materialize(accepted.join(rejected, "key").select("key", ratio))
+    scored = lookup(rows.select(key, documents.packed()), ratios, "key")
+    return documents.unpacked(scored, "log_ratio")
+
+
 def _ratio(spark: SparkSession, model: UrlModel, url: str) -> Column:
     shared = documents.share(spark, model)
 
