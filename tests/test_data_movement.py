@@ -1,10 +1,16 @@
 """Jobs move no more rows than they must, and give the same results for it."""
 
+from collections.abc import Callable
 from datetime import date
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan, product, raw_products, raw_sales, raw_stores, sale, store
+from tillroll.models.fact import fact_rows
+from tillroll.models.mart import mart_rows
+from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators.day_join import joined_by_day
 from tillroll.settings import overridden
 from tillroll.sources.tables import DAY
@@ -37,3 +43,28 @@ def test_overlapping_overrides_hold_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(name) == "true"
     assert session.conf.get(name) == "false"
+
+
+def stored_plans(job: Callable[[], object]) -> list[str]:
+    """Run ``job``, and give the plan of everything that it stores."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        job()
+    return plans
+
+
+def shuffles(*plans: str) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "Exchange hashpart" in line]
+
+
+def test_the_mart_shuffles_the_sales_of_ordinary_products_by_product_alone(spark):
+    products = clean_products(raw_products(spark, product()))
+    fact = fact_rows(stage_sales(raw_sales(spark, sale(), sale(customer_id="C2"))), products)
+    stores = stage_stores(raw_stores(spark, store()))
+    plans = stored_plans(lambda: mart_rows(fact, stores, products))
+    assert not any("customer_id" in shuffle for shuffle in shuffles(*plans))
