@@ -4,15 +4,26 @@ from collections.abc import Callable
 from datetime import date
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, product, raw_products, raw_sales, raw_stores, sale, store
+from tests.support import (
+    bag,
+    physical_plan,
+    product,
+    raw_products,
+    raw_sales,
+    raw_stores,
+    sale,
+    store,
+)
 from tillroll.models.fact import fact_rows
 from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
+from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
-from tillroll.settings import overridden
+from tillroll.settings import BROADCAST_LIMIT, overridden
 from tillroll.sources.tables import DAY
 
 MONDAY = date(2024, 1, 1)
@@ -68,3 +79,44 @@ def test_the_mart_shuffles_the_sales_of_ordinary_products_by_product_alone(spark
     stores = stage_stores(raw_stores(spark, store()))
     plans = stored_plans(lambda: mart_rows(fact, stores, products))
     assert not any("customer_id" in shuffle for shuffle in shuffles(*plans))
+
+
+@pytest.fixture(scope="module")
+def tight(spark: SparkSession) -> SparkSession:
+    """A session that broadcasts some twenty rows at most."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_LIMIT, "2k")
+    return session
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[int]:
+    """How many rows each lookup of the test sends through a shuffle."""
+    join, counts = joins.salted_join, []
+
+    def recorded(rows: DataFrame, *arguments: object) -> DataFrame:
+        counts.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "salted_join", recorded)
+    return counts
+
+
+@pytest.fixture(scope="module")
+def catalogue(tight) -> DataFrame:
+    """Too many products to broadcast. The best seller is listed twice."""
+    listed = [product(f"P{number}") for number in range(100)]
+    return clean_products(raw_products(tight, *listed, product("P1", product_category="Garden")))
+
+
+@pytest.fixture(scope="module")
+def uneven_sales(tight) -> DataFrame:
+    sold = ["P1"] * 200 + ["P2", "P3", "unlisted", None]
+    return raw_sales(tight, *[sale(product_id=product_id) for product_id in sold])
+
+
+def test_best_sellers_meet_a_large_catalogue_without_a_shuffle(uneven_sales, catalogue, shuffled):
+    fact = fact_rows(stage_sales(uneven_sales), catalogue)
+    assert bag(fact, "product_category") == {("Kitchen",): 202, ("Garden",): 200, (None,): 2}
+    assert shuffled[0] <= 4
