@@ -23,8 +23,9 @@ from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
-from tillroll.settings import BROADCAST_LIMIT, overridden
-from tillroll.sources.tables import DAY
+from tillroll.operators.upsert import upsert
+from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
+from tillroll.sources.tables import DAY, Table
 
 MONDAY = date(2024, 1, 1)
 
@@ -120,3 +121,17 @@ def test_best_sellers_meet_a_large_catalogue_without_a_shuffle(uneven_sales, cat
     fact = fact_rows(stage_sales(uneven_sales), catalogue)
     assert bag(fact, "product_category") == {("Kitchen",): 202, ("Garden",): 200, (None,): 2}
     assert shuffled[0] <= 4
+
+
+@pytest.fixture
+def settled(tight, tmp_path) -> Table:
+    """A table of 1,000 rows in a file that counts as large."""
+    tight.conf.set(SMALL_FILE_BYTES, "1k")
+    return Table(tight, f"{tmp_path}/rows", by_day=True).replace(numbered(tight, 0, 1000))
+
+
+def test_a_delivery_shuffles_only_the_stored_rows_that_it_may_replace(tight, settled, shuffled):
+    upsert(settled, numbered(tight, 950, 1050, 1), ["id", DAY])
+    expected = {(n, 1 if n >= 950 else None): 1 for n in range(1050)}
+    assert bag(settled.read(), "id", "version") == expected
+    assert 50 <= shuffled[0] < 100
