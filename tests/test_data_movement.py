@@ -135,3 +135,10 @@ def test_a_delivery_shuffles_only_the_stored_rows_that_it_may_replace(tight, set
     expected = {(n, 1 if n >= 950 else None): 1 for n in range(1050)}
     assert bag(settled.read(), "id", "version") == expected
     assert 50 <= shuffled[0] < 100
+
+
+def test_a_full_rerun_does_not_shuffle_the_rows_that_it_drops(tight, settled, shuffled):
+    upsert(settled, numbered(tight, 60, 1100, 2), ["id", DAY])
+    expected = {(n, 2 if n >= 60 else None): 1 for n in range(1100)}
+    assert bag(settled.read(), "id", "version") == expected
+    assert 60 <= shuffled[0] < 120
