@@ -23,7 +23,7 @@ from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
-from tillroll.operators.upsert import upsert
+from tillroll.operators.upsert import upsert, upsert_latest
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.tables import DAY, Table
 
@@ -142,3 +142,10 @@ def test_a_full_rerun_does_not_shuffle_the_rows_that_it_drops(tight, settled, sh
     expected = {(n, 2 if n >= 60 else None): 1 for n in range(1100)}
     assert bag(settled.read(), "id", "version") == expected
     assert 60 <= shuffled[0] < 120
+
+
+def test_new_versions_shuffle_only_the_stored_rows_with_their_keys(tight, settled, shuffled):
+    upsert_latest(settled, numbered(tight, 950, 1050, 1), ["id", DAY], "version", "first")
+    expected = {(n, 1 if n >= 950 else None): 1 for n in range(1050)}
+    assert bag(settled.read(), "id", "version") == expected
+    assert 150 <= shuffled[0] < 200
