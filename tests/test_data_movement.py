@@ -24,6 +24,7 @@ from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
+from tillroll.profiling.rules import AS_OF, quarantine
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.tables import DAY, Table
 
@@ -149,3 +150,16 @@ def test_new_versions_shuffle_only_the_stored_rows_with_their_keys(tight, settle
     expected = {(n, 1 if n >= 950 else None): 1 for n in range(1050)}
     assert bag(settled.read(), "id", "version") == expected
     assert 150 <= shuffled[0] < 200
+
+
+@pytest.fixture(scope="module")
+def partly_resent(tight) -> DataFrame:
+    """500 sales, of which 40 came twice."""
+    return raw_sales(tight, *[sale(f"T{number % 500}") for number in range(540)])
+
+
+def test_the_quarantine_does_not_shuffle_sound_sales(partly_resent, shuffled, tmp_path):
+    accepted, quarantined = quarantine(partly_resent, str(tmp_path), AS_OF)
+    assert accepted.count() == 460
+    assert bag(quarantined, "broken_rules") == {("Duplicate Records",): 80}
+    assert 80 <= shuffled[0] < 120

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import together
 from tillroll.functions.parsing import parse_date, parse_price, parse_quantity
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import sparse_lookup
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import Table
 
@@ -111,7 +111,7 @@ def with_rule_flags(raw_sales: DataFrame, as_of: date) -> DataFrame:
     # Flagged before the join, each value is parsed once however many filters follow.
     own = {rule: faults[fault] for rule, fault in _OWN_FAULTS.items()}
     flagged = raw_sales.withColumns(own | {"null_date": faults["null_date"]})
-    return lookup(flagged, materialize(suspects), "transaction_id").withColumns(
+    return sparse_lookup(flagged, materialize(suspects), "transaction_id").withColumns(
         {rule: F.col(rule).eqNullSafe(True) for rule in id_rules}
     )
 
