@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from itertools import combinations
 from unittest.mock import patch
 
 import pytest
@@ -25,6 +26,7 @@ from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
 from tillroll.profiling.rules import AS_OF, quarantine
+from tillroll.reports.baskets import copurchase_pairs
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.tables import DAY, Table
 
@@ -163,3 +165,12 @@ def test_the_quarantine_does_not_shuffle_sound_sales(partly_resent, shuffled, tm
     assert accepted.count() == 460
     assert bag(quarantined, "broken_rules") == {("Duplicate Records",): 80}
     assert 80 <= shuffled[0] < 120
+
+
+def test_pairs_are_counted_where_their_rarer_product_lies(spark):
+    bought = [sale(customer_id=f"C{n}", product_id=name) for n in range(6) for name in "abc"]
+    sales, found = stage_sales(raw_sales(spark, *bought)), []
+    plans = stored_plans(lambda: found.extend(copurchase_pairs(sales).collect()))
+    assert sorted(row[:3] for row in found) == [(*pair, 6) for pair in combinations("abc", 2)]
+    (shuffle,) = shuffles(plans[-1])
+    assert "commoner" not in shuffle

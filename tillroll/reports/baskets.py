@@ -4,13 +4,17 @@ A basket is all that one customer ever bought, and its pairs grow with its squar
 that in hand without losing a pair. Products with too few customers are dropped first. A pair that
 ``n`` customers share is still in one basket when the ``n - 1`` largest are set aside, so those are
 only looked up and never paired. And other large baskets are cut into blocks, which many tasks pair.
+
+Pairs are not shuffled one by one. Each purchase takes the commoner products of its basket along as
+a list of numbers, and the task of its product counts them and drops the pairs that fall short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import is_filled
-from tillroll.operators.joins import lookup
+from tillroll.operators.grouping import per_key
+from tillroll.operators.joins import lookup, popular_lookup
 from tillroll.settings import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
@@ -18,6 +22,8 @@ from tillroll.sources.scratch import materialize
 WALK_IN = "CU00000000"
 
 _PRODUCTS_PER_BLOCK = 128
+# Counting so many pairs of numbers takes about the memory of one ordinary row.
+_PAIRS_PER_ROW = 8
 
 
 def copurchase_pairs(sales: DataFrame, min_customers: int = 5) -> DataFrame:
@@ -31,6 +37,8 @@ def copurchase_pairs(sales: DataFrame, min_customers: int = 5) -> DataFrame:
     sizes = materialize(bought.groupBy("customer_id").count())
     largest = [row[0] for row in sizes.orderBy(F.desc("count")).take(min_customers - 1)]
     is_set_aside = F.col("customer_id").isin(largest)
+    # Codes rise with a product's customers, and end in the number of its baskets set aside.
+    code = F.monotonically_increasing_id() * min_customers + F.size("set_aside")
     products = materialize(
         bought.groupBy("product_id")
         .agg(
@@ -38,13 +46,27 @@ def copurchase_pairs(sales: DataFrame, min_customers: int = 5) -> DataFrame:
             F.collect_list(F.when(is_set_aside, F.col("customer_id"))).alias("set_aside"),
         )
         .where(F.col("customers") >= min_customers)
+        .orderBy("customers", "product_id")
+        .withColumn("code", code)
     )
 
-    popular = lookup(bought, products.select("product_id"), "product_id", "semi")
-    pairs = materialize(_counted_pairs(popular.where(~is_set_aside), sizes))
-    for side in "ab":
-        renamed = products.toDF(f"product_{side}", f"customers_{side}", f"set_aside_{side}")
-        pairs = lookup(pairs, renamed, f"product_{side}")
+    codes = products.select("product_id", "code")
+    coded = popular_lookup(bought.where(~is_set_aside), codes, "product_id", "inner")
+    most_set_aside = F.least(F.col("rarer") % min_customers, F.col("commoner") % min_customers)
+    pairs = materialize(
+        _counted_pairs(coded, sizes).where(F.col("count") + most_set_aside >= min_customers)
+    )
+    details = F.struct(F.col("product_id").alias("product"), "customers", "set_aside")
+    for role in ("rarer", "commoner"):
+        pairs = lookup(pairs, products.select("code", details).toDF(role, f"of_{role}"), role)
+    sides = {"a": F.least("of_rarer", "of_commoner"), "b": F.greatest("of_rarer", "of_commoner")}
+    pairs = pairs.withColumns(
+        {
+            f"{name}_{side}": product[name]
+            for side, product in sides.items()
+            for name in ("product", "customers", "set_aside")
+        }
+    )
     shared = F.col("shared_customers")
     in_both = F.size(F.array_intersect("set_aside_a", "set_aside_b"))
     by_chance = F.col("customers_a").cast("double") * F.col("customers_b")
@@ -66,11 +88,11 @@ def copurchase_pairs(sales: DataFrame, min_customers: int = 5) -> DataFrame:
 def _counted_pairs(bought: DataFrame, sizes: DataFrame) -> DataFrame:
     large = sizes.where(F.col("count") > _PRODUCTS_PER_BLOCK)
     block_count = F.coalesce(F.ceil(F.col("count") / _PRODUCTS_PER_BLOCK), F.lit(1))
-    block = F.pmod(F.xxhash64("product_id"), block_count)
+    block = F.pmod(F.xxhash64("code"), block_count)
     blocks = (
         lookup(bought, large, "customer_id")
         .groupBy("customer_id", block.alias("block"), block_count.alias("blocks"))
-        .agg(F.collect_list("product_id").alias("products"))
+        .agg(F.sort_array(F.collect_list("code")).alias("products"))
     )
     # Each block meets every block of its basket, itself included, under a key of their own.
     meeting = F.sort_array(F.array("block", "partner"))
@@ -81,13 +103,19 @@ def _counted_pairs(bought: DataFrame, sizes: DataFrame) -> DataFrame:
         .groupBy("customer_id", "meeting")
         .agg(F.collect_list("products").alias("sides"))
     )
-    return (
-        met.withColumn("one", F.explode(F.element_at("sides", 1)))
-        .withColumn("other", F.explode(F.element_at("sides", -1)))
-        .where((F.size("sides") == 2) | (F.col("one") < F.col("other")))
-        .groupBy(
-            F.least("one", "other").alias("product_a"),
-            F.greatest("one", "other").alias("product_b"),
-        )
-        .count()
+    # A block that meets itself has one side, which is then the other side too.
+    other_side = F.get("sides", F.size("sides") - 1 - F.col("side"))
+    partners = F.filter("others", lambda code: code > F.col("rarer"))
+    lists = (
+        materialize(met.select("sides"), compact=True)
+        .select("sides", F.posexplode("sides").alias("side", "own"))
+        .select("own", other_side.alias("others"))
+        .select(F.explode("own").alias("rarer"), "others")
+        .select("rarer", partners.alias("partners"))
     )
+
+    def counted(part: DataFrame) -> DataFrame:
+        pairs = part.select("rarer", F.explode("partners").alias("commoner"))
+        return pairs.groupBy("rarer", "commoner").count()
+
+    return per_key(lists, ["rarer"], counted, load=F.size("partners") / _PAIRS_PER_ROW)
