@@ -25,7 +25,7 @@ from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
-from tillroll.profiling.rules import AS_OF, quarantine
+from tillroll.profiling.rules import AS_OF, quarantine, violations
 from tillroll.reports.baskets import copurchase_pairs
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.tables import DAY, Table
@@ -174,3 +174,8 @@ def test_pairs_are_counted_where_their_rarer_product_lies(spark):
     assert sorted(row[:3] for row in found) == [(*pair, 6) for pair in combinations("abc", 2)]
     (shuffle,) = shuffles(plans[-1])
     assert "commoner" not in shuffle
+
+
+def test_violations_are_listed_without_shuffling_sound_sales(partly_resent, shuffled):
+    assert bag(violations(partly_resent, AS_OF), "rule_name") == {("Duplicate Records",): 80}
+    assert 80 <= shuffled[0] < 120
