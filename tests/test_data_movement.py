@@ -19,6 +19,7 @@ from tests.support import (
     sale,
     store,
 )
+from tillroll.models.dimensions import customer_dimension
 from tillroll.models.fact import fact_rows
 from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
@@ -179,3 +180,10 @@ def test_pairs_are_counted_where_their_rarer_product_lies(spark):
 def test_violations_are_listed_without_shuffling_sound_sales(partly_resent, shuffled):
     assert bag(violations(partly_resent, AS_OF), "rule_name") == {("Duplicate Records",): 80}
     assert 80 <= shuffled[0] < 120
+
+
+def test_ordinary_customers_take_one_shuffle_and_ties_go_to_the_smallest_store(spark):
+    sales = raw_sales(spark, *[sale(store_id=name) for name in ("S2", "S1", "S3", None, None)])
+    customers = customer_dimension(stage_sales(sales))
+    assert len(shuffles(physical_plan(customers))) == 1
+    assert list(bag(customers, "total_transactions", "main_store_id")) == [(5, "S1")]

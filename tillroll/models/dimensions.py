@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mean_from_total, or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import is_filled
+from tillroll.operators.grouping import per_key
 from tillroll.operators.joins import lookup, salted_join
 from tillroll.sources.tables import Table
 
@@ -60,21 +61,38 @@ def store_dimension(stores: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def customer_dimension(sales: DataFrame) -> DataFrame:
-    """Every named customer with lifetime sales, first and last purchase, and main store.
+    """Every named customer with lifetime sales, first and last purchase, and main store."""
+    named = sales.where(is_filled("customer_id"))
+    return per_key(named, ["customer_id"], _customers, _busy_customers)
+
+
+def _customers(sales: DataFrame) -> DataFrame:
+    """The dimension's rows for customers whose sales lie in one task each."""
+    return sales.groupBy("customer_id").agg(
+        F.count("*").alias("total_transactions"),
+        sum_or_zero("quantity_sold").alias("total_units"),
+        sum_or_zero("total_amount").alias("total_revenue"),
+        F.size(F.collect_set("product_id")).cast("long").alias("unique_products"),
+        F.size(F.collect_set("transaction_date")).cast("long").alias("active_days"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+        F.mode("store_id", deterministic=True).alias("main_store_id"),
+    )
+
+
+def _busy_customers(sales: DataFrame) -> DataFrame:
+    """The same rows for customers with too many sales for one task.
 
     One pass totals each customer by product, by day and by store. That spreads the walk-in id over
     many tasks, and turns the distinct counts into plain ones.
     """
     facets = ["product_id", "transaction_date", "store_id"]
-    by_facet = (
-        sales.where(is_filled("customer_id"))
-        .groupingSets([["customer_id", facet] for facet in facets], "customer_id", *facets)
-        .agg(
-            (F.grouping("store_id") == 0).alias("is_store_total"),
-            F.count("*").alias("transactions"),
-            F.sum("quantity_sold").alias("units"),
-            F.sum("total_amount").alias("revenue"),
-        )
+    sets = [["customer_id", facet] for facet in facets]
+    by_facet = sales.groupingSets(sets, "customer_id", *facets).agg(
+        (F.grouping("store_id") == 0).alias("is_store_total"),
+        F.count("*").alias("transactions"),
+        F.sum("quantity_sold").alias("units"),
+        F.sum("total_amount").alias("revenue"),
     )
     once = F.col("is_store_total")
     busiest_first = F.struct(-F.col("transactions"), "store_id")
