@@ -26,6 +26,7 @@ from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
+from tillroll.profiling.anomalies import score_sales_by_category
 from tillroll.profiling.rules import AS_OF, quarantine, violations
 from tillroll.reports.baskets import copurchase_pairs
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
@@ -187,3 +188,11 @@ def test_ordinary_customers_take_one_shuffle_and_ties_go_to_the_smallest_store(s
     customers = customer_dimension(stage_sales(sales))
     assert len(shuffles(physical_plan(customers))) == 1
     assert list(bag(customers, "total_transactions", "main_store_id")) == [(5, "S1")]
+
+
+def test_sales_are_categorised_once_for_both_forests_and_scores(spark):
+    products = clean_products(raw_products(spark, product()))
+    sales = raw_sales(spark, sale()).repartition(1)
+    scored = score_sales_by_category(sales, products)
+    assert "RLIKE" not in physical_plan(scored)
+    assert list(bag(scored, "product_category", "anomaly_score")) == [("Kitchen", 0.5)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import mean_from_total, or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import is_filled
 from tillroll.operators.grouping import per_key
-from tillroll.operators.joins import lookup, salted_join
+from tillroll.operators.joins import lookup, popular_lookup, salted_join
 from tillroll.sources.tables import Table
 
 
@@ -122,4 +122,4 @@ def with_region(rows: DataFrame, stores: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add one ``product_category`` to each row: the smallest that its product is listed under."""
     smallest = F.min("product_category").alias("product_category")
-    return lookup(rows, products.groupBy("product_id").agg(smallest), "product_id")
+    return popular_lookup(rows, products.groupBy("product_id").agg(smallest), "product_id")

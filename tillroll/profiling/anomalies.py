@@ -7,7 +7,7 @@ from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import parse_price, parse_quantity
 from tillroll.models.dimensions import with_category
 from tillroll.operators.isolation_forest import IsolationForest
-from tillroll.operators.joins import fits_broadcast, lookup
+from tillroll.operators.joins import fits_broadcast, lookup, popular_lookup
 from tillroll.operators.quantiles import interpolated_quantile
 from tillroll.sources.scratch import materialize
 
@@ -63,9 +63,10 @@ def score_sales_by_category(
     """Every sale scored and labelled against the other sales of its product's category."""
     group = "product_category"
     keyed = with_features(raw_sales).withColumn("product_id", F.trim("product_id"))
-    sales = with_category(keyed, products)
+    # Stored, the sales are parsed and categorised once for both the fit and the scores.
+    sales = materialize(with_category(keyed, products))
     points = _labelled_points(sales, group, forest, contamination).drop("row_count")
-    return lookup(sales, points, [group, *FEATURES], nulls_match=True)
+    return popular_lookup(sales, points, [group, *FEATURES], nulls_match=True)
 
 
 def flagged(scored: DataFrame) -> DataFrame:

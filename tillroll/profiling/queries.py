@@ -114,5 +114,6 @@ def anomaly_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's isolation score and label within its own product category."""
     inputs = Inputs(spark, data_dir)
-    scored = anomalies.score_sales_by_category(inputs.raw("raw_sales"), inputs.products())
+    sales = inputs.raw("raw_sales").select("transaction_id", "product_id", *anomalies.FEATURES)
+    scored = anomalies.score_sales_by_category(sales, inputs.products())
     return scored.select("transaction_id", "product_category", *_SCORED)
