@@ -29,6 +29,7 @@ from tillroll.operators.upsert import upsert, upsert_latest
 from tillroll.profiling.anomalies import score_sales_by_category
 from tillroll.profiling.rules import AS_OF, quarantine, violations
 from tillroll.reports.baskets import copurchase_pairs
+from tillroll.reports.revenue import monthly_rollup
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.tables import DAY, Table
 
@@ -196,3 +197,15 @@ def test_sales_are_categorised_once_for_both_forests_and_scores(spark):
     scored = score_sales_by_category(sales, products)
     assert "RLIKE" not in physical_plan(scored)
     assert list(bag(scored, "product_category", "anomaly_score")) == [("Kitchen", 0.5)]
+
+
+def test_the_rollup_does_not_shuffle_a_customer_for_every_subtotal(spark):
+    sales = stage_sales(raw_sales(spark, sale(), sale(store_id="S2"), sale(customer_id=None)))
+    stores = stage_stores(raw_stores(spark, store(), store("S2", region="East")))
+    rollup = monthly_rollup(sales, clean_products(raw_products(spark, product())), stores)
+    assert not any("customer_id" in shuffle for shuffle in shuffles(physical_plan(rollup)))
+    assert bag(rollup, "region", "total_transactions", "unique_customers") == {
+        ("West", 2, 1): 2,
+        ("East", 1, 1): 2,
+        (None, 3, 1): 2,
+    }

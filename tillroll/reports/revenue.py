@@ -10,6 +10,7 @@ from tillroll.functions.measures import or_zero, percent, sum_or_zero
 from tillroll.functions.parsing import ascii_upper, is_filled
 from tillroll.models.daily import totals
 from tillroll.models.dimensions import store_calendar, with_category, with_region
+from tillroll.operators.grouping import per_key
 from tillroll.operators.ordering import GroupOrder
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
@@ -40,26 +41,44 @@ def monthly_rollup(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
     placed = with_region(with_category(sales, products), stores)
     additive = ["total_transactions", "total_units", "total_revenue"]
     cuts = ["region", "product_category"]
-    by_customer = (
-        placed.groupBy(transaction_month(), *cuts, "customer_id")
-        .agg(*totals(additive))
-        .where(F.isnotnull(MONTH))
-    )
-    # In the order of Spark's grouping id, which has a bit set for each column that is left out.
     grains = {
         "region_and_category": cuts,
         "region": ["region"],
         "category": ["product_category"],
         "month": [],
     }
-    return (
-        by_customer.groupingSets([[MONTH, *kept] for kept in grains.values()], MONTH, *cuts)
-        .agg(
-            F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            *[F.sum(name).alias(name) for name in additive],
+    cells = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            *[F.when(F.lit(cut in kept), F.col(cut)).alias(cut) for cut in cuts],
+            F.col(f"new_to_{grain}").alias("unique_customers"),
         )
-        .select(MONTH, "grain", *cuts, additive[0], "unique_customers", *additive[1:])
+        for grain, kept in grains.items()
+    ]
+
+    def with_new_customers(part: DataFrame) -> DataFrame:
+        """Distinct customers don't add up, but marks on their first row in each subtotal do."""
+        marks = {}
+        for grain, kept in grains.items():
+            visits = Window.partitionBy("customer_id", MONTH, *kept).orderBy(*cuts)
+            is_first = F.isnotnull("customer_id") & (F.row_number().over(visits) == 1)
+            marks[f"new_to_{grain}"] = is_first.cast("long")
+        return (
+            part.groupBy("customer_id", MONTH, *cuts)
+            .agg(*totals(additive))
+            .withColumns(marks)
+            .groupBy(MONTH, *cuts)
+            .agg(*[F.sum(name).alias(name) for name in [*additive, *marks]])
+        )
+
+    dated = placed.withColumn(MONTH, transaction_month())
+    figures = [additive[0], "unique_customers", *additive[1:]]
+    return (
+        materialize(per_key(dated, ["customer_id"], with_new_customers))
+        .where(F.isnotnull(MONTH))
+        .select(MONTH, F.inline(F.array(*cells)), *additive)
+        .groupBy(MONTH, "grain", *cuts)
+        .agg(*[F.sum(name).alias(name) for name in figures])
     )
 
 
