@@ -19,6 +19,7 @@ from tests.support import (
     sale,
     store,
 )
+from tillroll.audits.freshness import fact_freshness
 from tillroll.models.dimensions import customer_dimension
 from tillroll.models.fact import fact_rows
 from tillroll.models.mart import mart_rows
@@ -209,3 +210,15 @@ def test_the_rollup_does_not_shuffle_a_customer_for_every_subtotal(spark):
         ("East", 1, 1): 2,
         (None, 3, 1): 2,
     }
+
+
+def test_freshness_does_not_shuffle_best_sellers(tight, uneven_sales, catalogue, shuffled):
+    sales, stores = stage_sales(uneven_sales), stage_stores(raw_stores(tight, store()))
+    fact = sales.withColumn("product_category", F.lit("Kitchen"))
+    lag = fact_freshness(sales, catalogue, stores, fact)
+    assert set(bag(lag, "live_transactions", "stored_transactions")) == {
+        (202, 204),
+        (200, 0),
+        (2, 0),
+    }
+    assert shuffled[0] <= 4

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import transaction_month
 from tillroll.functions.measures import sum_or_zero
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, popular_lookup
 
 
 def fact_freshness(
@@ -17,7 +17,7 @@ def fact_freshness(
     or store that is listed several times repeats its sales.
     """
     columns = [transaction_month(), "store_id", "product_category", "total_amount"]
-    live = lookup(sales, products.select("product_id", "product_category"), "product_id")
+    live = popular_lookup(sales, products.select("product_id", "product_category"), "product_id")
     both = live.select(*columns, F.lit(True).alias("is_live")).union(
         fact.select(*columns, F.lit(False))
     )
