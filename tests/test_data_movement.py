@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     bag,
+    data_files,
     physical_plan,
     product,
     raw_products,
@@ -21,7 +22,7 @@ from tests.support import (
 )
 from tillroll.audits.freshness import fact_freshness
 from tillroll.models.dimensions import customer_dimension
-from tillroll.models.fact import fact_rows
+from tillroll.models.fact import fact_rows, fact_table
 from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
@@ -222,3 +223,10 @@ def test_freshness_does_not_shuffle_best_sellers(tight, uneven_sales, catalogue,
         (2, 0),
     }
     assert shuffled[0] <= 4
+
+
+def test_the_fact_is_stored_compactly(uneven_sales, catalogue, tmp_path):
+    fact = fact_table(uneven_sales.sparkSession, str(tmp_path))
+    assert fact.replace(fact_rows(stage_sales(uneven_sales), catalogue)).read().count() == 404
+    (file,) = data_files(fact.location)
+    assert file.name.endswith(".zstd.parquet")
