@@ -20,6 +20,7 @@ from tests.support import (
     sale,
     store,
 )
+from tillroll.audits.duplicates import keep_latest
 from tillroll.audits.freshness import fact_freshness
 from tillroll.models.dimensions import customer_dimension
 from tillroll.models.fact import fact_rows, fact_table
@@ -33,6 +34,7 @@ from tillroll.profiling.rules import AS_OF, quarantine, violations
 from tillroll.reports.baskets import copurchase_pairs
 from tillroll.reports.revenue import monthly_rollup
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
+from tillroll.sources.raw import as_first_delivery
 from tillroll.sources.tables import DAY, Table
 
 MONDAY = date(2024, 1, 1)
@@ -230,3 +232,10 @@ def test_the_fact_is_stored_compactly(uneven_sales, catalogue, tmp_path):
     assert fact.replace(fact_rows(stage_sales(uneven_sales), catalogue)).read().count() == 404
     (file,) = data_files(fact.location)
     assert file.name.endswith(".zstd.parquet")
+
+
+def test_ordinary_ids_are_sorted_only_after_their_shuffle(spark):
+    sales = raw_sales(spark, sale(), sale(transaction_date="1/6/24", store_id="S2"))
+    latest = keep_latest(as_first_delivery(stage_sales(sales)))
+    assert "Sort" not in physical_plan(latest).partition("Exchange")[2]
+    assert list(bag(latest, "store_id", "superseded_rows")) == [("S2", 1)]

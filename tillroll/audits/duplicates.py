@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero, weighted_total
 from tillroll.functions.parsing import is_filled
+from tillroll.operators.grouping import per_key
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import nulls_last
 from tillroll.sources.raw import SALES_COLUMNS
@@ -39,15 +40,18 @@ def keep_latest(received: DataFrame) -> DataFrame:
     """One row for each id: that of the latest delivery, then the latest date, then lowest values.
 
     Nulls lose throughout. Taking the least of a sort key, rather than numbering rows in a window,
-    reduces an id's rows before the shuffle.
+    reduces a hot id's rows before the shuffle. All others are sorted after it, in bounded tasks.
     """
     others = [name for name in SALES_COLUMNS if name not in ("transaction_id", DAY)]
     order = [-F.col("batch_no").cast("long"), -F.unix_date(DAY), *others]
     sort_key = F.struct(*nulls_last(order), DAY, "batch_no")
-    return (
-        received.where(is_filled("transaction_id"))
-        .groupBy("transaction_id")
-        .agg(F.min(sort_key).alias("first"), (F.count("*") - 1).alias("superseded_rows"))
-        .select("*", "first.*")
-        .select(*SALES_COLUMNS, "batch_no", "superseded_rows")
-    )
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("transaction_id")
+            .agg(F.min(sort_key).alias("first"), (F.count("*") - 1).alias("superseded_rows"))
+            .select("*", "first.*")
+            .select(*SALES_COLUMNS, "batch_no", "superseded_rows")
+        )
+
+    return per_key(received.where(is_filled("transaction_id")), ["transaction_id"], firsts)
