@@ -22,6 +22,7 @@ from tests.support import (
 )
 from tillroll.audits.duplicates import keep_latest
 from tillroll.audits.freshness import fact_freshness
+from tillroll.models.daily import product_days
 from tillroll.models.dimensions import customer_dimension
 from tillroll.models.fact import fact_rows, fact_table
 from tillroll.models.mart import mart_rows
@@ -239,3 +240,12 @@ def test_ordinary_ids_are_sorted_only_after_their_shuffle(spark):
     latest = keep_latest(as_first_delivery(stage_sales(sales)))
     assert "Sort" not in physical_plan(latest).partition("Exchange")[2]
     assert list(bag(latest, "store_id", "superseded_rows")) == [("S2", 1)]
+
+
+def test_ordinary_product_days_are_counted_without_tripling_their_sales(spark):
+    sales = raw_sales(spark, sale(), sale(store_id="S2"), sale(customer_id=None))
+    fact = fact_rows(stage_sales(sales), clean_products(raw_products(spark, product())))
+    found = []
+    plans = stored_plans(lambda: found.extend(product_days(fact).collect()))
+    assert not any("Expand" in plan for plan in plans)
+    assert [(day.product_selling_stores, day.product_unique_customers) for day in found] == [(2, 1)]

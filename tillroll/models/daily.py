@@ -4,12 +4,13 @@ Means are kept as a sum and a count until the end. That makes every measure addi
 can derive coarser grains from finer ones without another pass over the fact.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mean_from_total, percent, without_noise
+from tillroll.operators.grouping import per_key
 from tillroll.operators.joins import join_on
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import DAY
@@ -99,10 +100,21 @@ def store_product_days(fact: DataFrame) -> DataFrame:
 
 def product_days(fact: DataFrame) -> DataFrame:
     """Each product's day over all stores: totals, reach, shares and deviation from list price."""
-    grouped = fact.groupBy("product_id", DAY).agg(
-        *totals(VOLUME_TOTALS + DEVIATION_TOTALS),
-        F.count_distinct("store_id").alias("stores"),
-        F.count_distinct("customer_id").alias("customers"),
+    key = [DAY, "product_id"]
+
+    def summed(sales: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        return sales.groupBy(*key).agg(
+            *totals(VOLUME_TOTALS + DEVIATION_TOTALS),
+            distinct("store_id").cast("long").alias("stores"),
+            distinct("customer_id").cast("long").alias("customers"),
+        )
+
+    # Two distinct counts triple the rows, which only pays for a day too large to hold as sets.
+    grouped = per_key(
+        fact,
+        key,
+        lambda sales: summed(sales, lambda name: F.size(F.collect_set(name))),
+        lambda sales: summed(sales, F.count_distinct),
     )
     own = {
         "product_total_units": F.col("total_units"),
