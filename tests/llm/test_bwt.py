@@ -54,3 +54,21 @@ def test_tapes_beyond_the_buffer_go_through_files(monkeypatch, tmp_path, buffer_
 
 def test_no_strings(tmp_path):
     assert by_columns([], 9, str(tmp_path), 0) == []
+
+
+@pytest.mark.parametrize("block_rows", [4, 32, 1 << 17])
+@pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\x00\xff"])
+def test_short_suffixes_are_left_out_on_request(monkeypatch, tmp_path, alphabet, block_rows):
+    monkeypatch.setattr(bwt, "_BLOCK_ROWS", block_rows)
+    chance = random.Random(block_rows)
+    for shortest in (1, 3, 12, 25):
+        strings = [bytes(chance.choices(alphabet, k=chance.randrange(20))) for _ in range(9)]
+        suffixes = [string[start:] for string in strings for start in range(len(string) + 1)]
+        expected, above = [], b""
+        for before, _, place in by_sorting(strings, 7):
+            if len(suffixes[place]) >= shortest:
+                common = len(os.path.commonprefix([suffixes[place], above]))
+                expected.append((before, min(common, 7), place))
+                above = suffixes[place]
+        blocks = bwt.sorted_suffixes(strings, 7, str(tmp_path), 1 << 20, shortest)
+        assert [row for block in blocks for row in zip(*map(np.ndarray.tolist, block))] == expected

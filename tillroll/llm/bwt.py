@@ -7,7 +7,7 @@ to back and writes the next one, so only one block of rows has to be in memory.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,6 +19,7 @@ from tillroll.llm.characters import offsets
 
 _BLOCK_ROWS = 1 << 17
 _SYMBOLS = 256
+_ALL_SYMBOLS = np.arange(_SYMBOLS, dtype=np.uint8)
 # Stands for the common prefix with a row that does not exist; extended by a symbol it becomes 0.
 _NO_ROW = -1
 
@@ -75,28 +76,40 @@ class Tape:
 
 
 def sorted_suffixes(
-    strings: Sequence[bytes], cap: int, folder: str, buffer_bytes: int
+    strings: Sequence[bytes], cap: int, folder: str, buffer_bytes: int, shortest: int = 0
 ) -> Iterator[Rows]:
     """The rows of all suffixes in order, empty ones first, with common prefixes counted to ``cap``.
 
-    No common prefix reaches past the end of a string.
+    No common prefix reaches past the end of a string. Suffixes of fewer than ``shortest`` bytes are
+    left out: each of the last rounds drops one more length, which no later round has a use for.
     """
     lengths = np.array([len(string) for string in strings], np.int64)
+    longest, count = int(lengths.max(initial=-1)), len(strings)
+    if longest < shortest:
+        return
     data = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
-    common_type, suffix_type = np.min_scalar_type(cap), np.min_scalar_type(len(data))
-    starts = offsets(lengths + 1)[:-1].astype(suffix_type)
+    starts = offsets(lengths + 1)[:-1]
+    # Until the end, a suffix goes by its string's number plus ``count`` for each of its bytes.
+    numbers = np.arange(count, dtype=np.min_scalar_type((longest + 2) * count))
 
     tape = Tape(folder, buffer_bytes)
-    tape.append(Rows(data[:0], np.empty(0, common_type), starts[:0]))
+    tape.append(Rows(data[:0], np.empty(0, np.min_scalar_type(cap)), numbers[:0]))
     nothing = np.empty(0, np.int64)
-    longer = _Insertions(nothing, starts[:0], nothing, nothing)
+    new = _Insertions(nothing, numbers[:0], nothing, nothing)
     try:
-        for column in range(lengths.max(initial=0), -1, -1):
-            new = _with_empty_suffixes(longer, starts[lengths == column] + column)
+        for column in range(longest, -1, -1):
             with closing(tape) as previous:
                 tape = Tape(folder, buffer_bytes)
-                longer = _insert_column(previous, tape, new, data, cap)
-        yield from tape
+                if column >= shortest:
+                    source, new = previous, _with_empty_suffixes(new, numbers[lengths == column])
+                else:
+                    source = _from_suffix(previous, (shortest - column) * count, cap)
+                symbols = data.take(starts + column - 1, mode="wrap")[new.suffix % count]
+                new = _insert_column(source, tape, new, symbols, cap).insertions(new.suffix + count)
+        ends = starts + lengths
+        for rows in tape:
+            length, string = np.divmod(rows.suffix.astype(np.int64), count)
+            yield rows._replace(suffix=ends[string] - length)
     finally:
         tape.close()
 
@@ -119,11 +132,24 @@ def _with_empty_suffixes(longer: _Insertions, ends: np.ndarray) -> _Insertions:
     return _Insertions(*map(np.concatenate, zip(empty, shifted)))
 
 
+def _from_suffix(blocks: Iterable[Rows], lowest: int, cap: int) -> Iterator[Rows]:
+    """Drop the suffixes numbered below ``lowest``. Their common prefixes bound the next row's."""
+    carried = cap
+    for block in blocks:
+        is_kept = block.suffix >= lowest
+        kept = Rows(*[column[is_kept] for column in block])
+        dropped = np.flatnonzero(~is_kept)
+        common = np.append(kept.common, block.common.dtype.type(cap))
+        common[0] = min(common[0], carried)
+        np.minimum.at(common, dropped - np.arange(len(dropped)), block.common[dropped])
+        carried = common[-1]
+        yield kept._replace(common=common[:-1])
+
+
 def _insert_column(
-    source: Tape, target: Tape, new: _Insertions, data: np.ndarray, cap: int
-) -> _Insertions:
+    source: Iterable[Rows], target: Tape, new: _Insertions, symbols: np.ndarray, cap: int
+) -> "_Extension":
     """Merge ``new`` into the rows, and find the places of the suffixes one symbol longer."""
-    symbols = data[new.suffix.astype(np.int64) - 1]
     # A new row joins the block of the old row below it, whose common prefix it changes.
     old_row_below = new.row - np.arange(len(new.row))
     extension = _Extension(symbols, cap)
@@ -144,7 +170,7 @@ def _insert_column(
             extension.scan(part, at[first:last] - start, done + first)
             target.append(part)
         block, done = following, until
-    return extension.insertions(new.suffix)
+    return extension
 
 
 def _merged(block: Rows, at: np.ndarray, added: Rows, below: np.ndarray) -> Rows:
@@ -188,11 +214,16 @@ class _Extension:
         """Take in the next block, whose rows ``at`` are the new suffixes from ``first_new`` on."""
         size = len(block.symbol)
         common = np.append(block.common, block.common.dtype.type(self._cap))
-        by_symbol = np.multiply(block.symbol, _BLOCK_ROWS, dtype=np.int32)
-        by_symbol += np.arange(size, dtype=np.int32)
-        by_symbol.sort()
-        bounds = by_symbol.searchsorted(np.arange(_SYMBOLS + 1, dtype=np.int32) * _BLOCK_ROWS)
-        counts = np.diff(bounds)
+        # Equal symbols come in runs, so runs are sorted in place of rows. A new row is its own run.
+        is_edge = np.ones(size + 1, bool)
+        np.not_equal(block.symbol[1:], block.symbol[:-1], out=is_edge[1:-1])
+        is_edge[at] = is_edge[at + 1] = True
+        starts = np.flatnonzero(is_edge)
+        heads = block.symbol.take(starts[:-1])
+        by_symbol = heads.argsort(kind="stable")
+        bounds = np.append(heads.searchsorted(_ALL_SYMBOLS, sorter=by_symbol), len(heads))
+        rows_before = offsets(np.diff(starts).take(by_symbol))
+        counts = np.diff(rows_before[bounds])
         present = np.flatnonzero(counts)
 
         def lowest(after: np.ndarray | int, through: np.ndarray | int) -> np.ndarray:
@@ -201,32 +232,38 @@ class _Extension:
             edges[::-1, 0], edges[::-1, 1] = after + 1, through + 1
             return np.minimum.reduceat(common, edges.ravel())[-2::-2]
 
-        def rows(places: np.ndarray) -> np.ndarray:
-            return by_symbol[places] % _BLOCK_ROWS
+        def first_rows(places: np.ndarray) -> np.ndarray:
+            return starts[by_symbol[places]]
+
+        def last_rows(places: np.ndarray) -> np.ndarray:
+            return starts[by_symbol[places] + 1] - 1
 
         across = self._lowest_since.copy()
-        across[present] = np.minimum(across[present], lowest(-1, rows(bounds[present])))
+        across[present] = np.minimum(across[present], lowest(-1, first_rows(bounds[present])))
         awaited = present[self._waiting[present] >= 0]
         self._below[self._waiting[awaited]] = across[awaited]
 
         new = first_new + np.arange(len(at))
         symbols = self._symbols[new]
-        places = by_symbol.searchsorted((symbols * _BLOCK_ROWS + at).astype(np.int32))
+        is_new = np.zeros(len(heads), bool)
+        is_new[starts.searchsorted(at)] = True
+        places = np.empty(len(at), np.intp)
+        places[block.symbol[at].argsort(kind="stable")] = np.flatnonzero(is_new.take(by_symbol))
         later, earlier = places > bounds[symbols], places + 1 < bounds[symbols + 1]
-        self._rank[new] = self._seen[symbols] + places - bounds[symbols]
+        self._rank[new] = self._seen[symbols] + rows_before[places] - rows_before[bounds[symbols]]
         self._above[new] = across[symbols]
-        self._above[new[later]] = lowest(rows(places[later] - 1), at[later])
-        self._below[new[earlier]] = lowest(at[earlier], rows(places[earlier] + 1))
+        self._above[new[later]] = lowest(last_rows(places[later] - 1), at[later])
+        self._below[new[earlier]] = lowest(at[earlier], first_rows(places[earlier] + 1))
 
         self._seen += counts
         self._lowest_since = np.minimum(self._lowest_since, common.min())
-        self._lowest_since[present] = lowest(rows(bounds[present + 1] - 1), size - 1)
+        self._lowest_since[present] = lowest(last_rows(bounds[present + 1] - 1), size - 1)
         self._waiting[present] = -1
         self._waiting[symbols[~earlier]] = new[~earlier]
 
     def insertions(self, suffixes: np.ndarray) -> _Insertions:
-        """The next round's suffixes, with rows counted from the first that is not empty."""
+        """The next round's ``suffixes``, with rows counted from the first that is not empty."""
         rows = offsets(self._seen)[self._symbols] + self._rank
         above, below = (np.minimum(side + 1, self._cap) for side in (self._above, self._below))
         order = np.argsort(self._symbols.astype(np.uint8), kind="stable")
-        return _Insertions(rows[order], suffixes[order] - 1, above[order], below[order])
+        return _Insertions(rows[order], suffixes[order], above[order], below[order])

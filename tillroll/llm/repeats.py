@@ -174,7 +174,8 @@ def _search_shard(
     bounds = offsets(pieces["length"].to_numpy() + 1)
     repeats = np.zeros(bounds[-1], bool)
     row_above = np.zeros(1, np.int64)
-    for rows in sorted_suffixes(pieces["bytes"].to_pylist(), window, folder, buffer_bytes):
+    strings = pieces["bytes"].to_pylist()
+    for rows in sorted_suffixes(strings, window, folder, buffer_bytes, shortest=window):
         suffixes = np.concatenate([row_above, rows.suffix])
         shared = np.flatnonzero(rows.common >= window)
         repeats[suffixes[shared]] = repeats[suffixes[shared + 1]] = True
