@@ -31,7 +31,7 @@ from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
 from tillroll.profiling.anomalies import score_sales_by_category
-from tillroll.profiling.rules import AS_OF, quarantine, violations
+from tillroll.profiling.rules import AS_OF, quarantine, rule_counts, violations
 from tillroll.reports.baskets import copurchase_pairs
 from tillroll.reports.revenue import monthly_rollup
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
@@ -249,3 +249,13 @@ def test_ordinary_product_days_are_counted_without_tripling_their_sales(spark):
     plans = stored_plans(lambda: found.extend(product_days(fact).collect()))
     assert not any("Expand" in plan for plan in plans)
     assert [(day.product_selling_stores, day.product_unique_customers) for day in found] == [(2, 1)]
+
+
+@pytest.mark.parametrize("report", [violations, rule_counts])
+def test_ordinary_ids_are_tallied_only_after_their_shuffle(spark, report):
+    sales, found = raw_sales(spark, sale(), sale(), sale("T2"), sale(None), sale(None)), []
+    plans = stored_plans(lambda: found.append(report(sales, AS_OF)))
+    by_id = "Exchange hashpartitioning(transaction_id"
+    (tally,) = [plan for plan in [*plans, physical_plan(found[0])] if by_id in plan]
+    assert "Aggregate" not in tally.partition(by_id)[2]
+    assert set(bag(found[0], "rule_name")) == {("Duplicate Records",)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import together
 from tillroll.functions.parsing import parse_date, parse_price, parse_quantity
+from tillroll.operators.grouping import per_key
 from tillroll.operators.joins import sparse_lookup
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import Table
@@ -95,15 +96,16 @@ def count_violations(tallies: DataFrame, weight: Column | int = 1) -> DataFrame:
 
 
 def rule_counts(raw_sales: DataFrame, as_of: date) -> DataFrame:
-    """Rows and distinct ids that break each rule, in one pass. Unbroken rules are left out."""
-    return count_violations(tally_by_id(mark_faults(raw_sales, as_of))).where("violating_rows > 0")
+    """Rows and distinct ids that break each rule. Unbroken rules are left out."""
+    tallies = per_key(mark_faults(raw_sales, as_of), ["transaction_id"], tally_by_id)
+    return count_violations(tallies).where("violating_rows > 0")
 
 
 def with_rule_flags(raw_sales: DataFrame, as_of: date) -> DataFrame:
     """Add a flag for each rule in ``RULE_NAMES``, and ``null_date`` for the row's own date."""
     id_rules = _id_rules()
     suspects = (
-        tally_by_id(mark_faults(raw_sales, as_of))
+        per_key(mark_faults(raw_sales, as_of), ["transaction_id"], tally_by_id)
         .select("transaction_id", *[is_broken.alias(rule) for rule, is_broken in id_rules.items()])
         .where(F.greatest(*id_rules))
     )
