@@ -29,6 +29,7 @@ from tillroll.models.mart import mart_rows
 from tillroll.models.staging import clean_products, stage_sales, stage_stores
 from tillroll.operators import joins
 from tillroll.operators.day_join import joined_by_day
+from tillroll.operators.grouping import aggregated_by_day
 from tillroll.operators.upsert import upsert, upsert_latest
 from tillroll.profiling.anomalies import score_sales_by_category
 from tillroll.profiling.rules import AS_OF, quarantine, rule_counts, violations
@@ -259,3 +260,14 @@ def test_ordinary_ids_are_tallied_only_after_their_shuffle(spark, report):
     (tally,) = [plan for plan in [*plans, physical_plan(found[0])] if by_id in plan]
     assert "Aggregate" not in tally.partition(by_id)[2]
     assert set(bag(found[0], "rule_name")) == {("Duplicate Records",)}
+
+
+def test_totals_spread_a_busy_day_and_keep_a_quiet_one_together(strained):
+    rows = strained.range(1000).select(
+        F.least("id", F.lit(900)).alias("id"), F.when(F.col("id") >= 5, MONDAY).alias(DAY)
+    )
+    totals = aggregated_by_day(rows, [DAY, "id"], F.count("*").alias("copies"))
+    found = totals.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id, r.copies) for r in found) == [*[(n, 1) for n in range(900)], (900, 100)]
+    assert len({row.task for row in found if row[DAY] is None}) == 1
+    assert all(250 < sum(row.task == task for row in found) < 350 for task in range(3))

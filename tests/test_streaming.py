@@ -132,3 +132,20 @@ def test_without_history_sales_are_kept_but_not_scored(spark, awkward_dir, tmp_p
     job.train(raw_sales(spark))
     job.run(arriving_files(spark, f"{awkward_dir}/sales_increments.parquet", DELIVERY_SCHEMA))
     assert list(bag(job.read(), "anomaly_score", "threshold", "anomaly_label")) == [(None,) * 3]
+
+
+def deliver(job: StreamJob, inbox: Path, *sales: dict) -> None:
+    raw_sales(job.spark, *sales).write.parquet(str(inbox), mode="append")
+    job.run(arriving_files(job.spark, str(inbox), SALES_SCHEMA))
+
+
+def test_late_customers_are_held_against_the_visits_of_their_own_day(spark, tmp_path):
+    job, inbox = StoreProductDays(spark, str(tmp_path)), tmp_path / "inbox"
+    deliver(job, inbox, sale(customer_id=None))
+    deliver(job, inbox, sale(), sale(transaction_date="1/6/24"))
+    assert not Path(f"{job.location}.checkpoint/state").exists()
+    (other_day,) = data_files(f"{job.location}.visits/transaction_date=2024-01-06")
+    # Made up for the test: a batch that read this day would fail.
+    other_day.write_text("deliberately corrupted for this test")
+    deliver(job, inbox, sale(), sale(customer_id="C2"), sale(customer_id="C2"))
+    assert bag(job.read(), "total_transactions", "unique_customers") == {(5, 2): 1, (1, 1): 1}

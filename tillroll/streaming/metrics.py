@@ -3,46 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.daily import STORE_PRODUCT_DAY, VOLUME_TOTALS, mean_price, totals
+from tillroll.functions.measures import TOTAL_TYPE
+from tillroll.models.daily import STORE_PRODUCT_DAY, mean_price, totals
 from tillroll.models.dimensions import with_region
 from tillroll.models.staging import MEASURES, stage_sales
 from tillroll.operators.upsert import accumulate
-from tillroll.sources.tables import DAY, Table
+from tillroll.sources.tables import DAY, DayLog, Table, days_of
+from tillroll.streaming.copies import first_arrivals
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.runner import first_arrivals
 
 
 class StoreProductDays(StreamJob):
     """Daily metrics of each product in each store, with exact distinct customers.
 
-    State only remembers which customers were counted where. Everything else adds up, so a batch's
-    figures are added to the stored ones, and only the days that it touches are rewritten.
+    A log by day remembers which customers were counted where. Everything else adds up, so a batch's
+    figures are added to the stored ones, and only the days that it touches are read and rewritten.
     """
 
     name = "store_product_daily"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, warehouse: str):
         super().__init__(spark, warehouse)
         self.table = Table(spark, self.location, by_day=True, cluster_by=["store_id", "product_id"])
+        self.visits = DayLog(spark, f"{self.location}.visits")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        sales = stage_sales(arriving)
-        visits = sales.select(*STORE_PRODUCT_DAY, "customer_id").dropna(subset="customer_id")
-        amounts = sales.select(*STORE_PRODUCT_DAY, *MEASURES)
-        # A row is either a sale, without its customer, or a new customer, without amounts.
-        return amounts.unionByName(first_arrivals(visits), allowMissingColumns=True)
+        return stage_sales(arriving).select(*STORE_PRODUCT_DAY, "customer_id", *MEASURES)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        changes = batch.groupBy(*STORE_PRODUCT_DAY).agg(
-            F.count_if(F.isnull("customer_id")).alias("total_transactions"),
-            F.count("customer_id").alias("unique_customers"),
-            *totals(VOLUME_TOTALS),
-            F.max("price_per_unit").alias("max_selling_price"),
-            F.min("price_per_unit").alias("min_selling_price"),
+        if not self.table.needs(load_id):
+            return
+        sales = self.settle(batch)
+        visits = sales.select(*STORE_PRODUCT_DAY, "customer_id").dropna(subset="customer_id")
+        self.visits.append(first_arrivals(visits, self.visits, load_id), load_id)
+        new_visits = self.visits.read_days(days_of(visits), visits.schema, only=load_id)
+
+        price = F.col("price_per_unit")
+        amounts = sales.select(
+            *STORE_PRODUCT_DAY,
+            F.lit(1).alias("total_transactions"),
+            F.lit(0).alias("unique_customers"),
+            F.col("quantity_sold").alias("total_units"),
+            F.col("total_amount").cast(TOTAL_TYPE).alias("total_revenue"),
+            price.cast(TOTAL_TYPE).alias("price_sum"),
+            price.isNotNull().cast("int").alias("price_count"),
+            price.alias("max_selling_price"),
+            price.alias("min_selling_price"),
         )
+        customers = new_visits.select(*STORE_PRODUCT_DAY, F.lit(1).alias("unique_customers"))
+        # A row is either a sale, without its customer, or a new customer, without amounts.
+        changes = amounts.unionByName(customers, allowMissingColumns=True)
         extremes = {"max_selling_price": F.max, "min_selling_price": F.min}
-        accumulate(self.table, self.settle(changes), STORE_PRODUCT_DAY, load_id, extremes)
+        accumulate(self.table, changes, STORE_PRODUCT_DAY, load_id, extremes)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
