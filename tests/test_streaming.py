@@ -149,3 +149,18 @@ def test_late_customers_are_held_against_the_visits_of_their_own_day(spark, tmp_
     other_day.write_text("deliberately corrupted for this test")
     deliver(job, inbox, sale(), sale(customer_id="C2"), sale(customer_id="C2"))
     assert bag(job.read(), "total_transactions", "unique_customers") == {(5, 2): 1, (1, 1): 1}
+
+
+def test_late_copies_are_held_against_the_stored_sales_of_their_own_day(spark, tmp_path):
+    job, inbox = DistinctSales(spark, str(tmp_path)), tmp_path / "inbox"
+    resent = [sale(), sale("T2", transaction_date=None), sale(None), sale("")]
+    deliver(job, inbox, *resent, sale("T3", transaction_date="1/6/24"))
+    assert not Path(f"{job.location}.checkpoint/state").exists()
+    (other_day,) = data_files(f"{job.location}/transaction_date=2024-01-06")
+    content = other_day.read_bytes()
+    # Made up for the test: a batch that read this day would fail.
+    other_day.write_text("deliberately corrupted for this test")
+    deliver(job, inbox, *resent, sale(price_per_unit="7"))
+    other_day.write_bytes(content)
+    expected = {("T1",): 2, ("T2",): 1, ("T3",): 1, (None,): 2, ("",): 2}
+    assert bag(job.read(), "transaction_id") == expected

@@ -239,6 +239,9 @@ class DayLog:
         with releasing_shuffles(rows.sparkSession):
             writer.parquet(str(self._folder), mode="overwrite")
 
+    def read(self, schema: StructType) -> DataFrame:
+        return self._read([str(self._folder)], schema).select(*schema.names)
+
     def read_days(
         self,
         days: Collection[date | None],

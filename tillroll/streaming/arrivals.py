@@ -10,32 +10,37 @@ from tillroll.functions.parsing import is_filled
 from tillroll.models.staging import stage_sales
 from tillroll.operators.upsert import accumulate
 from tillroll.profiling import anomalies, rules
-from tillroll.sources.raw import SALES_COLUMNS
+from tillroll.sources.raw import SALES_COLUMNS, SALES_SCHEMA
 from tillroll.sources.scratch import scratch_scope
-from tillroll.sources.tables import AppendLog, Table
+from tillroll.sources.tables import AppendLog, DayLog, Table, gathered_by_day
+from tillroll.streaming.copies import first_arrivals
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.runner import first_arrivals
 
 
 class DistinctSales(StreamJob):
     """Cleaned sales without the copies that at-least-once delivery makes.
 
     Corrected versions of a sale stay. So do rows without an id, which can't be told from copies.
+    The table is split by day and is its own memory: a batch is held against its days there.
     """
 
     name = "distinct_sales"
-    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        super().__init__(spark, warehouse)
+        self.sales = DayLog(spark, self.location)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        sales = stage_sales(arriving).select(*SALES_COLUMNS)
-        has_id = is_filled("transaction_id")
-        return first_arrivals(sales.where(has_id)).union(sales.where(~has_id))
+        return stage_sales(arriving).select(*SALES_COLUMNS)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        AppendLog(self.spark, self.location).append(batch, load_id)
+        sales = self.settle(batch)
+        has_id = is_filled("transaction_id")
+        new = first_arrivals(sales.where(has_id), self.sales, load_id)
+        self.sales.append(new.union(gathered_by_day(sales.where(~has_id), ["product_id"])), load_id)
 
     def read(self) -> DataFrame:
-        return AppendLog(self.spark, self.location).read()
+        return self.sales.read(self.prepare(self.spark.createDataFrame([], SALES_SCHEMA)).schema)
 
 
 class RuleCounts(StreamJob):

@@ -1,11 +1,10 @@
-"""Starting the streaming jobs, and the stateful step that several of them share."""
+"""Starting the streaming jobs."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.settings import is_local
@@ -85,18 +84,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
         finally:
             for name in unset:
                 spark.conf.unset(name)
-
-
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first holds it. Needs update mode.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies
-    before the shuffle, and a row is new if all its copies carry the time of one and the same batch.
-    """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
