@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     bag,
     data_files,
+    largest_partition_share,
     physical_plan,
     product,
     raw_products,
@@ -37,6 +38,7 @@ from tillroll.reports.baskets import copurchase_pairs
 from tillroll.reports.revenue import monthly_rollup
 from tillroll.settings import BROADCAST_LIMIT, SMALL_FILE_BYTES, overridden
 from tillroll.sources.raw import as_first_delivery
+from tillroll.sources.replay import unpack_exports
 from tillroll.sources.tables import DAY, Table
 
 MONDAY = date(2024, 1, 1)
@@ -271,3 +273,23 @@ def test_totals_spread_a_busy_day_and_keep_a_quiet_one_together(strained):
     assert sorted((r.id, r.copies) for r in found) == [*[(n, 1) for n in range(900)], (900, 100)]
     assert len({row.task for row in found if row[DAY] is None}) == 1
     assert all(250 < sum(row.task == task for row in found) < 350 for task in range(3))
+
+
+def test_the_mart_is_ranked_in_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.settings._ROWS_PER_SORT", 20)
+    days = [f"{month}/{day}/24" for month in range(1, 5) for day in range(1, 26)]
+    sales = stage_sales(raw_sales(spark, *[sale(transaction_date=day) for day in days]))
+    products = clean_products(raw_products(spark, product()))
+    mart = mart_rows(fact_rows(sales, products), stage_stores(raw_stores(spark, store())), products)
+    assert largest_partition_share(mart.where("daily_store_revenue_rank = 1")) < 0.2
+    assert bag(mart, "total_transactions", "daily_store_revenue_rank") == {(1, 1): 100}
+
+
+def test_exports_are_unpacked_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.settings._ROWS_PER_SORT", 20)
+    lines = spark.range(200).selectExpr(
+        "id div 5 AS file_id", "id % 5 AS line_no", "1L AS request_id", "string(id) AS line_text"
+    )
+    with patch.object(DataFrameWriter, "text", autospec=True) as write:
+        unpack_exports(lines, [1])
+    assert write.call_args.args[0]._df.rdd.getNumPartitions() == 10

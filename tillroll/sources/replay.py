@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.settings import rows_per_task
+from tillroll.settings import rows_per_task, tasks_for
 from tillroll.sources.filesystem import OwnedFolder, SharedPath
 from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.streaming.runner import arriving_files
@@ -27,8 +27,10 @@ def unpack_exports(feed_lines: DataFrame, request_ids: Collection[int]) -> str:
         F.min_by("request_id", "line_no").alias("request_id"),
         F.min("line_no").alias("header_no"),
         F.ceil(F.count("*") / rows_per_task(spark)).alias("parts"),
+        F.count("*").alias("lines"),
     )
     wanted = materialize(files.where(F.col("request_id").isin(list(request_ids))))
+    tasks = tasks_for(spark, wanted.agg(F.sum("lines")).first()[0] or 0)
     parts = F.when(
         F.col("line_no") == F.col("header_no"), F.sequence(F.lit(0), F.col("parts") - 1)
     ).otherwise(F.array(F.pmod(F.xxhash64("line_no"), "parts")))
@@ -37,7 +39,7 @@ def unpack_exports(feed_lines: DataFrame, request_ids: Collection[int]) -> str:
         lookup(feed_lines.drop("request_id"), wanted, "file_id", "inner")
         .withColumn("part", F.explode(parts))
         .withColumn("file", F.concat_ws("-", "file_id", "part"))
-        .repartition(*file_key)
+        .repartition(tasks, *file_key)
         .sortWithinPartitions(*file_key, "line_no")
         .select(*file_key, "line_text")
         .write.partitionBy(*file_key)
