@@ -293,3 +293,14 @@ def test_exports_are_unpacked_in_more_tasks_as_they_grow(spark, monkeypatch):
     with patch.object(DataFrameWriter, "text", autospec=True) as write:
         unpack_exports(lines, [1])
     assert write.call_args.args[0]._df.rdd.getNumPartitions() == 10
+
+
+def test_the_fact_computes_its_derived_columns_after_the_sort(uneven_sales, catalogue, tmp_path):
+    fact = fact_table(uneven_sales.sparkSession, str(tmp_path))
+    rows = fact_rows(stage_sales(uneven_sales), catalogue)
+    (plan,) = stored_plans(lambda: fact.replace(rows))
+    order, _, moved = plan.partition("Sort [")[2].partition("\n")
+    assert all(name in order for name in [DAY, *fact.cluster_by])
+    assert not any(name in moved for name in ("total_amount", "price_difference", "_month"))
+    assert fact.read().dtypes == rows.dtypes
+    assert bag(fact.read()) == bag(rows)

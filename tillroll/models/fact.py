@@ -1,10 +1,11 @@
 """The sales fact: every staged sale beside its product's category and list price."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import transaction_month
 from tillroll.functions.measures import percent
+from tillroll.functions.parsing import line_amount
 from tillroll.operators.joins import popular_lookup
 from tillroll.operators.upsert import upsert
 from tillroll.sources.tables import Table
@@ -18,9 +19,22 @@ def fact_table(spark: SparkSession, warehouse: str) -> Table:
         f"{warehouse}/fct_sales",
         by_day=True,
         cluster_by=["product_id", "store_id", "customer_id"],
+        derived={
+            "transaction_month": transaction_month(),
+            "total_amount": line_amount(F.col("quantity_sold"), F.col("price_per_unit")),
+            **_against_list_price(),
+        },
     )
 
 
+def _against_list_price() -> dict[str, Column]:
+    difference = F.col("price_per_unit") - F.col("product_original_price")
+    return {
+        "price_difference": difference,
+        "price_difference_pct": percent(difference, "product_original_price"),
+    }
+
+
 def fact_rows(sales: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
     """One row for each sale and catalogue row of its product, or one without product columns.
 
@@ -29,7 +43,6 @@ def fact_rows(sales: DataFrame, products: DataFrame, *carried: str) -> DataFrame
     catalogue = products.select(
         "product_id", F.col("original_price").alias("product_original_price"), "product_category"
     )
-    difference = F.col("price_per_unit") - F.col("product_original_price")
     return popular_lookup(sales, catalogue, "product_id").select(
         *SALE_KEY,
         transaction_month(),
@@ -42,8 +55,7 @@ def fact_rows(sales: DataFrame, products: DataFrame, *carried: str) -> DataFrame
         "total_amount",
         "product_original_price",
         "product_category",
-        difference.alias("price_difference"),
-        percent(difference, "product_original_price").alias("price_difference_pct"),
+        *[figure.alias(name) for name, figure in _against_list_price().items()],
         "payment_method",
         "is_bank_transfer",
         "is_cash",

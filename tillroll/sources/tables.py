@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +59,9 @@ class Table:
 
     A change may carry an id. The journal remembers it, which lets a restarted job skip what it
     has already done.
+
+    ``derived`` gives the formulas of columns that follow from others of their row. They are stored
+    like any other, but computed last, so that they are neither shuffled nor sorted.
     """
 
     def __init__(
@@ -67,11 +70,13 @@ class Table:
         location: str,
         by_day: bool = False,
         cluster_by: Sequence[str] = (),
+        derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.by_day = by_day
         self.cluster_by = list(cluster_by)
+        self.derived = dict(derived or {})
         self._folder = SharedPath(spark, self.location)
         self._journal = SharedPath(spark, f"{self.location}.journal")
         self._success = self._folder / "_SUCCESS"
@@ -180,7 +185,10 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         order = [DAY, *self.cluster_by] if self.by_day else self.cluster_by
-        return rows.sortWithinPartitions(*order) if order else rows
+        clustered = rows.sortWithinPartitions(*order) if order else rows
+        # Nothing reads the earlier values of these columns, so Spark drops them at their source.
+        last = {name: formula for name, formula in self.derived.items() if name in rows.columns}
+        return clustered.withColumns(last) if last else clustered
 
     def _write(self, rows: DataFrame, empty_folder: SharedPath) -> None:
         writer = self._clustered(rows).write.options(**_WRITE_SUCCESS_FILE)
